@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: Unicode White_Space plus the
-# ASCII file, group, record and unit separators (0x1c-0x1f).
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+\z"
+# White space as Python's str.strip() sees it (str.isspace): tab, line feed,
+# vertical tab, form feed, carriage return, the separators 0x1c-0x1f, space,
+# next line, no-break space, ogham space mark, U+2000-U+200A, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Tokens the pipeline treats as "no value", compared stripped and lower case.
 MISSING_TOKENS = ("", "not found", "n/a", "na", "unknown", "null", "none", "-")
@@ -34,8 +40,12 @@ def col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove outer Unicode white space, like Python's ``str.strip()``."""
-    return F.regexp_replace(col(c), _STRIP_RE, "")
+    """Remove outer Unicode white space, like Python's ``str.strip()``.
+
+    ``btrim`` with an explicit character set only walks the trimmed ends, unlike
+    a regex, which would probe every position of long texts.
+    """
+    return F.btrim(col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -202,29 +202,56 @@ class Catalog:
         )
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        """The parsed catalog as a local relation, small enough to broadcast."""
-        schema = T.StructType(
-            [
-                T.StructField("field_id", T.LongType()),
-                T.StructField("label", T.StringType()),
-                T.StructField("category", T.StringType()),
-                T.StructField("cardinality", T.StringType()),
-                T.StructField("required", T.BooleanType()),
-                T.StructField("data_type", T.StringType()),
-                T.StructField("min_size", T.IntegerType()),
-                T.StructField("max_size", T.IntegerType()),
-                T.StructField("pattern", T.StringType()),
-                T.StructField("enum_values", T.ArrayType(T.StringType())),
-                T.StructField("export_name", T.StringType()),
-            ]
-        )
-        data = [
-            (f.field_id, f.label, f.category, f.cardinality, f.required, f.data_type, f.min_size,
-             f.max_size, f.pattern, list(f.enum_values) if f.enum_values is not None else None,
-             f.export_name)
+        """The parsed catalog as an inline literal relation, evaluated in the JVM and broadcast."""
+        rows = [
+            F.struct(
+                F.lit(f.field_id).cast("bigint").alias("field_id"),
+                F.lit(f.label).cast("string").alias("label"),
+                F.lit(f.category).cast("string").alias("category"),
+                F.lit(f.cardinality).cast("string").alias("cardinality"),
+                F.lit(f.required).cast("boolean").alias("required"),
+                F.lit(f.data_type).cast("string").alias("data_type"),
+                F.lit(f.min_size).cast("int").alias("min_size"),
+                F.lit(f.max_size).cast("int").alias("max_size"),
+                F.lit(f.pattern).cast("string").alias("pattern"),
+                (
+                    F.array(*[F.lit(v) for v in f.enum_values]).cast("array<string>")
+                    if f.enum_values is not None
+                    else F.lit(None).cast("array<string>")
+                ).alias("enum_values"),
+                F.lit(f.export_name).cast("string").alias("export_name"),
+            )
             for f in self.fields
         ]
-        return F.broadcast(spark.createDataFrame(data, schema))
+        return F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
+
+    def known(self, field_id: Column) -> Column:
+        """Whether the ID names a catalog field (a hashed literal set, no join)."""
+        return F.coalesce(field_id.isin(*self.ids), F.lit(False))
+
+    def lookup(self, field_id: Column, attr: str) -> Column:
+        """A field attribute for each row, as ``CASE WHEN field_id IN (...)`` per distinct value.
+
+        Used for low-cardinality attributes (cardinality, required, data type,
+        bounds, enum lists), so per-claim lookups need neither a join nor a
+        per-row map scan.  Unknown IDs give null.
+        """
+        groups: dict[object, list[int]] = {}
+        for f in self.fields:
+            groups.setdefault(getattr(f, attr), []).append(f.field_id)
+        expr = None
+        for value, ids in groups.items():
+            if value is None:
+                continue
+            if isinstance(value, tuple):
+                lit = F.array(*[F.lit(v) for v in value]).cast("array<string>")
+            else:
+                lit = F.lit(value)
+            cond = field_id.isin(*ids)
+            expr = F.when(cond, lit) if expr is None else expr.when(cond, lit)
+        kind = {"enum_values": "array<string>", "required": "boolean", "min_size": "int", "max_size": "int"}
+        null = F.lit(None).cast(kind.get(attr, "string"))
+        return null if expr is None else expr.otherwise(null)
 
     def pattern_match(self, field_id: Column, text: Column) -> Column:
         """Whether ``text`` matches its field's pattern at the start; null when no pattern.

@@ -140,17 +140,22 @@ def explode_payloads(payloads: DataFrame) -> DataFrame:
     return explode_claims(current_documents(payloads)).select(*CLAIM_COLUMNS)
 
 
-def accepted_claims(claims: DataFrame, catalog_df: DataFrame) -> DataFrame:
+def accepted_claims(claims: DataFrame, catalog: Catalog) -> DataFrame:
     """First well-formed row per catalog field in each document without error, with the catalog's columns."""
-    cat = catalog_df.select(
-        "field_id", "cardinality", "required", "data_type", "min_size", "max_size", "pattern", "enum_values"
-    )
+    fid = F.col("field_id")
     return claims.filter(
-        F.col("error").isNull() & F.col("well_formed") & (F.col("first_pos") == F.col("row_pos"))
-    ).join(cat, "field_id")
+        F.col("error").isNull()
+        & F.col("well_formed")
+        & (F.col("first_pos") == F.col("row_pos"))
+        & catalog.known(fid)
+    ).select(
+        "*",
+        *[catalog.lookup(fid, a).alias(a) for a in ("cardinality", "required", "data_type", "min_size", "max_size")],
+        catalog.lookup(fid, "enum_values").alias("enum_values"),
+    )
 
 
-def relaxed_issues(docs: DataFrame, catalog: Catalog, catalog_df: DataFrame) -> DataFrame:
+def relaxed_issues(docs: DataFrame, catalog: Catalog) -> DataFrame:
     """Relaxed-mode issues of the given documents (already reduced to current ones)."""
     failed = docs.filter(F.col("error").isNotNull()).select(
         "entity_id", "provider", "doc_id",
@@ -160,13 +165,13 @@ def relaxed_issues(docs: DataFrame, catalog: Catalog, catalog_df: DataFrame) ->
     )
     ok_docs = annotate_rows(docs.filter(F.col("error").isNull()))
     claims = explode_claims(ok_docs, ok_docs).filter(F.col("field_id").isNotNull())
-    known = catalog_df.select("field_id", F.lit(True).alias("known"), "required")
-    flagged = claims.join(known, "field_id", "left")
+    fid = F.col("field_id")
+    flagged = claims
     code = (
         F.when(~F.col("well_formed"), F.lit("malformed"))
-        .when(F.col("known").isNull(), F.lit("unknown_id"))
+        .when(~catalog.known(fid), F.lit("unknown_id"))
         .when(F.col("first_pos") < F.col("row_pos"), F.lit("duplicate_row"))
-        .when(F.coalesce(F.col("required"), F.lit(False)) & is_missing("value"), F.lit("required_missing"))
+        .when(F.coalesce(catalog.lookup(fid, "required"), F.lit(False)) & is_missing("value"), F.lit("required_missing"))
     )
     row_issues = flagged.select(
         "entity_id", "provider", "doc_id", "field_id", "row_pos", code.alias("code")

@@ -33,17 +33,17 @@ def score_columns(value: Column, source: Column, cardinality: Column) -> list[Co
     ]
 
 
-def pick_winners(claims: DataFrame, catalog_df: DataFrame) -> DataFrame:
+def pick_winners(claims: DataFrame, catalog: Catalog) -> DataFrame:
     """Best claim per (entity_id, field_id) among claims of catalog fields."""
-    cat = catalog_df.select("field_id", "cardinality")
-    scored = claims.join(cat, "field_id").select(
-        "*", *score_columns(F.col("value"), F.col("source"), F.col("cardinality"))
+    fid = F.col("field_id")
+    scored = claims.filter(catalog.known(fid)).select(
+        "*", *score_columns(F.col("value"), F.col("source"), catalog.lookup(fid, "cardinality"))
     )
     w = Window.partitionBy("entity_id", "field_id").orderBy(
         F.desc("score_count"), F.desc("score_length"), F.desc("score_source"),
         "source_rank", "provider", "row_pos",
     )
-    return scored.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "cardinality")
+    return scored.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def field_grid(entities: DataFrame, catalog: Catalog) -> DataFrame:
@@ -58,16 +58,14 @@ def field_grid(entities: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def golden_records(
-    claims: DataFrame, entities: DataFrame, catalog: Catalog, catalog_df: DataFrame
-) -> DataFrame:
+def golden_records(claims: DataFrame, entities: DataFrame, catalog: Catalog) -> DataFrame:
     """Golden rows for every entity and field.
 
     Extra columns beyond GOLDEN_COLUMNS: ``has_candidate`` (false for
     placeholders), the winner's ``provider``, ``doc_id`` and ``row_pos``, and the
     field's ``required`` flag and catalog ``cardinality``.
     """
-    winners = pick_winners(claims, catalog_df).select(
+    winners = pick_winners(claims, catalog).select(
         "entity_id", "field_id", "category", "a_c", "parameter", "value", "source",
         "provider", "doc_id", "row_pos",
     )

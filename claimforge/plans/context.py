@@ -16,10 +16,12 @@ class Inputs:
     """Tables of one folder plus the derived frames most jobs start from.
 
     Frames are lazy plans; nothing is computed until an action runs, except the
-    catalog, which is linted and collected once (it is bounded configuration).
+    catalog, which is collected once (it is bounded configuration).  Jobs that
+    publish results pass ``check_catalog=True`` so that a catalog with lint
+    issues stops them before any claim is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, check_catalog: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, check_catalog: bool = False):
         self.spark = spark
         self.folder = folder
         self.check_catalog = check_catalog
@@ -49,12 +51,12 @@ class Inputs:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return claim_ops.accepted_claims(self.claims, self.catalog_df)
+        return claim_ops.accepted_claims(self.claims, self.catalog)
 
     @cached_property
     def relaxed(self) -> DataFrame:
-        return claim_ops.relaxed_issues(self.current_docs, self.catalog, self.catalog_df)
+        return claim_ops.relaxed_issues(self.current_docs, self.catalog)
 
     @cached_property
     def golden(self) -> DataFrame:
-        return cons.golden_records(self.claims, self.entities, self.catalog, self.catalog_df)
+        return cons.golden_records(self.claims, self.entities, self.catalog)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.operators import audits
 from claimforge.operators import catalog as cat_ops
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import consolidate as cons
@@ -66,15 +67,18 @@ def superseded_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Golden value per entity and catalog field, with placeholders for fields nobody claimed."""
-    inp = Inputs(spark, folder)
+    """Golden value per entity and catalog field, with placeholders for fields nobody claimed.
+
+    The catalog is linted first; a catalog with issues raises ``CatalogError``.
+    """
+    inp = Inputs(spark, folder, check_catalog=True)
     return inp.golden.select(*cons.GOLDEN_COLUMNS)
 
 
 def validate_golden(spark: SparkSession, folder: str) -> DataFrame:
     """Strict per-entity validation report of the golden records."""
     inp = Inputs(spark, folder)
-    return reports.validate_golden(inp.golden, inp.catalog, inp.catalog_df)
+    return reports.validate_golden(inp.golden, inp.catalog)
 
 
 def summarize_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,14 +103,14 @@ def field_issue_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     values = claim_ops.value_issues(inp.accepted, inp.catalog)
     enums = claim_ops.enum_issues(inp.accepted)
-    known = inp.relaxed.join(inp.catalog_df.select("field_id"), "field_id", "left_semi")
+    known = inp.relaxed.filter(inp.catalog.known(F.col("field_id")))
     return reports.field_issue_hotspots(known, values, enums, inp.current_docs, inp.catalog_df)
 
 
 def source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and field, how many providers gave a value and how many distinct values."""
     inp = Inputs(spark, folder)
-    return reports.source_disagreement(inp.claims, inp.catalog_df)
+    return reports.source_disagreement(inp.claims, inp.catalog)
 
 
 def field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +137,90 @@ def entities_needing_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Entities with no documents, no stored record, or documents newer than the record."""
     inp = Inputs(spark, folder, check_catalog=False)
     return reports.entities_needing_refresh(inp.entities, inp.current_docs, inp.table("record_store"))
+
+
+# -- wide-table audits ----------------------------------------------------------------------------
+
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "profiles")
+
+
+def audit_private_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Column rules for private-segment companies of the wide workbook."""
+    return audits.audit_private_segment(_profiles(spark, folder))
+
+
+def column_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest and smallest stripped number per numeric-looking column."""
+    return audits.column_extremes(_profiles(spark, folder))
+
+
+def audit_signed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit, growth, NPS and burn-rate sign checks."""
+    return audits.audit_signed_values(_profiles(spark, folder))
+
+
+def audit_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage, NPS and sentiment range checks."""
+    return audits.audit_bounds(_profiles(spark, folder))
+
+
+def audit_mix_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue mixes must have two or more parts summing to 100."""
+    return audits.audit_mix_totals(_profiles(spark, folder))
+
+
+def audit_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Year mentions checked against the as-of year."""
+    return audits.audit_dates(_profiles(spark, folder))
+
+
+def grade_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratio and share cells graded PASS, ACCEPTABLE, WARNING or FAIL."""
+    return audits.grade_ratios(_profiles(spark, folder))
+
+
+def audit_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type conformance per column class."""
+    return audits.audit_types(_profiles(spark, folder))
+
+
+def audit_url_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Logo, website and social profile URL shapes."""
+    return audits.audit_url_formats(_profiles(spark, folder))
+
+
+def audit_list_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Separator and item formats of list-valued cells."""
+    return audits.audit_list_formats(_profiles(spark, folder))
+
+
+def audit_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Character limits of narrative cells."""
+    return audits.audit_lengths(_profiles(spark, folder))
+
+
+def audit_record_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with fewer than 20 populated fields."""
+    return audits.audit_record_fill(_profiles(spark, folder))
+
+
+def audit_recent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent leadership, funding, launch and exit events and their record checks."""
+    return audits.audit_recent_events(_profiles(spark, folder))
+
+
+def audit_confusable_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks against blended records among similarly named companies."""
+    return audits.audit_confusable_entities(_profiles(spark, folder))
+
+
+def first_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """First company satisfying each audit selector."""
+    return audits.first_matches(_profiles(spark, folder))
+
+
+def audit_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of all row-audit verdicts per audit, column, rule and status."""
+    return audits.verdict_summary(audits.all_verdicts(_profiles(spark, folder)))
