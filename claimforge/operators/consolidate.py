@@ -48,8 +48,10 @@ def pick_winners(claims: DataFrame, catalog: Catalog) -> DataFrame:
 
 def field_grid(entities: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per entity and catalog field, with the catalog's metadata."""
-    return entities.select("entity_id", F.explode(catalog.grid()).alias("f")).select(
+    keep = [c for c in ("company_name",) if c in entities.columns]
+    return entities.select("entity_id", *keep, F.explode(catalog.grid()).alias("f")).select(
         "entity_id",
+        *keep,
         F.col("f.field_id").alias("field_id"),
         F.col("f.category").alias("cat_category"),
         F.col("f.cardinality").alias("cat_cardinality"),
@@ -63,13 +65,14 @@ def golden_records(claims: DataFrame, entities: DataFrame, catalog: Catalog) ->
 
     Extra columns beyond GOLDEN_COLUMNS: ``has_candidate`` (false for
     placeholders), the winner's ``provider``, ``doc_id`` and ``row_pos``, and the
-    field's ``required`` flag and catalog ``cardinality``.
+    field's ``required`` flag and catalog ``cardinality``, and the entity's
+    ``company_name``.
     """
     winners = pick_winners(claims, catalog).select(
         "entity_id", "field_id", "category", "a_c", "parameter", "value", "source",
         "provider", "doc_id", "row_pos",
     )
-    grid = field_grid(entities.select("entity_id"), catalog)
+    grid = field_grid(entities.select("entity_id", "company_name"), catalog)
     joined = grid.join(winners, ["entity_id", "field_id"], "left")
     found = F.col("doc_id").isNotNull()
     return joined.select(
@@ -86,4 +89,5 @@ def golden_records(claims: DataFrame, entities: DataFrame, catalog: Catalog) ->
         "row_pos",
         "required",
         F.col("cat_cardinality").alias("cardinality"),
+        "company_name",
     )

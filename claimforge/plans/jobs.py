@@ -14,7 +14,9 @@ from claimforge.operators import audits
 from claimforge.operators import catalog as cat_ops
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import consolidate as cons
-from claimforge.operators import reports
+from claimforge.operators import reports, reshape, stores
+from claimforge.functions.frames import attach_scalar
+from claimforge.functions.text import ascii_int, strip
 from claimforge.plans.context import Inputs
 from claimforge.sources.tables import read_table
 
@@ -224,3 +226,162 @@ def first_matches(spark: SparkSession, folder: str) -> DataFrame:
 def audit_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of all row-audit verdicts per audit, column, rule and status."""
     return audits.verdict_summary(audits.all_verdicts(_profiles(spark, folder)))
+
+
+# -- reshaping ------------------------------------------------------------------------------------
+
+
+def pivot_golden_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Golden records as one wide row per entity (company_id plus one column per catalog field)."""
+    inp = Inputs(spark, folder)
+    return reshape.pivot_golden_wide(inp.golden, inp.catalog)
+
+
+def unpivot_profiles(spark: SparkSession, folder: str, source: str = "workbook") -> DataFrame:
+    """Wide workbook rows back to claim-shaped rows."""
+    inp = Inputs(spark, folder)
+    return reshape.unpivot_profiles(inp.table("profiles"), inp.catalog, source)
+
+
+def export_flat_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported golden lines as one cleaned wide row per company name."""
+    inp = Inputs(spark, folder)
+    return reshape.flat_profiles(inp.table("golden_exports"), inp.catalog)
+
+
+def check_id_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exported company must carry exactly the catalog's field IDs."""
+    inp = Inputs(spark, folder)
+    return reshape.id_coverage(inp.table("golden_exports"), inp.catalog)
+
+
+def validate_wide_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rules on each wide workbook row, first 50 messages."""
+    inp = Inputs(spark, folder)
+    return reshape.validate_wide(inp.table("profiles"), inp.catalog)
+
+
+def assign_company_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable ids for exported companies, reusing stored ones."""
+    return reshape.assign_company_ids(read_table(spark, folder, "golden_exports"), read_table(spark, folder, "record_store"))
+
+
+PROFILE_REQUIRED = ("name", "short_name", "category", "incorporation_year", "overview_text", "website_url")
+EXPORT_REQUIRED = ("company_name", "id", "category", "a_c", "parameter", "research_output", "source")
+
+
+def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts on exchanged tables: required columns, at least one row, flat export row count."""
+    inp = Inputs(spark, folder)
+    profiles, exports = inp.table("profiles"), inp.table("golden_exports")
+
+    def has_columns(table: str, df: DataFrame, required) -> DataFrame:
+        absent = sorted(c for c in required if c not in df.columns)
+        return spark.range(1).select(
+            F.lit(table).alias("table_name"), F.lit("has_columns").alias("check"),
+            F.lit("FAIL" if absent else "PASS").alias("status"), F.lit(", ".join(absent)).alias("detail"),
+        )
+
+    def has_rows(table: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("n")).select(
+            F.lit(table).alias("table_name"), F.lit("has_rows").alias("check"),
+            F.when(F.col("n") > 0, "PASS").otherwise("FAIL").alias("status"), F.col("n").cast("string").alias("detail"),
+        )
+
+    flat_rows = reshape.flat_profiles(exports, inp.catalog).agg(F.count("*").alias("a"))
+    companies = (
+        exports.select(strip("company_name").alias("c"), ascii_int("id").alias("fid"))
+        .filter((F.col("c") != "") & inp.catalog.known(F.col("fid")))
+        .agg(F.count_distinct("c").alias("b"))
+    )
+    counts = attach_scalar(flat_rows, companies).select(
+        F.lit("flat_profiles").alias("table_name"), F.lit("counts_match").alias("check"),
+        F.when(F.col("a") == F.col("b"), "PASS").otherwise("FAIL").alias("status"),
+        F.concat_ws("=", F.col("a").cast("string"), F.col("b").cast("string")).alias("detail"),
+    )
+    return (
+        has_columns("profiles", profiles, PROFILE_REQUIRED)
+        .unionByName(has_rows("profiles", profiles))
+        .unionByName(has_columns("golden_exports", exports, EXPORT_REQUIRED))
+        .unionByName(has_rows("golden_exports", exports))
+        .unionByName(counts)
+    )
+
+
+def audit_flat_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The row audits over flat profiles built from exported golden lines, rolled up."""
+    flat = export_flat_profiles(spark, folder)
+    as_rows = flat.select(
+        F.col("company_name").alias("company_id"),
+        *[F.when(F.col(f"`{c}`") == "", F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+          for c in flat.columns if c != "company_name"],
+    )
+    return audits.verdict_summary(audits.all_verdicts(as_rows))
+
+
+# -- stores ---------------------------------------------------------------------------------------
+
+
+def upsert_payload_store(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The payload store after upserting every payload document."""
+    return stores.upsert_payload_store(read_table(spark, folder, "payload_store"), read_table(spark, folder, "payloads"), now)
+
+
+def _record_batch(inp: Inputs) -> DataFrame:
+    wide = reshape.pivot_golden_wide(inp.golden, inp.catalog)
+    return stores.record_batch(inp.golden, wide, inp.current_docs, inp.entities)
+
+
+def upsert_record_store(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The record store after upserting the golden wide records with lineage."""
+    inp = Inputs(spark, folder)
+    return stores.upsert_record_store(inp.table("record_store"), _record_batch(inp), now)
+
+
+def diff_against_record_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide-record cells a new consolidation would change in the record store."""
+    inp = Inputs(spark, folder)
+    wide = reshape.pivot_golden_wide(inp.golden, inp.catalog)
+    return stores.diff_records(wide, inp.table("record_store"), inp.catalog)
+
+
+def sync_research_store(spark: SparkSession, folder: str, target: str | None = None, now=None) -> DataFrame:
+    """Upsert payload documents and golden records into their stores and publish both as one version.
+
+    Without ``target`` nothing is written: inserted and updated counts are 0 and
+    ``rows_after`` is the current store size.  With ``target`` the two new
+    stores are written under one new version of that folder.
+    """
+    inp = Inputs(spark, folder)
+    payloads, payload_store, record_store = inp.table("payloads"), inp.table("payload_store"), inp.table("record_store")
+    p_batch = stores.payload_batch(payloads)
+    r_batch = _record_batch(inp)
+
+    def counts(name: str, batch: DataFrame, keys: list[str], store: DataFrame, after: DataFrame | None) -> DataFrame:
+        sent = batch.agg(F.count("*").alias("rows_sent"))
+        distinct_keys = batch.select(*keys).distinct()
+        stored_keys = store.select(*keys).distinct().withColumn("_s", F.lit(True))
+        kinds = distinct_keys.join(stored_keys, keys, "left").agg(
+            F.count_if(F.col("_s").isNull()).alias("ins"), F.count_if(F.col("_s").isNotNull()).alias("upd")
+        )
+        size = (after if after is not None else store).agg(F.count("*").alias("rows_after"))
+        row = attach_scalar(attach_scalar(sent, kinds), size)
+        written = after is not None
+        return row.select(
+            F.lit(name).alias("table_name"),
+            "rows_sent",
+            (F.col("ins") if written else F.lit(0).cast("bigint")).alias("rows_inserted"),
+            (F.col("upd") if written else F.lit(0).cast("bigint")).alias("rows_updated"),
+            "rows_after",
+        )
+
+    p_after = r_after = None
+    if target is not None:
+        p_after = stores.upsert_payload_store(payload_store, payloads, now)
+        r_after = stores.upsert_record_store(record_store, r_batch, now)
+        stores.publish(spark, target, {"payload_store": p_after, "record_store": r_after})
+        p_after = stores.read_published(spark, target, "payload_store")
+        r_after = stores.read_published(spark, target, "record_store")
+    return counts("payload_store", p_batch, ["company_name", "provider"], payload_store, p_after).unionByName(
+        counts("record_store", r_batch, ["company_id"], record_store, r_after)
+    )
