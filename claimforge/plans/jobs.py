@@ -14,11 +14,14 @@ from claimforge.operators import audits
 from claimforge.operators import catalog as cat_ops
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import consolidate as cons
+from claimforge.operators import repair as repair_ops
 from claimforge.operators import reports, reshape, stores
+from claimforge.operators import responses as responses_ops
 from claimforge.functions.frames import attach_scalar
 from claimforge.functions.text import ascii_int, strip
 from claimforge.plans.context import Inputs
 from claimforge.sources.tables import read_table
+from claimforge.streaming import jobs as streaming_jobs
 
 # -- catalog --------------------------------------------------------------------------------------
 
@@ -385,3 +388,150 @@ def sync_research_store(spark: SparkSession, folder: str, target: str | None = N
     return counts("payload_store", p_batch, ["company_name", "provider"], payload_store, p_after).unionByName(
         counts("record_store", r_batch, ["company_id"], record_store, r_after)
     )
+
+
+# -- provider replies -----------------------------------------------------------------------------
+
+
+def parse_response_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Markdown table replies as claim rows, headers matched by name."""
+    return responses_ops.parse_response_tables(read_table(spark, folder, "responses"))
+
+
+def collect_company_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload documents built from the latest generate replies: counts, relaxed issues, failures.
+
+    The catalog is linted first; a catalog with issues raises ``CatalogError``.
+    """
+    inp = Inputs(spark, folder, check_catalog=True)
+    docs = responses_ops.collected_documents(inp.table("responses"), inp.catalog)
+    return collect_summary(docs, inp.catalog)
+
+
+def collect_summary(docs: DataFrame, catalog) -> DataFrame:
+    issues = claim_ops.relaxed_issues(docs, catalog).groupBy("doc_id").agg(F.count("*").alias("n"))
+    return docs.join(issues, "doc_id", "left").select(
+        "entity_id",
+        "provider",
+        F.col("row_count").cast("int").alias("row_count"),
+        F.coalesce("n", F.lit(0)).cast("int").alias("issue_count"),
+        F.col("error").isNotNull().alias("failed"),
+    )
+
+
+def build_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate, repair and reconcile requests with stable request keys."""
+    inp = Inputs(spark, folder)
+    plan = repair_ops.plan_repairs(inp.current_docs, inp.relaxed, inp.catalog).filter(F.col("scope") == "cross")
+    return responses_ops.build_requests(inp.entities, plan, inp.claims, inp.catalog)
+
+
+def resume_pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate requests that still lack a successful stored reply."""
+    return responses_ops.resume_pending(read_table(spark, folder, "entities"), read_table(spark, folder, "responses"))
+
+
+def provider_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate latency quantiles and exact error rates per provider and request kind."""
+    return responses_ops.latency_quantiles(read_table(spark, folder, "responses"))
+
+
+def render_claim_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current payload document as one Markdown table."""
+    return responses_ops.render_tables(claim_ops.current_documents(read_table(spark, folder, "payloads")))
+
+
+def consolidate_with_reconciler(spark: SparkSession, folder: str) -> DataFrame:
+    """Golden rows from stored reconcile replies, falling back per entity to the deterministic pick."""
+    inp = Inputs(spark, folder)
+    picked = responses_ops.reconciled_rows(inp.table("responses"), inp.entities, inp.catalog)
+    golden = inp.golden
+    fallback = golden.join(picked.select("entity_id").distinct(), "entity_id", "left_anti").select(
+        *cons.GOLDEN_COLUMNS, F.lit(False).alias("reconciled"), F.col("has_candidate").alias("in_candidates")
+    )
+    candidates = inp.claims.select(
+        "entity_id", "field_id", F.col("value").alias("_v"), F.col("source").alias("_s")
+    ).distinct()
+    model = picked.join(
+        candidates,
+        (picked.entity_id == candidates.entity_id)
+        & (picked.field_id == candidates.field_id)
+        & picked.value.eqNullSafe(candidates._v)
+        & picked.source.eqNullSafe(candidates._s),
+        "left",
+    ).select(
+        picked.entity_id, picked.field_id, "category", "a_c", "parameter", "value", "source",
+        F.lit(True).alias("reconciled"), candidates._v.isNotNull().alias("in_candidates"),
+    )
+    return fallback.unionByName(model.dropDuplicates(["entity_id", "field_id"]))
+
+
+def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Research progress per submission batch."""
+    inp = Inputs(spark, folder)
+    docs = inp.current_docs
+    per_entity = docs.groupBy("entity_id").agg(
+        F.count("*").alias("docs"),
+        F.size(
+            F.array_intersect(
+                F.collect_set(F.when(F.col("error").isNull(), F.col("provider"))),
+                F.array(*[F.lit(p) for p in ("groq", "baseten", "gemini")]),
+            )
+        ).alias("ok_providers"),
+    )
+    stored = inp.table("record_store").select(F.col("company_id").alias("entity_id")).distinct().withColumn("stored", F.lit(1))
+    pending = responses_ops.resume_pending(inp.entities, inp.table("responses")).groupBy("entity_id").agg(
+        F.count("*").alias("pending")
+    )
+    e = inp.entities.select("entity_id", "batch").join(per_entity, "entity_id", "left").join(
+        stored, "entity_id", "left"
+    ).join(pending, "entity_id", "left")
+    return e.groupBy("batch").agg(
+        F.count("*").alias("entities"),
+        F.count_if(F.col("docs") > 0).alias("with_documents"),
+        F.count_if(F.col("ok_providers") == 3).alias("complete"),
+        F.count_if(F.col("stored") == 1).alias("stored"),
+        F.coalesce(F.sum("pending"), F.lit(0)).cast("bigint").alias("pending_requests"),
+    )
+
+
+# -- repair ---------------------------------------------------------------------------------------
+
+
+def plan_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells to request again, per provider and across providers."""
+    inp = Inputs(spark, folder)
+    return repair_ops.plan_repairs(inp.current_docs, inp.relaxed, inp.catalog)
+
+
+def apply_repairs(spark: SparkSession, folder: str, attempt: int = 1) -> DataFrame:
+    """Current documents after applying stored single-field repair replies."""
+    inp = Inputs(spark, folder)
+    plan = repair_ops.plan_repairs(inp.current_docs, inp.relaxed, inp.catalog)
+    cells = repair_ops.repair_cells(plan, inp.table("responses"), attempt)
+    return repair_ops.explode_repaired(repair_ops.apply_repairs(inp.current_docs, cells, inp.catalog))
+
+
+def repair_until_valid(spark: SparkSession, folder: str, max_rounds: int = 1, work_dir: str | None = None) -> DataFrame:
+    """Validate, plan and repair rounds until documents are clean or the round limit is reached."""
+    inp = Inputs(spark, folder)
+    docs = inp.current_docs.select("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows")
+    return repair_ops.repair_rounds(docs, inp.table("responses"), inp.catalog, max_rounds, work_dir)
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+
+def stream_collect_responses(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Collect summary maintained from replies read as a stream."""
+    return streaming_jobs.stream_collect_responses(spark, folder, work_dir)
+
+
+def stream_consolidate_payloads(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Golden rows maintained from payload documents read as a stream."""
+    return streaming_jobs.stream_consolidate_payloads(spark, folder, work_dir)
+
+
+def stream_upsert_payload_store(spark: SparkSession, folder: str, work_dir: str | None = None, now=None) -> DataFrame:
+    """Payload store maintained by micro-batch upserts of streamed documents."""
+    return streaming_jobs.stream_upsert_payload_store(spark, folder, work_dir, now)
