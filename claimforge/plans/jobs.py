@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators import audits
 from claimforge.operators import catalog as cat_ops
+from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import consolidate as cons
 from claimforge.operators import repair as repair_ops
@@ -535,3 +536,31 @@ def stream_consolidate_payloads(spark: SparkSession, folder: str, work_dir: str
 def stream_upsert_payload_store(spark: SparkSession, folder: str, work_dir: str | None = None, now=None) -> DataFrame:
     """Payload store maintained by micro-batch upserts of streamed documents."""
     return streaming_jobs.stream_upsert_payload_store(spark, folder, work_dir, now)
+
+
+# -- remote calls ---------------------------------------------------------------------------------
+
+
+def enrich_requests(spark: SparkSession, folder: str, client_factory=None, partitions: int = 64) -> DataFrame:
+    """Every request's reply text or error: stored replies are replayed, the rest sent to the client."""
+    requests = build_requests(spark, folder)
+    return enrich_ops.enrich(requests, read_table(spark, folder, "responses"), client_factory, partitions)
+
+
+def probe_urls_live(spark: SparkSession, folder: str, fetcher=None, partitions: int = 64) -> DataFrame:
+    """Fetch every distinct company URL once (2 s budget, first 4,096 bytes)."""
+    urls = enrich_ops.profile_urls(read_table(spark, folder, "profiles"))
+    return enrich_ops.probe_urls(urls, fetcher or enrich_ops.http_fetch, partitions)
+
+
+def audit_url_liveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct company URL classified by its latest recorded fetch."""
+    urls = enrich_ops.profile_urls(read_table(spark, folder, "profiles"))
+    return enrich_ops.url_liveness(urls, read_table(spark, folder, "url_fetches"))
+
+
+def run_research_refresh(spark: SparkSession, folder: str, target: str | None = None, max_rounds: int = 1) -> DataFrame:
+    """The full run over the folder's tables, reported as one row per stage."""
+    from claimforge.plans.refresh import run_research_refresh as run
+
+    return run(spark, folder, target=target, max_rounds=max_rounds)
