@@ -9,10 +9,8 @@ it as a local relation.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +30,17 @@ PARSED_COLUMNS = [
 ]
 
 
-@F.pandas_udf(T.BooleanType())
-def _compiles(patterns: pd.Series) -> pd.Series:
-    def ok(p):
-        if p is None:
-            return False
-        try:
-            re.compile(p)
-            return True
-        except re.error:
-            return False
+def compiles(pattern: Column) -> Column:
+    """Whether the pattern compiles in the JVM regex engine that will run it (null pattern: false).
 
-    return patterns.map(ok)
+    ``try_reflect`` calls ``java.util.regex.Pattern.compile`` and gives null
+    instead of failing, so unbalanced groups or classes are caught without
+    leaving the JVM.
+    """
+    wrapped = F.concat(F.lit("(?U)\\A(?:"), pattern, F.lit(")"))
+    return F.coalesce(
+        F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), wrapped).isNotNull(), F.lit(False)
+    )
 
 
 def _bound(c: Column) -> Column:
@@ -80,7 +77,7 @@ def parse_catalog(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumn("row_order", F.monotonically_increasing_id())
         .withColumn("_pattern", F.when(usable, unticked))
-        .withColumn("_pattern", F.when(_compiles(F.col("_pattern")), F.col("_pattern")))
+        .withColumn("_pattern", F.when(compiles(F.col("_pattern")), F.col("_pattern")))
         .select(
             F.col("sr_no").cast("bigint").alias("field_id"),
             strip(F.col("parameter")).alias("label"),
@@ -128,6 +125,29 @@ def lint_catalog(parsed: DataFrame) -> DataFrame:
     return flagged.select("field_id", F.explode(codes).alias("code"))
 
 
+_SQL_TYPES = {
+    "field_id": "bigint", "required": "boolean", "min_size": "int", "max_size": "int", "enum_values": "array<string>",
+}
+
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_value(value, attr: str) -> str:
+    kind = _SQL_TYPES.get(attr, "string")
+    if value is None:
+        return f"CAST(NULL AS {kind})"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"CAST({value} AS {kind})"
+    if isinstance(value, tuple):
+        return "array(" + ", ".join(_sql_string(v) for v in value) + ")"
+    return _sql_string(str(value))
+
+
 class CatalogError(ValueError):
     """The catalog failed linting; the run must stop."""
 
@@ -174,6 +194,9 @@ class Catalog:
         return cls(fields)
 
     # -- literal views -------------------------------------------------------------------------
+    #
+    # Literal expressions are written as SQL text and parsed by the JVM in one
+    # call, instead of being assembled from thousands of small column objects.
 
     @property
     def ids(self) -> list[int]:
@@ -184,74 +207,44 @@ class Catalog:
         return [f.export_name for f in self.fields]
 
     def ids_literal(self) -> Column:
-        return F.array(*[F.lit(i).cast("bigint") for i in self.ids])
+        return F.expr("array(" + ", ".join(f"{i}L" for i in self.ids) + ")")
+
+    def _struct_sql(self, f: Field, attrs: tuple[str, ...]) -> str:
+        return "named_struct(" + ", ".join(f"'{a}', {_sql_value(getattr(f, a), a)}" for a in attrs) + ")"
 
     def grid(self) -> Column:
         """Array of (field_id, category, cardinality, label, required) structs, one per field."""
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(f.field_id).cast("bigint").alias("field_id"),
-                    F.lit(f.category).cast("string").alias("category"),
-                    F.lit(f.cardinality).cast("string").alias("cardinality"),
-                    F.lit(f.label).cast("string").alias("label"),
-                    F.lit(f.required).alias("required"),
-                )
-                for f in self.fields
-            ]
-        )
+        attrs = ("field_id", "category", "cardinality", "label", "required")
+        return F.expr("array(" + ", ".join(self._struct_sql(f, attrs) for f in self.fields) + ")")
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         """The parsed catalog as an inline literal relation, evaluated in the JVM and broadcast."""
-        rows = [
-            F.struct(
-                F.lit(f.field_id).cast("bigint").alias("field_id"),
-                F.lit(f.label).cast("string").alias("label"),
-                F.lit(f.category).cast("string").alias("category"),
-                F.lit(f.cardinality).cast("string").alias("cardinality"),
-                F.lit(f.required).cast("boolean").alias("required"),
-                F.lit(f.data_type).cast("string").alias("data_type"),
-                F.lit(f.min_size).cast("int").alias("min_size"),
-                F.lit(f.max_size).cast("int").alias("max_size"),
-                F.lit(f.pattern).cast("string").alias("pattern"),
-                (
-                    F.array(*[F.lit(v) for v in f.enum_values]).cast("array<string>")
-                    if f.enum_values is not None
-                    else F.lit(None).cast("array<string>")
-                ).alias("enum_values"),
-                F.lit(f.export_name).cast("string").alias("export_name"),
-            )
-            for f in self.fields
-        ]
-        return F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
+        attrs = tuple(PARSED_COLUMNS)
+        rows = ", ".join(self._struct_sql(f, attrs) for f in self.fields)
+        return F.broadcast(spark.range(1).selectExpr(f"inline(array({rows}))"))
 
-    def known(self, field_id: Column) -> Column:
-        """Whether the ID names a catalog field (a hashed literal set, no join)."""
-        return F.coalesce(field_id.isin(*self.ids), F.lit(False))
-
-    def lookup(self, field_id: Column, attr: str) -> Column:
-        """A field attribute for each row, as ``CASE WHEN field_id IN (...)`` per distinct value.
+    def lookup(self, attr: str, column: str = "field_id") -> Column:
+        """A field attribute for each row, as ``CASE WHEN <column> IN (...)`` per distinct value.
 
-        Used for low-cardinality attributes (cardinality, required, data type,
-        bounds, enum lists), so per-claim lookups need neither a join nor a
-        per-row map scan.  Unknown IDs give null.
+        Per-claim lookups need neither a join nor a per-row map scan; unknown
+        IDs give null.
         """
         groups: dict[object, list[int]] = {}
         for f in self.fields:
             groups.setdefault(getattr(f, attr), []).append(f.field_id)
-        expr = None
-        for value, ids in groups.items():
-            if value is None:
-                continue
-            if isinstance(value, tuple):
-                lit = F.array(*[F.lit(v) for v in value]).cast("array<string>")
-            else:
-                lit = F.lit(value)
-            cond = field_id.isin(*ids)
-            expr = F.when(cond, lit) if expr is None else expr.when(cond, lit)
-        kind = {"enum_values": "array<string>", "required": "boolean", "min_size": "int", "max_size": "int"}
-        null = F.lit(None).cast(kind.get(attr, "string"))
-        return null if expr is None else expr.otherwise(null)
+        branches = [
+            f"WHEN `{column}` IN ({', '.join(f'{i}L' for i in ids)}) THEN {_sql_value(value, attr)}"
+            for value, ids in groups.items()
+            if value is not None
+        ]
+        kind = _SQL_TYPES.get(attr, "string")
+        if not branches:
+            return F.expr(f"CAST(NULL AS {kind})")
+        return F.expr(f"CAST(CASE {' '.join(branches)} END AS {kind})")
+
+    def known(self, field_id: Column) -> Column:
+        """Whether the ID names a catalog field (a hashed literal set, no join)."""
+        return F.coalesce(field_id.isin(*self.ids), F.lit(False))
 
     def pattern_match(self, field_id: Column, text: Column) -> Column:
         """Whether ``text`` matches its field's pattern at the start; null when no pattern.
@@ -270,5 +263,17 @@ class Catalog:
         return expr if expr is not None else F.lit(None).cast("boolean")
 
 
-def load_catalog(spark: SparkSession, folder: str, check: bool = True) -> Catalog:
-    return Catalog.from_parsed(parse_catalog(read_table(spark, folder, "field_catalog")), check=check)
+_LOADED: dict[tuple[str, tuple[str, ...], bool], Catalog] = {}
+
+
+def load_catalog(spark: SparkSession, folder: str, check: bool = True, refresh: bool = False) -> Catalog:
+    """Parse (and lint, when ``check``) the folder's catalog and collect it once.
+
+    The result is remembered per catalog file list, so the jobs of one process
+    that share a folder parse and lint it once; ``refresh`` forces a new read.
+    """
+    raw = read_table(spark, folder, "field_catalog")
+    key = (folder, tuple(sorted(raw.inputFiles())), check)
+    if refresh or key not in _LOADED:
+        _LOADED[key] = Catalog.from_parsed(parse_catalog(raw), check=check)
+    return _LOADED[key]

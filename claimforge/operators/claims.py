@@ -150,8 +150,8 @@ def accepted_claims(claims: DataFrame, catalog: Catalog) -> DataFrame:
         & catalog.known(fid)
     ).select(
         "*",
-        *[catalog.lookup(fid, a).alias(a) for a in ("cardinality", "required", "data_type", "min_size", "max_size")],
-        catalog.lookup(fid, "enum_values").alias("enum_values"),
+        *[catalog.lookup(a).alias(a) for a in ("cardinality", "required", "data_type", "min_size", "max_size")],
+        catalog.lookup("enum_values").alias("enum_values"),
     )
 
 
@@ -171,7 +171,7 @@ def relaxed_issues(docs: DataFrame, catalog: Catalog) -> DataFrame:
         F.when(~F.col("well_formed"), F.lit("malformed"))
         .when(~catalog.known(fid), F.lit("unknown_id"))
         .when(F.col("first_pos") < F.col("row_pos"), F.lit("duplicate_row"))
-        .when(F.coalesce(catalog.lookup(fid, "required"), F.lit(False)) & is_missing("value"), F.lit("required_missing"))
+        .when(F.coalesce(catalog.lookup("required"), F.lit(False)) & is_missing("value"), F.lit("required_missing"))
     )
     row_issues = flagged.select(
         "entity_id", "provider", "doc_id", "field_id", "row_pos", code.alias("code")

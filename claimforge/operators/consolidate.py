@@ -37,7 +37,7 @@ def pick_winners(claims: DataFrame, catalog: Catalog) -> DataFrame:
     """Best claim per (entity_id, field_id) among claims of catalog fields."""
     fid = F.col("field_id")
     scored = claims.filter(catalog.known(fid)).select(
-        "*", *score_columns(F.col("value"), F.col("source"), catalog.lookup(fid, "cardinality"))
+        "*", *score_columns(F.col("value"), F.col("source"), catalog.lookup("cardinality"))
     )
     w = Window.partitionBy("entity_id", "field_id").orderBy(
         F.desc("score_count"), F.desc("score_length"), F.desc("score_source"),

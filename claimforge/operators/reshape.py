@@ -12,16 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.text import ascii_int, is_missing, strip
-from claimforge.operators.audits import cell
 from claimforge.operators.catalog import Catalog
 
 IDENTITY_COLUMNS = ("name", "short_name", "category", "incorporation_year", "overview_text", "website_url")
 
 
-def _wide_from_map(values: Column, catalog: Catalog) -> list[Column]:
-    """One column per catalog field (field_id order), looked up in a field_id -> value map."""
-    return [F.coalesce(F.element_at(values, F.lit(f.field_id).cast("bigint")), F.lit("")).alias(f.export_name)
-            for f in catalog.fields]
+def _wide_columns_sql(catalog: Catalog, values: str = "values") -> list[str]:
+    """One SQL column per catalog field (field_id order), looked up in a field_id -> value map."""
+    return [f"coalesce(element_at(`{values}`, {f.field_id}L), '') AS `{f.export_name}`" for f in catalog.fields]
 
 
 def pivot_golden_wide(golden: DataFrame, catalog: Catalog) -> DataFrame:
@@ -34,8 +32,7 @@ def pivot_golden_wide(golden: DataFrame, catalog: Catalog) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("field_id", strip("value")))).alias("values"),
         F.first("company_name", ignorenulls=True).alias("company_name"),
     )
-    cols = _wide_from_map(F.col("values"), catalog)
-    wide = per_entity.select(F.col("entity_id").alias("company_id"), "company_name", *cols)
+    wide = per_entity.selectExpr("entity_id AS company_id", "company_name", *_wide_columns_sql(catalog))
     if "name" in catalog.export_names:
         wide = wide.withColumn(
             "name", F.when(F.col("name") == "", strip(F.coalesce("company_name", F.lit("")))).otherwise(F.col("name"))
@@ -45,39 +42,32 @@ def pivot_golden_wide(golden: DataFrame, catalog: Catalog) -> DataFrame:
 
 def unpivot_profiles(profiles: DataFrame, catalog: Catalog, source: str = "workbook") -> DataFrame:
     """Wide rows back to claim-shaped rows through the catalog's export names."""
+    from claimforge.operators.catalog import _sql_string
+
     present = [f for f in catalog.fields if f.export_name in profiles.columns]
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(f.field_id).cast("bigint").alias("field_id"),
-                F.lit(f.category).alias("category"),
-                F.lit(f.cardinality).alias("a_c"),
-                F.lit(f.label).alias("parameter"),
-                F.coalesce(cell(profiles, f.export_name), F.lit("")).alias("value"),
-            )
-            for f in present
-        ]
-    )
-    return profiles.select("company_id", F.explode(items).alias("x")).select(
+    items = ", ".join(
+        f"named_struct('field_id', {f.field_id}L, 'category', {_sql_string(f.category or '')}, "
+        f"'a_c', {_sql_string(f.cardinality or '')}, 'parameter', {_sql_string(f.label or '')}, "
+        f"'value', coalesce(`{f.export_name}`, ''))"
+        for f in present
+    )
+    return profiles.selectExpr("company_id", f"explode(array({items})) AS x").select(
         "company_id", "x.field_id", "x.category", "x.a_c", "x.parameter", "x.value", F.lit(source).alias("source")
     )
 
 
-def clean_cell(column: str, value: Column, email_placeholder: str = "") -> Column:
+def clean_value(value: Column, is_url: Column, is_email: Column, is_year: Column, email_placeholder: str = "") -> Column:
     """Flat-profile cell cleaning: missing tokens to "", URL scheme, email placeholder, year digits."""
     s = strip(value)
-    out = s
-    if column.endswith("_url"):
-        out = F.when(
-            (s != "") & ~(s.startswith("http://") | s.startswith("https://")),
-            F.concat(F.lit("https://"), F.regexp_replace(s, "^/+", "")),
-        ).otherwise(s)
-    elif "email" in column:
-        out = F.when((s != "") & ~s.contains("@"), F.lit(email_placeholder)).otherwise(s)
-    elif column == "incorporation_year":
-        digits = F.regexp_replace(s, r"(?U)\D", "")
-        out = F.when(F.length(digits) >= 4, F.substring(digits, 1, 4)).otherwise(s)
-    return F.when(is_missing(value), F.lit("")).otherwise(out)
+    digits = F.regexp_replace(s, r"(?U)\D", "")
+    cleaned = (
+        F.when(is_url & (s != "") & ~(s.startswith("http://") | s.startswith("https://")),
+               F.concat(F.lit("https://"), F.regexp_replace(s, "^/+", "")))
+        .when(is_email & (s != "") & ~s.contains("@"), F.lit(email_placeholder))
+        .when(is_year & (F.length(digits) >= 4), F.substring(digits, 1, 4))
+        .otherwise(s)
+    )
+    return F.when(is_missing(value), F.lit("")).otherwise(cleaned)
 
 
 def flat_profiles(golden_exports: DataFrame, catalog: Catalog, email_placeholder: str = "") -> DataFrame:
@@ -87,8 +77,14 @@ def flat_profiles(golden_exports: DataFrame, catalog: Catalog, email_placeholder
     the last line (by ``line_no``) of each company and field wins.  Repeats are
     collapsed per (company, field) with a partial aggregate before records are
     assembled, so a company with very many repeated blocks costs no more than
-    one block per map task.
+    one block per map task.  Cleaning happens in long form, keyed by the
+    field's column name.
     """
+    names = catalog.export_names
+    by_name = {f.export_name: f.field_id for f in catalog.fields}
+    url_ids = [by_name[c] for c in names if c.endswith("_url")]
+    email_ids = [by_name[c] for c in names if "email" in c and not c.endswith("_url")]
+    year_ids = [by_name[c] for c in names if c == "incorporation_year"]
     lines = golden_exports.select(
         strip("company_name").alias("company_name"),
         ascii_int("id").alias("field_id"),
@@ -96,20 +92,20 @@ def flat_profiles(golden_exports: DataFrame, catalog: Catalog, email_placeholder
         F.col("research_output").alias("value"),
     ).filter((F.col("company_name") != "") & catalog.known(F.col("field_id")))
     latest = lines.groupBy("company_name", "field_id").agg(F.max_by("value", "line_no").alias("value"))
+    fid = F.col("field_id")
+    cleaned = clean_value(
+        F.col("value"), fid.isin(*url_ids) if url_ids else F.lit(False), fid.isin(*email_ids) if email_ids else F.lit(False),
+        fid.isin(*year_ids) if year_ids else F.lit(False), email_placeholder,
+    )
     per_company = latest.groupBy("company_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("field_id", "value"))).alias("values")
+        F.map_from_entries(F.collect_list(F.struct("field_id", cleaned))).alias("values")
     )
-    names = catalog.export_names
     ordered = [c for c in IDENTITY_COLUMNS if c in names] + sorted(c for c in names if c not in IDENTITY_COLUMNS)
-    by_name = {f.export_name: f.field_id for f in catalog.fields}
-    cols = []
-    for c in ordered:
-        raw = F.element_at(F.col("values"), F.lit(by_name[c]).cast("bigint"))
-        cleaned = F.when(raw.isNull(), F.lit("")).otherwise(clean_cell(c, raw, email_placeholder))
-        if c == "name":
-            cleaned = F.when(strip(cleaned) == "", F.col("company_name")).otherwise(cleaned)
-        cols.append(cleaned.alias(c))
-    return per_company.select("company_name", *cols)
+    cols = [f"coalesce(element_at(`values`, {by_name[c]}L), '') AS `{c}`" for c in ordered]
+    flat = per_company.selectExpr("company_name", *cols)
+    if "name" in names:
+        flat = flat.withColumn("name", F.when(strip("name") == "", F.col("company_name")).otherwise(F.col("name")))
+    return flat
 
 
 def id_coverage(golden_exports: DataFrame, catalog: Catalog) -> DataFrame:
@@ -146,36 +142,49 @@ def id_coverage(golden_exports: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def validate_wide(profiles: DataFrame, catalog: Catalog, max_messages: int = 50) -> DataFrame:
-    """Catalog rules per wide row: required, INTEGER, DECIMAL, start-anchored pattern; first 50 messages."""
-    msgs = []
-    for f in catalog.fields:
-        if f.export_name not in profiles.columns:
-            continue
-        v = cell(profiles, f.export_name)
-        s = strip(v)
-        filled = v.isNotNull() & (s != "")
-        dtype = (f.data_type or "").upper()
-
-        def msg(cond: Column, code: str, name: str = f.export_name) -> Column:
-            return F.when(F.coalesce(cond, F.lit(False)), F.lit(f"{name}: {code}"))
-
-        if f.required:
-            msgs.append(msg(~filled, "required"))
-            gate = filled
-        else:
-            gate = filled
-        if "INTEGER" in dtype:
-            msgs.append(msg(gate & ~s.rlike(r"(?U)^-?\d+\z"), "not_integer"))
-        if "DECIMAL" in dtype:
-            msgs.append(msg(gate & ~F.regexp_replace(s, ",", "").rlike(r"(?U)^-?\d+(\.\d+)?\z"), "not_decimal"))
-        if f.pattern is not None:
-            msgs.append(msg(gate & ~s.rlike(f"(?U)\\A(?:{f.pattern})"), "regex_mismatch"))
-    found = F.filter(F.array(*msgs), lambda x: x.isNotNull()) if msgs else F.array().cast("array<string>")
-    return profiles.select("company_id", found.alias("_m")).select(
+    """Catalog rules per wide row: required, INTEGER, DECIMAL, start-anchored pattern; first 50 messages.
+
+    Cells are unpivoted (one narrow explode), checked with catalog lookups and
+    gathered back per row in field order.
+    """
+    from claimforge.operators.catalog import _sql_string
+
+    present = [f for f in catalog.fields if f.export_name in profiles.columns]
+    items = ", ".join(
+        f"named_struct('field_id', {f.field_id}L, 'name', {_sql_string(f.export_name)}, 'v', `{f.export_name}`)"
+        for f in present
+    )
+    cells = profiles.selectExpr("company_id", f"explode(array({items})) AS x").select(
+        "company_id", "x.field_id", "x.name", "x.v"
+    )
+    v, s = F.col("v"), strip("v")
+    filled = v.isNotNull() & (s != "")
+    dtype = F.upper(F.coalesce(catalog.lookup("data_type"), F.lit("")))
+    required = F.coalesce(catalog.lookup("required"), F.lit(False))
+    pattern_ok = catalog.pattern_match(F.col("field_id"), s)
+    codes = F.when(required & ~filled, F.array(F.lit("required"))).otherwise(
+        F.filter(
+            F.array(
+                F.when(filled & dtype.contains("INTEGER") & ~s.rlike(r"(?U)^-?\d+\z"), F.lit("not_integer")),
+                F.when(filled & dtype.contains("DECIMAL") & ~F.regexp_replace(s, ",", "").rlike(r"(?U)^-?\d+(\.\d+)?\z"),
+                       F.lit("not_decimal")),
+                F.when(filled & (pattern_ok == F.lit(False)), F.lit("regex_mismatch")),
+            ),
+            lambda x: x.isNotNull(),
+        )
+    )
+    messages = cells.select(
+        "company_id", "field_id",
+        F.transform(codes, lambda c: F.concat(F.col("name"), F.lit(": "), c)).alias("m"),
+    ).filter(F.size("m") > 0)
+    per_row = messages.groupBy("company_id").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("field_id", "m"))), lambda x: x["m"])).alias("_m")
+    )
+    return profiles.select("company_id").join(per_row, "company_id", "left").select(
         "company_id",
-        (F.size("_m") == 0).alias("is_valid"),
-        F.size("_m").cast("int").alias("error_count"),
-        F.slice("_m", 1, max_messages).alias("messages"),
+        (F.coalesce(F.size("_m"), F.lit(0)) == 0).alias("is_valid"),
+        F.coalesce(F.size("_m"), F.lit(0)).cast("int").alias("error_count"),
+        F.coalesce(F.slice("_m", 1, max_messages), F.array().cast("array<string>")).alias("messages"),
     )
 
 

@@ -131,18 +131,17 @@ def collected_documents(responses: DataFrame, catalog: Catalog) -> DataFrame:
     replies = latest_replies(responses, "generate", ["entity_id", "provider"])
     failed = F.col("error").isNotNull() | F.col("response_text").isNull()
     label = provider_label(F.col("provider"))
-    placeholders = F.array(
-        *[
-            F.struct(
-                F.lit(str(f.field_id)).alias("id"),
-                F.lit(f.category or "").alias("category"),
-                F.lit(f.cardinality or "").alias("a_c"),
-                F.lit(f.label or "").alias("parameter"),
-                F.lit("Not Found").alias("research_output"),
-                F.lit("").alias("source"),
-            )
+    from claimforge.operators.catalog import _sql_string
+
+    placeholders = F.expr(
+        "array("
+        + ", ".join(
+            f"named_struct('id', '{f.field_id}', 'category', {_sql_string(f.category or '')}, "
+            f"'a_c', {_sql_string(f.cardinality or '')}, 'parameter', {_sql_string(f.label or '')}, "
+            "'research_output', 'Not Found', 'source', '')"
             for f in catalog.fields
-        ]
+        )
+        + ")"
     )
     replies = with_table_rows(replies, "response_text", "_rows")
     parsed = F.filter("_rows", lambda r: catalog.known(ascii_int(r["id"])))

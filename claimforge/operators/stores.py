@@ -157,18 +157,15 @@ def diff_records(wide: DataFrame, store: DataFrame, catalog: Catalog) -> DataFra
         F.col("company_id"), F.from_json("ready_record", "map<string,string>").alias("stored")
     )
     j = wide.join(stored, "company_id")
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.element_at(F.col("stored"), F.lit(name)).alias("stored_value"),
-                F.col(f"`{name}`").alias("new_value"),
-            )
-            for name in catalog.export_names
-        ]
+    from claimforge.operators.catalog import _sql_string
+
+    cells = ", ".join(
+        f"named_struct('column_name', {_sql_string(n)}, 'stored_value', element_at(`stored`, {_sql_string(n)}), "
+        f"'new_value', `{n}`)"
+        for n in catalog.export_names
     )
     return (
-        j.select("company_id", F.explode(cells).alias("c"))
+        j.selectExpr("company_id", f"explode(array({cells})) AS c")
         .select("company_id", "c.column_name", "c.stored_value", "c.new_value")
         .filter(~F.col("stored_value").eqNullSafe(F.col("new_value")))
     )
