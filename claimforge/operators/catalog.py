@@ -46,7 +46,7 @@ def compiles(pattern: Column) -> Column:
 def _bound(c: Column) -> Column:
     s = F.lower(strip(c))
     unset = c.isNull() | s.isin("", "as needed", "na", "n/a")
-    return F.when(~unset, s.try_cast("double").cast("int"))
+    return F.when(~unset, s.try_cast("double").try_cast("int"))
 
 
 def parse_catalog(raw: DataFrame) -> DataFrame:

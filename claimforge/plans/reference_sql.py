@@ -61,7 +61,7 @@ EXPLODE_PAYLOADS = CURRENT_CLAIMS + """
 SELECT * FROM claims
 """
 
-CONSOLIDATE_PAYLOADS = CURRENT_CLAIMS + "," + CATALOG + f""",
+GOLDEN = CURRENT_CLAIMS + "," + CATALOG + f""",
 scored AS (
     SELECT c.*,
            CASE WHEN {_missing('c.value')} THEN -1
@@ -78,15 +78,140 @@ scored AS (
                                      ORDER BY sc DESC, sl DESC, ss DESC, source_rank, provider, row_pos) AS pick
         FROM scored
     ) WHERE pick = 1
+), golden AS (
+    SELECT e.entity_id, k.field_id,
+           CASE WHEN w.doc_id IS NOT NULL THEN w.category ELSE k.category END AS category,
+           CASE WHEN w.doc_id IS NOT NULL THEN w.a_c ELSE k.cardinality END AS a_c,
+           CASE WHEN w.doc_id IS NOT NULL THEN w.parameter ELSE k.label END AS parameter,
+           CASE WHEN w.doc_id IS NOT NULL THEN w.value ELSE 'Not Found' END AS value,
+           CASE WHEN w.doc_id IS NOT NULL THEN w.source ELSE '' END AS source,
+           w.doc_id IS NOT NULL AS has_candidate
+    FROM entities e CROSS JOIN catalog k
+    LEFT JOIN winners w ON w.entity_id = e.entity_id AND w.field_id = k.field_id
+)"""
+
+CONSOLIDATE_PAYLOADS = GOLDEN + """
+SELECT entity_id, field_id, category, a_c, parameter, value, source FROM golden
+"""
+
+SOURCE_WIN_SHARE = GOLDEN + """
+SELECT source, count(*) AS wins, count(*) / sum(count(*)) OVER () AS share,
+       count(*) FILTER (WHERE NOT has_candidate) AS placeholders
+FROM golden GROUP BY source
+"""
+
+FIELD_FILL_RATES = GOLDEN + f"""
+SELECT field_id, count(*) AS entities, count(*) FILTER (WHERE NOT {_missing('value')}) AS filled,
+       count(*) FILTER (WHERE NOT has_candidate) AS placeholders,
+       count(*) FILTER (WHERE NOT {_missing('value')}) / count(*) AS fill_rate
+FROM golden GROUP BY field_id
+"""
+
+CHECK_SOURCE_COVERAGE = CURRENT_CLAIMS + """
+SELECT 'provider_without_output' AS "check", p AS provider, CAST(NULL AS BIGINT) AS entity_id
+FROM (VALUES ('groq'), ('baseten'), ('gemini')) t(p)
+WHERE p NOT IN (SELECT prov FROM cur)
+UNION ALL
+SELECT 'entity_without_claims', NULL, e.entity_id FROM entities e
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.entity_id = e.entity_id AND len(cur.rows) > 0)
+"""
+
+ENTITIES_NEEDING_REFRESH = CURRENT_CLAIMS + """,
+last AS (SELECT entity_id, max(generated_at) AS last_doc FROM cur GROUP BY entity_id),
+flagged AS (
+    SELECT e.entity_id,
+           CASE WHEN l.last_doc IS NULL THEN 'no_documents'
+                WHEN r.updated_at IS NULL THEN 'no_record'
+                WHEN l.last_doc > r.updated_at THEN 'newer_documents' END AS reason,
+           l.last_doc, r.updated_at AS stored_at
+    FROM entities e LEFT JOIN last l ON l.entity_id = e.entity_id
+    LEFT JOIN record_store r ON r.company_id = e.entity_id
+)
+SELECT * FROM flagged WHERE reason IS NOT NULL
+"""
+
+RESUME_PENDING_REQUESTS = f"""
+WITH r AS (
+    SELECT DISTINCT entity_id, lower({_strip('provider')}) AS provider, response_id, requested_at,
+           response_text, error
+    FROM responses WHERE kind = 'generate'
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, provider ORDER BY requested_at DESC, response_id DESC) AS rk
+    FROM r
+), stats AS (
+    SELECT entity_id, provider,
+           count(*) FILTER (WHERE error IS NULL AND response_text IS NOT NULL) AS ok,
+           count(DISTINCT response_id) AS attempts,
+           max(CASE WHEN rk = 1 THEN error END) AS last_error
+    FROM ranked GROUP BY entity_id, provider
+)
+SELECT e.entity_id, p.provider, coalesce(s.attempts, 0) AS attempts, s.last_error
+FROM entities e CROSS JOIN (VALUES ('groq'), ('baseten'), ('gemini')) p(provider)
+LEFT JOIN stats s ON s.entity_id = e.entity_id AND s.provider = p.provider
+WHERE coalesce(s.ok, 0) = 0
+"""
+
+CHECK_ID_COVERAGE = f"""
+WITH lines AS (
+    SELECT {_strip('company_name')} AS c, {_strip('id')} AS i FROM golden_exports
+    WHERE {_strip('company_name')} <> ''
+), ids AS (SELECT list(sr_no ORDER BY sr_no) AS cat FROM field_catalog),
+per AS (
+    SELECT c,
+           count(*) FILTER (WHERE NOT regexp_full_match(i, '[0-9]+')) AS non_numeric,
+           coalesce(list_distinct(list(TRY_CAST(i AS BIGINT)) FILTER (WHERE regexp_full_match(i, '[0-9]+'))), []) AS got
+    FROM lines GROUP BY c
+)
+SELECT c AS company_name, len(got) AS distinct_ids, non_numeric,
+       list_sort(list_filter(cat, lambda x: NOT list_contains(got, x)))[1:10] AS missing_ids,
+       list_sort(list_filter(got, lambda x: NOT list_contains(cat, x)))[1:10] AS extra_ids,
+       non_numeric = 0 AND len(list_filter(cat, lambda x: NOT list_contains(got, x))) = 0
+           AND len(list_filter(got, lambda x: NOT list_contains(cat, x))) = 0 AS passed
+FROM per, ids
+UNION ALL
+SELECT NULL, 0, 0, [], [], false WHERE NOT EXISTS (SELECT 1 FROM golden_exports)
+"""
+
+AUDIT_MIX_TOTALS = f"""
+WITH cells AS (
+    SELECT company_id, revenue_mix AS raw, {_strip('revenue_mix')} AS v,
+           list_transform(regexp_extract_all({_strip('revenue_mix')}, '[-+]?\\d[\\d,]*(\\.\\d+)?'),
+                          lambda x: CAST(replace(x, ',', '') AS DOUBLE)) AS nums
+    FROM profiles
+), judged AS (
+    SELECT *, CASE WHEN len(nums) > 0 THEN list_sum(nums) END AS t,
+           CASE WHEN len(nums) < 2 THEN 'too_few_parts'
+                WHEN abs(list_sum(nums) - 100) < 1e-9 THEN 'ok'
+                WHEN list_sum(nums) > 100 THEN 'over_100' ELSE 'under_100' END AS why
+    FROM cells
+)
+SELECT company_id, 'revenue_mix' AS column_name, 'sum_100' AS rule,
+       CASE WHEN raw IS NULL OR v = '' THEN 'SKIPPED' WHEN why = 'ok' THEN 'PASS' ELSE 'FAIL' END AS status,
+       CASE WHEN raw IS NULL OR v = '' THEN NULL ELSE why END AS reason,
+       CASE WHEN raw IS NULL OR v = '' THEN NULL ELSE t END AS total,
+       v AS value
+FROM judged
+"""
+
+RENDER_CLAIM_TABLES = f"""
+WITH docs AS (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, lower({_strip('provider')})
+                                 ORDER BY generated_at DESC, doc_id DESC) AS rn
+    FROM payloads
 )
-SELECT e.entity_id, k.field_id,
-       CASE WHEN w.doc_id IS NOT NULL THEN w.category ELSE k.category END AS category,
-       CASE WHEN w.doc_id IS NOT NULL THEN w.a_c ELSE k.cardinality END AS a_c,
-       CASE WHEN w.doc_id IS NOT NULL THEN w.parameter ELSE k.label END AS parameter,
-       CASE WHEN w.doc_id IS NOT NULL THEN w.value ELSE 'Not Found' END AS value,
-       CASE WHEN w.doc_id IS NOT NULL THEN w.source ELSE '' END AS source
-FROM entities e CROSS JOIN catalog k
-LEFT JOIN winners w ON w.entity_id = e.entity_id AND w.field_id = k.field_id
+SELECT doc_id, entity_id, lower({_strip('provider')}) AS provider,
+       '| ID | Category | A/C | Parameter | Research Output / Data | Source |' || chr(10) ||
+       '| --- | --- | --- | --- | --- | --- |' ||
+       CASE WHEN len(rows) > 0 THEN chr(10) || array_to_string(list_transform(rows, lambda r:
+           '| ' || concat_ws(' | ',
+               {_strip("regexp_replace(coalesce(r.id, ''), '[\\r\\n]', ' ', 'g')")},
+               {_strip("regexp_replace(coalesce(r.category, ''), '[\\r\\n]', ' ', 'g')")},
+               {_strip("regexp_replace(coalesce(r.a_c, ''), '[\\r\\n]', ' ', 'g')")},
+               {_strip("regexp_replace(coalesce(r.parameter, ''), '[\\r\\n]', ' ', 'g')")},
+               {_strip("regexp_replace(coalesce(r.research_output, ''), '[\\r\\n]', ' ', 'g')")},
+               {_strip("regexp_replace(coalesce(r.source, ''), '[\\r\\n]', ' ', 'g')")}) || ' |'), chr(10))
+       ELSE '' END AS markdown
+FROM docs WHERE rn = 1
 """
 
 SUPERSEDED_PAYLOADS = f"""
@@ -124,6 +249,14 @@ FROM cells
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
+    "source_win_share": SOURCE_WIN_SHARE,
+    "field_fill_rates": FIELD_FILL_RATES,
+    "check_source_coverage": CHECK_SOURCE_COVERAGE,
+    "entities_needing_refresh": ENTITIES_NEEDING_REFRESH,
+    "resume_pending_requests": RESUME_PENDING_REQUESTS,
+    "check_id_coverage": CHECK_ID_COVERAGE,
+    "audit_mix_totals": AUDIT_MIX_TOTALS,
+    "render_claim_tables": RENDER_CLAIM_TABLES,
     "superseded_payloads": SUPERSEDED_PAYLOADS,
     "audit_lengths": AUDIT_LENGTHS,
 }

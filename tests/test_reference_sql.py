@@ -10,7 +10,7 @@ from claimforge.plans import jobs, reference_sql
 from .compare import duckdb_rows, normalised
 
 # Jobs that lint the catalog first and refuse to run on a catalog with issues.
-LINT_GATED = {"consolidate_payloads"}
+LINT_GATED = {"consolidate_payloads", "collect_company_payloads"}
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
