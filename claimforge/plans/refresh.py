@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from claimforge.operators import repair as repair_ops
 from claimforge.operators import reports, reshape, stores
 from claimforge.operators import responses as responses_ops
 from claimforge.plans.context import Inputs
+from claimforge.session import checkpoint_dir
 from claimforge.sources.tables import SCHEMAS
 
 
@@ -33,7 +36,9 @@ def run_research_refresh(
 ) -> DataFrame:
     """Run every stage over the folder's tables and return one report row per stage.
 
-    Stored generate replies become this run's documents; together with the
+    Every stage's output is written once under ``work_dir`` (default: a new
+    folder under the session's checkpoint folder).  Stored generate replies
+    become this run's documents; together with the
     stored payload documents the latest per (entity, provider) is current.  The
     coverage gate and the golden validation are reported, not enforced: the
     caller decides on publishing (and with ``target`` both stores are published
@@ -41,16 +46,26 @@ def run_research_refresh(
     """
     inp = Inputs(spark, folder, check_catalog=True)
     catalog = inp.catalog
-    collected = _as_payloads(responses_ops.collected_documents(inp.table("responses"), catalog))
-    docs = claim_ops.current_documents(inp.table("payloads").unionByName(collected))
-    gate = reports.check_source_coverage(docs, inp.entities)
-    repairs = repair_ops.repair_rounds(
-        docs.select("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows"),
-        inp.table("responses"), catalog, max_rounds, work_dir,
+    root = (work_dir or f"{checkpoint_dir(spark)}/refresh-{uuid.uuid4().hex}").rstrip("/")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        """Write a stage's output once; later stages and the report read it back."""
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    collected = keep(_as_payloads(responses_ops.collected_documents(inp.table("responses"), catalog)), "collected")
+    docs = keep(claim_ops.current_documents(inp.table("payloads").unionByName(collected)), "documents")
+    gate = keep(reports.check_source_coverage(docs, inp.entities), "coverage_gate")
+    repairs = keep(
+        repair_ops.repair_rounds(
+            docs.select("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows"),
+            inp.table("responses"), catalog, max_rounds, f"{root}/repair",
+        ),
+        "repair_report",
     )
-    golden = cons.golden_records(claim_ops.explode_claims(docs), inp.entities, catalog)
-    report = reports.validate_golden(golden, catalog)
-    wide = reshape.pivot_golden_wide(golden, catalog)
+    golden = keep(cons.golden_records(claim_ops.explode_claims(docs), inp.entities, catalog), "golden")
+    report = keep(reports.validate_golden(golden, catalog), "validation")
+    wide = keep(reshape.pivot_golden_wide(golden, catalog), "wide")
 
     stages = [
         ("catalog_fields", spark.range(1).select(F.lit(len(catalog.fields)).cast("bigint").alias("n")), None),
