@@ -12,6 +12,7 @@ from the table is treated as all-null.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,21 @@ VERDICT_COLUMNS = ["company_id", "column_name", "rule", "status", "value"]
 FLOAT_RE = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"
 
 
+_COLUMNS: "weakref.WeakKeyDictionary[DataFrame, frozenset[str]]" = weakref.WeakKeyDictionary()
+
+
+def has_column(df: DataFrame, name: str) -> bool:
+    """Column membership, with each frame's column list fetched from the JVM once."""
+    cols = _COLUMNS.get(df)
+    if cols is None:
+        cols = frozenset(df.columns)
+        _COLUMNS[df] = cols
+    return name in cols
+
+
 def cell(df: DataFrame, name: str) -> Column:
     """The column if the table has it, else a null text column."""
-    return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string")
+    return F.col(f"`{name}`") if has_column(df, name) else F.lit(None).cast("string")
 
 
 def _verdict(column: str, rule: str, status: Column, value: Column) -> Column:
