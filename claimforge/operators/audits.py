@@ -523,9 +523,11 @@ def audit_lengths(profiles: DataFrame) -> DataFrame:
 
 
 def populated_count(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Number of cells that are non-null and not the empty string."""
-    flags = [F.when(cell(df, c).isNotNull() & (cell(df, c) != ""), 1).otherwise(0) for c in columns]
-    return sum(flags[1:], flags[0]) if flags else F.lit(0)
+    """Number of cells that are non-null and not the empty string (one SQL expression)."""
+    present = [c for c in columns if has_column(df, c)]
+    if not present:
+        return F.lit(0)
+    return F.expr(" + ".join(f"(CASE WHEN `{c}` IS NOT NULL AND `{c}` <> '' THEN 1 ELSE 0 END)" for c in present))
 
 
 def export_columns(profiles: DataFrame) -> list[str]:

@@ -156,41 +156,56 @@ def accepted_claims(claims: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def relaxed_issues(docs: DataFrame, catalog: Catalog) -> DataFrame:
-    """Relaxed-mode issues of the given documents (already reduced to current ones)."""
-    failed = docs.filter(F.col("error").isNotNull()).select(
-        "entity_id", "provider", "doc_id",
-        F.lit(None).cast("bigint").alias("field_id"),
-        F.lit(None).cast("int").alias("row_pos"),
-        F.lit("provider_error").alias("code"),
-    )
-    ok_docs = annotate_rows(docs.filter(F.col("error").isNull()))
-    claims = explode_claims(ok_docs, ok_docs).filter(F.col("field_id").isNotNull())
-    fid = F.col("field_id")
-    flagged = claims
-    code = (
-        F.when(~F.col("well_formed"), F.lit("malformed"))
-        .when(~catalog.known(fid), F.lit("unknown_id"))
-        .when(F.col("first_pos") < F.col("row_pos"), F.lit("duplicate_row"))
-        .when(F.coalesce(catalog.lookup("required"), F.lit(False)) & is_missing("value"), F.lit("required_missing"))
-    )
-    row_issues = flagged.select(
-        "entity_id", "provider", "doc_id", "field_id", "row_pos", code.alias("code")
-    ).filter(F.col("code").isNotNull())
+    """Relaxed-mode issues of the given documents (already reduced to current ones).
 
-    accepted_ids = F.filter(
-        F.array_distinct(F.col("_wf_ids")), lambda x: F.array_contains(catalog.ids_literal(), x)
+    One narrow pass: per document, the catalog fields without an accepted row
+    are found with ``array_except`` before the rows are exploded; each output
+    row then carries its own issue, and the first row of a document also
+    carries the document-level ones (missing rows, provider error).
+    """
+    annotated = annotate_rows(docs)
+    accepted_ids = F.filter(F.array_distinct(F.col("_wf_ids")), lambda x: catalog.known(x))
+    per_doc = annotated.select(
+        "entity_id", "provider", "doc_id", "error", "_wf_ids", "rows",
+        F.when(F.col("error").isNull(), F.array_except(catalog.ids_literal(), accepted_ids))
+        .otherwise(F.array().cast("array<bigint>")).alias("_missing"),
     )
-    missing = (
-        ok_docs.select(
-            "entity_id", "provider", "doc_id",
-            F.explode(F.array_except(catalog.ids_literal(), accepted_ids)).alias("field_id"),
-        )
-        .select(
-            "entity_id", "provider", "doc_id", "field_id",
-            F.lit(None).cast("int").alias("row_pos"), F.lit("missing_row").alias("code"),
-        )
+    exploded = per_doc.select(
+        "entity_id", "provider", "doc_id", "error", "_wf_ids", "_missing",
+        F.posexplode_outer("rows").alias("pos", "r"),
+    )
+    r = F.col("r")
+    fid = ascii_int(r["id"])
+    row_pos = (F.col("pos") + 1).cast("int")
+    first_pos = F.array_position("_wf_ids", fid)
+    well_formed = _well_formed(r)
+    row_code = (
+        F.when(F.col("error").isNotNull() | r.isNull() | fid.isNull(), F.lit(None))
+        .when(~well_formed, F.lit("malformed"))
+        .when(~catalog.known(fid), F.lit("unknown_id"))
+        .when(first_pos < row_pos, F.lit("duplicate_row"))
+        .when(F.coalesce(catalog.lookup("required", "_fid"), F.lit(False)) & is_missing(r["research_output"]),
+              F.lit("required_missing"))
     )
-    return failed.unionByName(row_issues).unionByName(missing)
+    first_row = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    issue = "struct<field_id:bigint,row_pos:int,code:string>"
+    doc_level = F.when(
+        first_row,
+        F.concat(
+            F.when(
+                F.col("error").isNotNull(),
+                F.array(F.struct(F.lit(None).cast("bigint").alias("field_id"), F.lit(None).cast("int").alias("row_pos"),
+                                 F.lit("provider_error").alias("code"))),
+            ).otherwise(F.array().cast(f"array<{issue}>")),
+            F.transform("_missing", lambda m: F.struct(m.alias("field_id"), F.lit(None).cast("int").alias("row_pos"),
+                                                      F.lit("missing_row").alias("code"))),
+        ),
+    ).otherwise(F.array().cast(f"array<{issue}>"))
+    own = F.when(row_code.isNotNull(), F.array(F.struct(F.col("_fid").alias("field_id"), row_pos.alias("row_pos"),
+                                                        row_code.alias("code")))).otherwise(F.array().cast(f"array<{issue}>"))
+    return exploded.withColumn("_fid", fid).select(
+        "entity_id", "provider", "doc_id", F.explode(F.concat(doc_level, own)).alias("i")
+    ).select("entity_id", "provider", "doc_id", "i.field_id", "i.row_pos", "i.code")
 
 
 def value_issues(accepted: DataFrame, catalog: Catalog) -> DataFrame:
