@@ -18,9 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.text import first_number, is_blank, is_empty_cell, numbers, strip, years
-
-VERDICT_COLUMNS = ["company_id", "column_name", "rule", "status", "value"]
+from claimforge.functions.text import first_number, is_blank, is_empty_cell, numbers, strip
+from claimforge.operators.rules import (
+    audit_bounds,
+    audit_dates,
+    audit_list_formats,
+    audit_private_segment,
+    audit_signed_values,
+    audit_url_formats,
+    grade_ratios,
+)
 
 # A decimal number with optional sign, fraction and exponent, as Python's float() reads it.
 FLOAT_RE = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"
@@ -43,101 +50,16 @@ def cell(df: DataFrame, name: str) -> Column:
     return F.col(f"`{name}`") if has_column(df, name) else F.lit(None).cast("string")
 
 
-def _verdict(column: str, rule: str, status: Column, value: Column) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        status.alias("status"),
-        value.alias("value"),
-    )
-
-
-def _explode_verdicts(df: DataFrame, verdicts: list[Column], key: str = "company_id") -> DataFrame:
-    return df.select(F.col(key).alias("company_id"), F.explode(F.array(*verdicts)).alias("v")).select(
-        "company_id", "v.column_name", "v.rule", "v.status", "v.value"
-    )
-
-
 def _pass_fail(ok: Column) -> Column:
     return F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
-def _skip_blank(raw: Column, status: Column) -> Column:
-    return F.when(is_blank(raw), F.lit("SKIPPED")).otherwise(status)
-
-
 def _full(text: Column, pattern: str, unicode: bool = False) -> Column:
     """Full match of ``pattern`` (a Python-style regex) against the text."""
     flags = "(?U)" if unicode else ""
     return F.coalesce(text.rlike(f"{flags}\\A(?:{pattern})\\z"), F.lit(False))
 
 
-# -- private segment profile ----------------------------------------------------------------------
-
-PRIVATE_SEGMENT = ("Private", "Privately Held", "Subsidiary", "Partnership")
-SEGMENT_REQUIRED = (
-    "name", "category", "headquarters_address", "employee_size", "pain_points_addressed", "focus_sectors",
-    "offerings_description", "core_value_proposition", "key_competitors", "ceo_name", "key_leaders",
-    "sales_motion", "remote_policy_details", "strategic_priorities", "go_to_market_strategy", "board_members",
-)
-NATURE_VALUES = (
-    "Private", "Public", "Subsidiary", "Partnership", "Non-Profit", "Govt", "Privately Held", "Public Limited",
-)
-PROFITABILITY_VALUES = ("Profitable", "Break-even", "Loss-making")
-ACCESS_LEVELS = ("High", "Medium", "Low")
-EMAIL_RE = r"[^@\s]+@[^@\s]+\.[^@\s]+"
-
-
-def audit_private_segment(profiles: DataFrame, as_of_year: int = 2026) -> DataFrame:
-    c = lambda n: cell(profiles, n)
-    s = lambda n: strip(c(n))
-    empty = lambda n: is_empty_cell(c(n))
-    http = lambda n: s(n).startswith("http://") | s(n).startswith("https://")
-
-    year = s("incorporation_year")
-    year_int = F.when(year.rlike(FLOAT_RE), year.try_cast("double").try_cast("bigint"))
-    level = strip(F.regexp_extract(s("decision_maker_access"), r"^([^,;]*)", 1))
-    verdicts = [_verdict(n, "non_empty", _pass_fail(~empty(n)), s(n)) for n in SEGMENT_REQUIRED]
-    verdicts += [
-        _verdict(
-            "incorporation_year", "year_range",
-            _pass_fail(F.coalesce(year_int.between(1800, as_of_year), F.lit(False))), year,
-        ),
-        _verdict(
-            "overview_text", "min_length",
-            _pass_fail(~empty("overview_text") & (F.length(s("overview_text")) >= 10)), s("overview_text"),
-        ),
-        _verdict(
-            "nature_of_company", "enum",
-            _pass_fail(F.coalesce(s("nature_of_company").isin(*NATURE_VALUES), F.lit(False))),
-            s("nature_of_company"),
-        ),
-        _verdict(
-            "profitability_status", "enum",
-            _pass_fail(F.coalesce(s("profitability_status").isin(*PROFITABILITY_VALUES), F.lit(False))),
-            s("profitability_status"),
-        ),
-        _verdict("website_url", "http", _pass_fail(~empty("website_url") & http("website_url")), s("website_url")),
-    ]
-    verdicts += [
-        _verdict(n, "optional_http", _pass_fail(empty(n) | F.coalesce(http(n), F.lit(False))), s(n))
-        for n in ("linkedin_url", "ceo_linkedin_url")
-    ]
-    verdicts += [
-        _verdict(n, "optional_email", _pass_fail(empty(n) | _full(s(n), EMAIL_RE)), s(n))
-        for n in ("primary_contact_email", "contact_person_email")
-    ]
-    verdicts.append(
-        _verdict(
-            "decision_maker_access", "optional_level",
-            _pass_fail(empty("decision_maker_access") | F.coalesce(level.isin(*ACCESS_LEVELS), F.lit(False))),
-            s("decision_maker_access"),
-        )
-    )
-    segment = profiles.filter(c("nature_of_company").isin(*PRIVATE_SEGMENT))
-    return _explode_verdicts(segment, verdicts)
-
-
 # -- numeric extremes -----------------------------------------------------------------------------
 
 MAX_COLUMNS = (
@@ -208,51 +130,6 @@ def column_extremes(profiles: DataFrame, scale_suffixes: bool = False) -> DataFr
 
 # -- sign, bounds, mixes, dates and ratio grades ---------------------------------------------------
 
-ZERO_WORDS = ("zero", "break-even", "breakeven")
-
-
-def audit_signed_values(profiles: DataFrame) -> DataFrame:
-    def v(name: str, ok: Column) -> Column:
-        raw = cell(profiles, name)
-        return _verdict(name, name, _skip_blank(raw, _pass_fail(F.coalesce(ok, F.lit(False)))), strip(raw))
-
-    profit = strip(cell(profiles, "annual_profit"))
-    low = F.lower(profit)
-    n = lambda name: first_number(strip(cell(profiles, name)))
-    profit_ok = (
-        low.isin("0", "0%", "0.0", "0.00")
-        | F.exists(F.array(*[F.lit(w) for w in ZERO_WORDS]), lambda w: low.contains(w))
-        | (F.size(numbers(profit)) > 0)
-    )
-    verdicts = [
-        v("annual_profit", profit_ok),
-        v("yoy_growth_rate", n("yoy_growth_rate").isNotNull()),
-        v("net_promoter_score", n("net_promoter_score").try_cast("bigint").between(-100, 100)),
-        v("burn_rate", n("burn_rate").isNotNull() & (n("burn_rate") != 0)),
-    ]
-    return _explode_verdicts(profiles, verdicts)
-
-
-def audit_bounds(profiles: DataFrame) -> DataFrame:
-    def v(name: str, ok: Column) -> Column:
-        raw = cell(profiles, name)
-        return _verdict(name, name, _skip_blank(raw, _pass_fail(F.coalesce(ok, F.lit(False)))), strip(raw))
-
-    n = lambda name: first_number(strip(cell(profiles, name)))
-    sentiment = strip(cell(profiles, "brand_sentiment_score"))
-    verdicts = [v(name, n(name).between(0, 100)) for name in ("market_share_percentage", "churn_rate", "employee_turnover")]
-    verdicts += [
-        v("yoy_growth_rate", n("yoy_growth_rate").isNotNull()),
-        v("net_promoter_score", n("net_promoter_score").between(-100, 100)),
-        v(
-            "brand_sentiment_score",
-            F.lower(sentiment).isin("positive", "neutral", "negative")
-            | (sentiment.rlike(r"^\d{1,3}$") & (sentiment.try_cast("int") <= 100)),
-        ),
-    ]
-    return _explode_verdicts(profiles, verdicts)
-
-
 def audit_mix_totals(profiles: DataFrame) -> DataFrame:
     raw = cell(profiles, "revenue_mix")
     nums = numbers(strip(raw))
@@ -275,89 +152,6 @@ def audit_mix_totals(profiles: DataFrame) -> DataFrame:
     )
 
 
-PAST_YEAR_COLUMNS = (
-    "incorporation_year", "recent_funding_rounds", "event_participation", "emergency_preparedness", "case_studies",
-)
-RECENT_YEAR_COLUMNS = ("recent_news", "layoff_history")
-
-
-def audit_dates(profiles: DataFrame, as_of_year: int = 2026) -> DataFrame:
-    y = as_of_year
-
-    def v(name: str, ok: Column) -> Column:
-        raw = cell(profiles, name)
-        return _verdict(name, name, _skip_blank(raw, _pass_fail(F.coalesce(ok, F.lit(False)))), strip(raw))
-
-    ys = lambda name: years(strip(cell(profiles, name)))
-    first = lambda name: F.get(ys(name), 0)
-    has = lambda name: F.size(ys(name)) > 0
-    verdicts = [v(n, first(n) <= y) for n in PAST_YEAR_COLUMNS]
-    verdicts += [v(n, first(n).between(1900, y)) for n in RECENT_YEAR_COLUMNS]
-    verdicts += [
-        v("innovation_roadmap", has("innovation_roadmap") & F.forall(ys("innovation_roadmap"), lambda x: x >= y)),
-        v("future_projections", has("future_projections") & F.forall(ys("future_projections"), lambda x: x > y)),
-    ]
-    exit_text = F.lower(strip(cell(profiles, "exit_strategy_history")))
-    exit_years = ys("exit_strategy_history")
-    future = F.exists(exit_years, lambda x: x > y)
-    past = F.exists(exit_years, lambda x: x <= y)
-    exit_ok = (
-        F.when(exit_text.contains("plan") & future, F.lit(True))
-        .when(exit_text.contains("acquir") & past, F.lit(True))
-        .when(future, F.lit(False))
-        .otherwise(F.lit(True))
-    )
-    verdicts.append(v("exit_strategy_history", exit_ok))
-    return _explode_verdicts(profiles, verdicts)
-
-
-def _grade(*branches: tuple[Column, str], default: str) -> Column:
-    expr = None
-    for cond, status in branches:
-        cond = F.coalesce(cond, F.lit(False))
-        expr = F.when(cond, F.lit(status)) if expr is None else expr.when(cond, F.lit(status))
-    return expr.otherwise(F.lit(default))
-
-
-def grade_ratios(profiles: DataFrame) -> DataFrame:
-    def v(name: str, grade: Column) -> Column:
-        raw = cell(profiles, name)
-        return _verdict(name, name, _skip_blank(raw, grade), strip(raw))
-
-    def n(name: str) -> Column:
-        return first_number(strip(cell(profiles, name)))
-
-    cac, burn, churn = n("cac_ltv_ratio"), n("burn_multiplier"), n("churn_rate")
-    turnover, conc, rnd = n("employee_turnover"), n("customer_concentration_risk"), n("r_and_d_investment")
-    churn_text = F.regexp_replace(strip(cell(profiles, "churn_rate")), "[<>]", "")
-    pay = strip(cell(profiles, "fixed_vs_variable_pay"))
-    pay_a = F.regexp_extract(pay, r"^(\d{1,3}):(\d{1,3})$", 1).try_cast("int")
-    pay_b = F.regexp_extract(pay, r"^(\d{1,3}):(\d{1,3})$", 2).try_cast("int")
-    verdicts = [
-        v("cac_ltv_ratio", _grade(
-            (cac.isNull() | (cac < 0) | (cac > 1), "FAIL"), (cac == 1, "WARNING"),
-            (cac.between(0.2, 0.5) | (cac == 0), "PASS"), default="WARNING")),
-        v("burn_multiplier", _grade(
-            (burn.isNull() | (burn < 0), "FAIL"), (burn == 0, "PASS"), (burn <= 1.5, "ACCEPTABLE"),
-            (burn < 2, "WARNING"), default="FAIL")),
-        v("churn_rate", _grade(
-            (~_full(churn_text, r"-?\d{1,3}(\.\d{1,2})?%?"), "FAIL"), ((churn < 0) | (churn >= 100), "FAIL"),
-            (churn == 5, "WARNING"), default="PASS")),
-        v("employee_turnover", _grade(
-            (turnover.isNull() | (turnover < 0) | (turnover >= 100), "FAIL"), (turnover == 20, "WARNING"),
-            default="PASS")),
-        v("customer_concentration_risk", _grade(
-            (conc.isNull() | (conc < 0) | (conc >= 100), "FAIL"), (conc == 50, "WARNING"), default="PASS")),
-        v("fixed_vs_variable_pay", _grade(
-            (F.lower(pay) == "fixed only", "ACCEPTABLE"), (~_full(pay, r"\d{1,3}:\d{1,3}"), "FAIL"),
-            ((pay_a == 0) & (pay_b == 100), "WARNING"), ((pay_a == 100) & (pay_b == 0), "ACCEPTABLE"),
-            (pay_a + pay_b != 100, "FAIL"), default="PASS")),
-        v("r_and_d_investment", _grade(
-            (rnd < 0, "FAIL"), ((rnd == 0) | (rnd == 100), "WARNING"), (rnd > 100, "ACCEPTABLE"), default="PASS")),
-    ]
-    return _explode_verdicts(profiles, verdicts)
-
-
 # -- types, URL shapes, list formats and lengths ---------------------------------------------------
 
 TYPE_CLASSES = {
@@ -420,17 +214,6 @@ def audit_types(profiles: DataFrame) -> DataFrame:
     )
 
 
-URL_SHAPES = {
-    "logo_url": r"^https?://.*\.(png|jpg|jpeg|svg|webp)(\?.*)?$",
-    "website_url": r"^https?://[a-zA-Z0-9\-\.]+\.[a-zA-Z]{2,}(/.*)?$",
-    "linkedin_url": r"^https?://(www\.)?linkedin\.com/company/[A-Za-z0-9_\-]+/?$",
-    "twitter_handle": r"^https?://(twitter\.com|x\.com)/[A-Za-z0-9_]{1,30}/?$",
-    "facebook_url": r"^https?://(www\.)?facebook\.com/[A-Za-z0-9_.\-]+/?$",
-    "instagram_url": r"^https?://(www\.)?instagram\.com/[A-Za-z0-9_.\-]+/?$",
-    "marketing_video_url": r"^https?://(www\.)?youtube\.com/(c/[^/]+|@[^/]+|channel/[^/]+|user/[^/]+).*$",
-}
-
-
 def handle_to_url(text: Column) -> Column:
     """A Twitter handle as an ``x.com`` URL; values starting with ``http`` are kept."""
     s = strip(text)
@@ -439,57 +222,6 @@ def handle_to_url(text: Column) -> Column:
     )
 
 
-def audit_url_formats(profiles: DataFrame) -> DataFrame:
-    verdicts = []
-    for name, pattern in URL_SHAPES.items():
-        raw = cell(profiles, name)
-        url = handle_to_url(raw) if name == "twitter_handle" else strip(raw)
-        verdicts.append(_verdict(name, "format", _skip_blank(raw, _pass_fail(_full(url, pattern))), url))
-        if name == "linkedin_url":
-            verdicts.append(
-                _verdict(name, "not_person", _skip_blank(raw, _pass_fail(~F.coalesce(url.contains("/in/"), F.lit(False)))), url)
-            )
-    return _explode_verdicts(profiles, verdicts)
-
-
-# The item classes of these two patterns already contain ',' and white space,
-# so "items separated by ', '" accepts exactly the strings made of class
-# characters; they are written without the nested repeat so that a long
-# non-matching cell cannot make the regex backtrack exponentially.
-ORG_LIST_RE = r"[\w\s&.,\-/]+"
-INVESTOR_LIST_RE = r"[\w\s&.,\-()]+"
-NEWS_ITEM_RE = r"^\d{4}-\d{2}-\d{2}\s-\s.+\s-\shttps?://.+$"
-FUNDING_ITEM_RE = r"^[A-Za-z0-9\s]+\s-\s\d{4}-\d{2}-\d{2}\s-\s\$?\d+(\.\d+)?[KMB]?$"
-
-
-def _items(text: Column, sep: str) -> Column:
-    return F.filter(F.transform(F.split(text, sep), lambda x: strip(x)), lambda x: x != "")
-
-
-def audit_list_formats(profiles: DataFrame) -> DataFrame:
-    def v(name: str, ok_of) -> Column:
-        raw = cell(profiles, name)
-        s = strip(raw)
-        return _verdict(name, "list_format", _skip_blank(raw, _pass_fail(F.coalesce(ok_of(s), F.lit(False)))), s)
-
-    verdicts = [
-        v("operating_countries", lambda s: _full(s, r"^[A-Za-z\s]+(,\s*[A-Za-z\s]+)*$", unicode=True)),
-        v("office_locations", lambda s: (F.size(_items(s, ";")) > 0)
-          & F.forall(_items(s, ";"), lambda i: F.size(_items(i, ",")) >= 2)),
-        v("focus_sectors", lambda s: s.contains(",")),
-        v("key_competitors", lambda s: _full(s, ORG_LIST_RE, unicode=True)),
-        v("technology_partners", lambda s: _full(s, ORG_LIST_RE, unicode=True)),
-        v("key_investors", lambda s: _full(s, INVESTOR_LIST_RE, unicode=True)),
-        v("recent_news", lambda s: F.forall(_items(s, ";"), lambda i: _full(i, NEWS_ITEM_RE, unicode=True))),
-        v("recent_funding_rounds", lambda s: F.forall(_items(s, ","), lambda i: _full(i, FUNDING_ITEM_RE, unicode=True))),
-        v("tech_stack", lambda s: s.contains(",") & (F.size(_items(s, ",")) >= 2)),
-        v("partnership_ecosystem", lambda s: _full(s, r"^[A-Za-z0-9 &.\-()]+(,\s*[A-Za-z0-9 &.\-()]+)*$", unicode=True)),
-        v("industry_associations", lambda s: _full(s, r"^[^,]+(,\s*[^,]+)*$", unicode=True)
-          & ~s.endswith(",") & ~s.contains("/")),
-    ]
-    return _explode_verdicts(profiles, verdicts)
-
-
 LENGTH_LIMITS = {
     "short_name": (None, 50),
     "overview_text": (200, 500),
