@@ -77,3 +77,66 @@ def consolidate_job(spark: SparkSession, folder: str, out_dir: str) -> Consolida
         passed=counts.relaxed == 0, entities=counts.n, invalid_entities=counts.invalid,
         entities_with_relaxed_issues=counts.relaxed, out_dir=out,
     )
+
+
+def publish_payload_store(spark: SparkSession, folder: str, target: str, now=None) -> int:
+    """Upsert all payload documents into the payload store and publish it as a new version.
+
+    Returns the batch row count (documents sent, before repeated keys are removed).
+    """
+    from claimforge.operators import stores
+
+    inp = Inputs(spark, folder)
+    payloads = inp.table("payloads")
+    current = stores.read_published(spark, target, "payload_store")
+    store = current if current is not None else inp.table("payload_store")
+    stores.publish(spark, target, {"payload_store": stores.upsert_payload_store(store, payloads, now)})
+    return payloads.count()
+
+
+def publish_record_store(spark: SparkSession, folder: str, target: str, now=None) -> int:
+    """Upsert golden wide records with lineage into the record store and publish it as a new version.
+
+    Returns the batch row count (one record per entity).
+    """
+    from claimforge.operators import stores
+
+    inp = Inputs(spark, folder)
+    wide = reshape.pivot_golden_wide(inp.golden, inp.catalog)
+    batch_path = f"{target.rstrip('/')}/_batches/record_store"
+    stores.record_batch(inp.golden, wide, inp.current_docs, inp.entities).write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    current = stores.read_published(spark, target, "record_store")
+    store = current if current is not None else inp.table("record_store")
+    stores.publish(spark, target, {"record_store": stores.upsert_record_store(store, batch, now)})
+    return batch.count()
+
+
+def enrich_job(spark: SparkSession, folder: str, reply_dir: str, client_factory=None, partitions: int = 64) -> DataFrame:
+    """Send unanswered requests and store every reply before anything uses it.
+
+    Replies already stored (in the folder's ``responses`` or in ``reply_dir``
+    from an earlier, interrupted run) are replayed, so a restart never repeats
+    an answered call.  New replies are appended to ``reply_dir``.
+    """
+    from claimforge.operators import enrich as enrich_ops
+    from claimforge.plans.jobs import build_requests
+
+    responses = Inputs(spark, folder).table("responses")
+    try:
+        earlier = spark.read.parquet(reply_dir)
+        earlier = earlier.select(
+            F.lit(None).cast("bigint").alias("response_id"), "request_key", "entity_id",
+            F.lit(None).cast("string").alias("company_name"), "provider", "kind",
+            F.col("field_id").cast("int").alias("field_id"), F.lit(1).alias("attempt"),
+            F.lit(None).cast("string").alias("model"), F.col("stored_at").alias("requested_at"),
+            F.col("stored_at").alias("received_at"), "response_text", "error",
+        )
+        responses = responses.unionByName(earlier)
+    except Exception:
+        pass
+    replies = enrich_ops.enrich(build_requests(spark, folder), responses, client_factory, partitions)
+    fresh = replies.filter(~F.col("replayed")).withColumn("stored_at", F.current_timestamp())
+    fresh.write.mode("append").parquet(reply_dir)
+    stored = spark.read.parquet(reply_dir).select(*[f.name for f in fresh.schema.fields])
+    return replies.filter("replayed").withColumn("stored_at", F.lit(None).cast("timestamp")).unionByName(stored)

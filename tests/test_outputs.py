@@ -24,3 +24,36 @@ def test_collect_job_summary_matches_query(spark, small_dir):
     got = sorted(tuple(r) for r in outputs.collect_job(spark, small_dir, out).collect())
     want = sorted(tuple(r) for r in jobs.collect_company_payloads(spark, small_dir).collect())
     assert got == want
+
+
+def test_publishing_twice_changes_only_update_times(spark, tiny_dir):
+    import datetime as dt
+
+    from claimforge.operators import stores
+
+    target = tempfile.mkdtemp(prefix="claimforge-test-")
+    sent = outputs.publish_payload_store(spark, tiny_dir, target, now=dt.datetime(2026, 5, 1))
+    assert sent == spark.read.parquet(f"{tiny_dir}/payloads.parquet").count()
+    first = stores.read_published(spark, target, "payload_store")
+    first_rows = sorted((r.id, r.company_name, r.provider, r.payload, r.created_at) for r in first.collect())
+    outputs.publish_payload_store(spark, tiny_dir, target, now=dt.datetime(2026, 6, 1))
+    second = stores.read_published(spark, target, "payload_store")
+    assert sorted((r.id, r.company_name, r.provider, r.payload, r.created_at) for r in second.collect()) == first_rows
+    assert stores.latest_version(spark, target) == 2
+
+
+def test_enrich_job_stores_replies_and_replays_them(spark, tiny_dir):
+    calls = []
+
+    def factory():
+        def client(provider, prompt, temperature):
+            calls.append(provider)
+            return "| ID | Research Output / Data |\n|---|---|\n| 1 | made-up answer |"
+        return client
+
+    reply_dir = tempfile.mkdtemp(prefix="claimforge-test-") + "/replies"
+    first = outputs.enrich_job(spark, tiny_dir, reply_dir, factory, partitions=2)
+    sent = first.filter("NOT replayed").count()
+    assert sent > 0 and first.filter("error IS NOT NULL").count() == 0
+    again = outputs.enrich_job(spark, tiny_dir, reply_dir, None, partitions=2)
+    assert again.filter("error IS NOT NULL").count() == 0  # everything answered before is replayed
