@@ -208,8 +208,8 @@ def relaxed_issues(docs: DataFrame, catalog: Catalog) -> DataFrame:
     ).select("entity_id", "provider", "doc_id", "i.field_id", "i.row_pos", "i.code")
 
 
-def value_issues(accepted: DataFrame, catalog: Catalog) -> DataFrame:
-    """Strict checks of accepted claims: lengths, start-anchored pattern, INTEGER and DECIMAL."""
+def _value_codes(catalog: Catalog) -> Column:
+    """Strict check codes of one accepted claim: lengths, start-anchored pattern, INTEGER and DECIMAL."""
     s = strip("value")
     dtype = F.upper(F.coalesce(F.col("data_type"), F.lit("")))
     pattern_ok = catalog.pattern_match(F.col("field_id"), s)
@@ -223,19 +223,34 @@ def value_issues(accepted: DataFrame, catalog: Catalog) -> DataFrame:
             F.lit("not_decimal"),
         ),
     )
-    return accepted.select(
-        "entity_id", "provider", "doc_id", "field_id", "row_pos",
-        F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("code"),
-    )
+    return F.filter(checks, lambda x: x.isNotNull())
 
 
-def enum_issues(accepted: DataFrame) -> DataFrame:
-    """Strict enum check; composite values are checked part by part, repeats kept."""
+def _enum_bad_parts() -> Column:
+    """Stripped parts of an accepted enum-field value that are not allowed alternatives (repeats kept)."""
     s = strip("value")
     parts = F.when(
         F.col("cardinality") == "Atomic", F.array(s)
     ).otherwise(F.filter(F.transform(F.split(F.col("value"), ";"), lambda x: strip(x)), lambda x: x != ""))
     bad = F.filter(parts, lambda x: ~F.array_contains(F.col("enum_values"), x))
-    return accepted.filter(F.col("enum_values").isNotNull() & ~is_missing("value")).select(
-        "entity_id", "provider", "doc_id", "field_id", "row_pos", F.explode(bad).alias("bad_value")
+    return F.when(F.col("enum_values").isNotNull() & ~is_missing("value"), bad).otherwise(F.array().cast("array<string>"))
+
+
+def value_issues(accepted: DataFrame, catalog: Catalog) -> DataFrame:
+    """Strict checks of accepted claims: lengths, start-anchored pattern, INTEGER and DECIMAL."""
+    return accepted.select(
+        "entity_id", "provider", "doc_id", "field_id", "row_pos", F.explode(_value_codes(catalog)).alias("code"),
     )
+
+
+def enum_issues(accepted: DataFrame) -> DataFrame:
+    """Strict enum check; composite values are checked part by part, repeats kept."""
+    return accepted.select(
+        "entity_id", "provider", "doc_id", "field_id", "row_pos", F.explode(_enum_bad_parts()).alias("bad_value")
+    )
+
+
+def strict_issues(accepted: DataFrame, catalog: Catalog) -> DataFrame:
+    """Value and enum issues in one pass; enum failures carry the code ``not_in_enum``."""
+    codes = F.concat(_value_codes(catalog), F.transform(_enum_bad_parts(), lambda x: F.lit("not_in_enum")))
+    return accepted.select("entity_id", "provider", "doc_id", "field_id", "row_pos", F.explode(codes).alias("code"))

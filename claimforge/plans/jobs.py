@@ -107,10 +107,9 @@ def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def field_issue_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and issue codes that fail most, across relaxed and strict checks."""
     inp = Inputs(spark, folder)
-    values = claim_ops.value_issues(inp.accepted, inp.catalog)
-    enums = claim_ops.enum_issues(inp.accepted)
+    strict = claim_ops.strict_issues(inp.accepted, inp.catalog)
     known = inp.relaxed.filter(inp.catalog.known(F.col("field_id")))
-    return reports.field_issue_hotspots(known, values, enums, inp.current_docs, inp.catalog_df)
+    return reports.field_issue_hotspots(known, strict, inp.current_docs, inp.catalog_df)
 
 
 def source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
