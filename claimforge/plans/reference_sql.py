@@ -246,8 +246,44 @@ SELECT company_id, column_name, 'length' AS rule,
 FROM cells
 """
 
+RELAXED_CLAIM_ISSUES = CURRENT_CLAIMS + f""",
+cat AS (
+    SELECT sr_no AS field_id, coalesce(contains(lower(nullability), 'not null'), false) AS required
+    FROM field_catalog
+), shaped AS (
+    SELECT c.*, d.error,
+           c.category IS NOT NULL
+           AND coalesce(lower({_strip('c.a_c')}) IN ('atomic', 'composite'), false)
+           AND NOT (c.parameter IS NULL OR {_strip('c.parameter')} = '')
+           AND NOT (c.value IS NULL OR {_strip('c.value')} = '')
+           AND NOT (c.source IS NULL OR {_strip('c.source')} = '') AS wf
+    FROM claims c JOIN cur d ON d.doc_id = c.doc_id
+), ranked AS (
+    SELECT s.*, k.field_id IS NOT NULL AS known, coalesce(k.required, false) AS required,
+           CASE WHEN s.wf THEN row_number() OVER (PARTITION BY s.doc_id, s.field_id, s.wf ORDER BY s.row_pos) END AS nth
+    FROM shaped s LEFT JOIN cat k ON k.field_id = s.field_id
+    WHERE s.error IS NULL AND s.field_id IS NOT NULL
+), row_issues AS (
+    SELECT entity_id, provider, doc_id, field_id, row_pos,
+           CASE WHEN NOT wf THEN 'malformed'
+                WHEN NOT known THEN 'unknown_id'
+                WHEN nth > 1 THEN 'duplicate_row'
+                WHEN required AND {_missing('value')} THEN 'required_missing' END AS code
+    FROM ranked
+)
+SELECT * FROM row_issues WHERE code IS NOT NULL
+UNION ALL
+SELECT d.entity_id, d.prov, d.doc_id, k.field_id, NULL, 'missing_row'
+FROM cur d CROSS JOIN cat k
+WHERE d.error IS NULL
+  AND NOT EXISTS (SELECT 1 FROM ranked r WHERE r.doc_id = d.doc_id AND r.field_id = k.field_id AND r.wf)
+UNION ALL
+SELECT entity_id, prov, doc_id, NULL, NULL, 'provider_error' FROM cur WHERE error IS NOT NULL
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
+    "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
