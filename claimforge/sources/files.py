@@ -170,3 +170,59 @@ def read_golden_csv(spark: SparkSession, path: str) -> DataFrame:
         pick("research output / data", "research_output").alias("research_output"),
         pick("source").alias("source"),
     )
+
+
+# Characters of windows-1252 for the bytes 0x80-0x9F, in byte order; the five
+# bytes that windows-1252 leaves undefined (0x81, 0x8D, 0x8F, 0x90, 0x9D) keep
+# their Latin-1 control characters.
+CP1252_HIGH = "€\x81‚ƒ„…†‡ˆ‰Š‹Œ\x8dŽ\x8f\x90‘’“”•–—˜™š›œ\x9džŸ"
+LATIN1_HIGH = "".join(chr(c) for c in range(0x80, 0xA0))
+
+
+def import_wide_csv(
+    spark: SparkSession, path: str, export_names: list[str], start_id: int = 1, partitions: int | None = None
+) -> DataFrame:
+    """Map foreign wide CSV files onto the export columns by position.
+
+    Files are classified by whether their bytes are valid UTF-8; the others are
+    read as Latin-1 and their 0x80-0x9F characters translated to windows-1252.
+    Cells are stripped, missing columns padded with ``""``, extra ones dropped,
+    and rows get consecutive ``company_id`` values from ``start_id`` in file
+    and line order.
+    """
+    from claimforge.functions.frames import consecutive_numbers
+    from claimforge.functions.text import strip
+
+    kinds = spark.read.format("binaryFile").load(path).select(
+        "path", F.is_valid_utf8(F.col("content").cast("string")).alias("utf8")
+    ).collect()
+    frames = []
+    for utf8 in (True, False):
+        files = [r.path for r in kinds if bool(r.utf8) == utf8]
+        if not files:
+            continue
+        raw = (
+            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("encoding", "UTF-8" if utf8 else "ISO-8859-1").csv(files)
+        )
+        cells = [F.col(f"`{c}`") for c in raw.columns]
+        if not utf8:
+            cells = [F.translate(c, LATIN1_HIGH, CP1252_HIGH) for c in cells]
+        frames.append(
+            raw.select(
+                F.col("_metadata.file_path").alias("_file"),
+                F.monotonically_increasing_id().alias("_line"),
+                *[
+                    (F.coalesce(strip(cells[i]), F.lit("")) if i < len(cells) else F.lit("")).alias(name)
+                    for i, name in enumerate(export_names)
+                ],
+            )
+        )
+    if not frames:
+        raise ValueError(f"no CSV files under {path}")
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    ordered = rows.withColumn("_order", F.struct("_file", "_line"))
+    numbered = consecutive_numbers(ordered, "_order", "seq", partitions)
+    return numbered.select((F.col("seq") + start_id - 1).alias("company_id"), *export_names)

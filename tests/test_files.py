@@ -66,3 +66,13 @@ def test_golden_csv_round_trip(spark, small_dir):
     )
     catalog = small_catalog(spark)
     assert id_coverage(lines, catalog).count() > 0
+
+
+def test_import_wide_csv_by_position_and_charset(spark):
+    folder = Path(tempfile.mkdtemp(prefix="claimforge-test-"))
+    # made-up wide files: one UTF-8, one windows-1252 with a curly quote and a euro sign
+    (folder / "a.csv").write_text("Company,Short\n Acme ,AC,extra\nBolt,\n", encoding="utf-8")
+    (folder / "b.csv").write_bytes("Company,Short\nCaf\xe9 \x93Q\x94,\x80\n".encode("latin-1"))
+    out = files.import_wide_csv(spark, str(folder), ["name", "short_name", "category"], start_id=100).collect()
+    got = sorted((r.company_id, r.name, r.short_name, r.category) for r in out)
+    assert got == [(100, "Acme", "AC", ""), (101, "Bolt", "", ""), (102, "Café “Q”", "€", "")]
