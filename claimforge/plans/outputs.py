@@ -43,25 +43,50 @@ def collect_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConsolidationResult:
-    """Outcome of a consolidate job: ``passed`` is false while relaxed errors remain."""
+    """Outcome of a consolidate job.
+
+    ``passed`` is false while relaxed errors remain in the golden records;
+    ``coverage_passed`` tells whether the written golden CSV carries exactly
+    the catalog's field IDs per company and the wide export has one row per
+    entity; ``method`` is the consolidation that produced the outputs.
+    """
 
     passed: bool
+    coverage_passed: bool
+    method: str
     entities: int
     invalid_entities: int
     entities_with_relaxed_issues: int
     out_dir: str
 
 
-def consolidate_job(spark: SparkSession, folder: str, out_dir: str) -> ConsolidationResult:
-    """Pick golden values, then write the golden CSV, the validation report and the wide records.
+def _golden_rows(inp: Inputs, method: str) -> DataFrame:
+    if method == "deterministic":
+        return inp.golden
+    from claimforge.plans.jobs import consolidate_with_reconciler
+
+    picked = consolidate_with_reconciler(inp.spark, inp.folder)
+    names = inp.entities.select("entity_id", "company_name")
+    return picked.join(names, "entity_id").withColumn("has_candidate", F.col("in_candidates"))
+
 
-    The catalog is linted first and a catalog with issues stops the job.  The
-    result reports failure while relaxed errors remain; publishing is left to
-    the caller.
+def consolidate_job(
+    spark: SparkSession, folder: str, out_dir: str, method: str = "deterministic", retry_with_reconciler: bool = True
+) -> ConsolidationResult:
+    """Pick golden values, write the golden CSV, the validation report and the wide records, then gate.
+
+    The catalog is linted first and a catalog with issues stops the job.  With
+    relaxed errors remaining the job reports failure and stops there (no
+    retry).  Otherwise the written outputs are checked (field IDs per company,
+    one wide row per entity); when that check fails after the deterministic
+    pick, the batch is run once more with the model reconciliation.
+    Publishing is left to the caller.
     """
+    from claimforge.sources.files import read_golden_csv
+
     inp = Inputs(spark, folder, check_catalog=True)
-    out = out_dir.rstrip("/")
-    inp.golden.write.mode("overwrite").parquet(f"{out}/_golden")
+    out = f"{out_dir.rstrip('/')}/{method}"
+    _golden_rows(inp, method).write.mode("overwrite").parquet(f"{out}/_golden")
     golden = spark.read.parquet(f"{out}/_golden")
     report = reports.validate_golden(golden, inp.catalog)
     sinks.write_golden_csv(golden, f"{out}/golden_csv")
@@ -73,9 +98,18 @@ def consolidate_job(spark: SparkSession, folder: str, out_dir: str) -> Consolida
         F.count_if(~F.col("is_valid")).alias("invalid"),
         F.count_if(F.col("issue_count") > 0).alias("relaxed"),
     ).collect()[0]
+    passed = counts.relaxed == 0
+    coverage_ok = False
+    if passed:
+        written = read_golden_csv(spark, f"{out}/golden_csv")
+        bad_ids = reshape.id_coverage(written, inp.catalog).filter("NOT passed").limit(1).count()
+        wide_rows = spark.read.json(f"{out}/wide_json").count()
+        coverage_ok = bad_ids == 0 and wide_rows == counts.n
+        if not coverage_ok and method == "deterministic" and retry_with_reconciler:
+            return consolidate_job(spark, folder, out_dir, "reconciler", retry_with_reconciler=False)
     return ConsolidationResult(
-        passed=counts.relaxed == 0, entities=counts.n, invalid_entities=counts.invalid,
-        entities_with_relaxed_issues=counts.relaxed, out_dir=out,
+        passed=passed, coverage_passed=coverage_ok, method=method, entities=counts.n,
+        invalid_entities=counts.invalid, entities_with_relaxed_issues=counts.relaxed, out_dir=out,
     )
 
 

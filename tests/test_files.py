@@ -58,8 +58,8 @@ def test_entities_and_payload_files(spark):
 
 def test_golden_csv_round_trip(spark, small_dir):
     out = tempfile.mkdtemp(prefix="claimforge-test-")
-    outputs.consolidate_job(spark, small_dir, out)
-    lines = files.read_golden_csv(spark, f"{out}/golden_csv")
+    result = outputs.consolidate_job(spark, small_dir, out, retry_with_reconciler=False)
+    lines = files.read_golden_csv(spark, f"{result.out_dir}/golden_csv")
     golden = jobs.consolidate_payloads(spark, small_dir)
     assert sorted((r.id, r.research_output) for r in lines.collect()) == sorted(
         (str(r.field_id), r.value or "") for r in golden.collect()

@@ -7,15 +7,15 @@ from claimforge.plans import jobs, outputs
 
 def test_consolidate_job_writes_csv_that_reads_back(spark, small_dir):
     out = tempfile.mkdtemp(prefix="claimforge-test-")
-    result = outputs.consolidate_job(spark, small_dir, out)
+    result = outputs.consolidate_job(spark, small_dir, out, retry_with_reconciler=False)
     golden = jobs.consolidate_payloads(spark, small_dir)
     assert result.entities == spark.read.parquet(f"{small_dir}/entities.parquet").count()
-    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/golden_csv")
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{result.out_dir}/golden_csv")
     assert back.columns == ["company_name", "ID", "Category", "A/C", "Parameter", "Research Output / Data", "Source"]
     got = sorted((r["ID"], r["Research Output / Data"] or "") for r in back.collect())
     want = sorted((str(r.field_id), r.value or "") for r in golden.collect())
     assert got == want
-    wide = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/wide_csv")
+    wide = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{result.out_dir}/wide_csv")
     assert wide.count() == result.entities
 
 
@@ -57,3 +57,10 @@ def test_enrich_job_stores_replies_and_replays_them(spark, tiny_dir):
     assert sent > 0 and first.filter("error IS NOT NULL").count() == 0
     again = outputs.enrich_job(spark, tiny_dir, reply_dir, None, partitions=2)
     assert again.filter("error IS NOT NULL").count() == 0  # everything answered before is replayed
+
+
+def test_consolidate_job_gate(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="claimforge-test-")
+    result = outputs.consolidate_job(spark, small_dir, out, method="reconciler")
+    assert result.method == "reconciler" and result.entities > 0
+    assert result.passed == (result.entities_with_relaxed_issues == 0)
