@@ -12,7 +12,7 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The right side is one row by construction (a global aggregate), so this is a
     broadcast of one row, not a product of two tables.
     """
-    return df.join(F.broadcast(one_row.limit(1)), how="cross")
+    return df.join(F.broadcast(one_row), how="cross")
 
 
 def consecutive_numbers(df: DataFrame, order_col: str, name: str = "seq", partitions: int | None = None) -> DataFrame:

@@ -102,7 +102,7 @@ def consolidate_job(
     coverage_ok = False
     if passed:
         written = read_golden_csv(spark, f"{out}/golden_csv")
-        bad_ids = reshape.id_coverage(written, inp.catalog).filter("NOT passed").limit(1).count()
+        bad_ids = 0 if reshape.id_coverage(written, inp.catalog).filter("NOT passed").isEmpty() else 1
         wide_rows = spark.read.json(f"{out}/wide_json").count()
         coverage_ok = bad_ids == 0 and wide_rows == counts.n
         if not coverage_ok and method == "deterministic" and retry_with_reconciler:
