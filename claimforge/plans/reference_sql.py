@@ -246,7 +246,7 @@ SELECT company_id, column_name, 'length' AS rule,
 FROM cells
 """
 
-RELAXED_CLAIM_ISSUES = CURRENT_CLAIMS + f""",
+ACCEPTANCE = CURRENT_CLAIMS + f""",
 cat AS (
     SELECT sr_no AS field_id, coalesce(contains(lower(nullability), 'not null'), false) AS required
     FROM field_catalog
@@ -263,7 +263,10 @@ cat AS (
            CASE WHEN s.wf THEN row_number() OVER (PARTITION BY s.doc_id, s.field_id, s.wf ORDER BY s.row_pos) END AS nth
     FROM shaped s LEFT JOIN cat k ON k.field_id = s.field_id
     WHERE s.error IS NULL AND s.field_id IS NOT NULL
-), row_issues AS (
+)"""
+
+RELAXED_CLAIM_ISSUES = ACCEPTANCE + f""",
+row_issues AS (
     SELECT entity_id, provider, doc_id, field_id, row_pos,
            CASE WHEN NOT wf THEN 'malformed'
                 WHEN NOT known THEN 'unknown_id'
@@ -281,9 +284,37 @@ UNION ALL
 SELECT entity_id, prov, doc_id, NULL, NULL, 'provider_error' FROM cur WHERE error IS NOT NULL
 """
 
+CHECK_ENUMS = ACCEPTANCE + "," + CATALOG + f""",
+patterns AS (
+    SELECT sr_no AS field_id,
+           regexp_extract(regexp_replace({_strip('regex_pattern')}, '^`+|`+$', '', 'g'), '^\\^\\(([^)]+)\\)\\$$', 1) AS inner_text
+    FROM field_catalog
+), enums AS (
+    SELECT field_id, list_transform(string_split(inner_text, '|'), lambda a: {_strip('a')}) AS enum_values
+    FROM patterns
+    WHERE inner_text <> ''
+      AND list_bool_and(list_transform(string_split(inner_text, '|'),
+              lambda a: regexp_matches(a, '\\pL') AND NOT regexp_matches(a, '[\\\\^$.|?*+()\\[\\]{{}}]')))
+), accepted AS (
+    SELECT r.*, k.cardinality, e.enum_values
+    FROM ranked r JOIN catalog k ON k.field_id = r.field_id JOIN enums e ON e.field_id = r.field_id
+    WHERE r.wf AND r.nth = 1 AND NOT {_missing('r.value')}
+), parts AS (
+    SELECT *, CASE WHEN cardinality = 'Atomic' THEN [{_strip('value')}]
+                   ELSE list_filter(list_transform(string_split(value, ';'), lambda x: {_strip('x')}), lambda x: x <> '')
+              END AS ps
+    FROM accepted
+), each_part AS (
+    SELECT entity_id, provider, doc_id, field_id, row_pos, enum_values, unnest(ps) AS bad_value FROM parts
+)
+SELECT entity_id, provider, doc_id, field_id, row_pos, bad_value FROM each_part
+WHERE NOT list_contains(enum_values, bad_value)
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
+    "check_enums": CHECK_ENUMS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
