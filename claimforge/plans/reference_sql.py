@@ -265,7 +265,7 @@ cat AS (
     WHERE s.error IS NULL AND s.field_id IS NOT NULL
 )"""
 
-RELAXED_CLAIM_ISSUES = ACCEPTANCE + f""",
+ISSUES = ACCEPTANCE + f""",
 row_issues AS (
     SELECT entity_id, provider, doc_id, field_id, row_pos,
            CASE WHEN NOT wf THEN 'malformed'
@@ -273,15 +273,40 @@ row_issues AS (
                 WHEN nth > 1 THEN 'duplicate_row'
                 WHEN required AND {_missing('value')} THEN 'required_missing' END AS code
     FROM ranked
+), issues AS (
+    SELECT * FROM row_issues WHERE code IS NOT NULL
+    UNION ALL
+    SELECT d.entity_id, d.prov, d.doc_id, k.field_id, NULL, 'missing_row'
+    FROM cur d CROSS JOIN cat k
+    WHERE d.error IS NULL
+      AND NOT EXISTS (SELECT 1 FROM ranked r WHERE r.doc_id = d.doc_id AND r.field_id = k.field_id AND r.wf)
+    UNION ALL
+    SELECT entity_id, prov, doc_id, NULL, NULL, 'provider_error' FROM cur WHERE error IS NOT NULL
+)"""
+
+RELAXED_CLAIM_ISSUES = ISSUES + """
+SELECT entity_id, provider, doc_id, field_id, row_pos, code FROM issues
+"""
+
+SUMMARIZE_ISSUES = ISSUES + """,
+documents AS (
+    SELECT 'document' AS level, d.entity_id, d.prov AS provider, count(i.code) AS issue_count,
+           coalesce(list(CASE WHEN i.field_id IS NULL THEN i.code ELSE 'ID ' || i.field_id || ': ' || i.code END
+                         ORDER BY i.field_id NULLS FIRST, i.row_pos NULLS FIRST, i.code)
+                    FILTER (WHERE i.code IS NOT NULL), []) AS messages
+    FROM cur d LEFT JOIN issues i ON i.doc_id = d.doc_id
+    GROUP BY d.doc_id, d.entity_id, d.prov
+), per_entity AS (
+    SELECT 'entity' AS level, e.entity_id, CAST(NULL AS VARCHAR) AS provider,
+           coalesce(sum(d.issue_count), 0) AS issue_count, CAST(NULL AS VARCHAR[]) AS messages
+    FROM entities e LEFT JOIN documents d ON d.entity_id = e.entity_id
+    GROUP BY e.entity_id
 )
-SELECT * FROM row_issues WHERE code IS NOT NULL
+SELECT level, entity_id, provider, issue_count, issue_count = 0 AS passed, messages FROM documents
 UNION ALL
-SELECT d.entity_id, d.prov, d.doc_id, k.field_id, NULL, 'missing_row'
-FROM cur d CROSS JOIN cat k
-WHERE d.error IS NULL
-  AND NOT EXISTS (SELECT 1 FROM ranked r WHERE r.doc_id = d.doc_id AND r.field_id = k.field_id AND r.wf)
+SELECT level, entity_id, provider, issue_count, issue_count = 0, messages FROM per_entity
 UNION ALL
-SELECT entity_id, prov, doc_id, NULL, NULL, 'provider_error' FROM cur WHERE error IS NOT NULL
+SELECT 'run', NULL, NULL, coalesce(sum(issue_count), 0), coalesce(sum(issue_count), 0) = 0, NULL FROM per_entity
 """
 
 CHECK_ENUMS = ACCEPTANCE + "," + CATALOG + f""",
@@ -315,6 +340,7 @@ QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
     "check_enums": CHECK_ENUMS,
+    "summarize_issues": SUMMARIZE_ISSUES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
