@@ -85,7 +85,7 @@ scored AS (
            CASE WHEN w.doc_id IS NOT NULL THEN w.parameter ELSE k.label END AS parameter,
            CASE WHEN w.doc_id IS NOT NULL THEN w.value ELSE 'Not Found' END AS value,
            CASE WHEN w.doc_id IS NOT NULL THEN w.source ELSE '' END AS source,
-           w.doc_id IS NOT NULL AS has_candidate
+           w.doc_id IS NOT NULL AS has_candidate, w.provider AS win_provider
     FROM entities e CROSS JOIN catalog k
     LEFT JOIN winners w ON w.entity_id = e.entity_id AND w.field_id = k.field_id
 )"""
@@ -336,11 +336,33 @@ SELECT entity_id, provider, doc_id, field_id, row_pos, bad_value FROM each_part
 WHERE NOT list_contains(enum_values, bad_value)
 """
 
+# The golden-row CTEs without the shared claim CTEs, to append after another query's CTEs.
+GOLDEN_TAIL = GOLDEN[len(CURRENT_CLAIMS) + 1:]
+
+PROVIDER_SCORECARD = ISSUES + "," + GOLDEN_TAIL + f""",
+docs_p AS (
+    SELECT prov AS provider, count(*) AS documents, count(*) FILTER (WHERE error IS NOT NULL) AS failed
+    FROM cur GROUP BY prov
+), claims_p AS (
+    SELECT provider, count(*) AS claims, count(*) FILTER (WHERE {_missing('value')}) AS missing_claims
+    FROM claims GROUP BY provider
+), issues_p AS (SELECT provider, count(*) AS n FROM issues GROUP BY provider),
+wins_p AS (SELECT win_provider AS provider, count(*) AS wins FROM golden WHERE has_candidate GROUP BY win_provider)
+SELECT d.provider, d.documents, d.failed, coalesce(c.claims, 0) AS claims,
+       coalesce(c.missing_claims, 0) AS missing_claims, coalesce(i.n, 0) AS issues, coalesce(w.wins, 0) AS wins,
+       CASE WHEN coalesce(c.claims, 0) > 0 THEN c.missing_claims / c.claims END AS missing_rate
+FROM docs_p d
+LEFT JOIN claims_p c ON c.provider = d.provider
+LEFT JOIN issues_p i ON i.provider = d.provider
+LEFT JOIN wins_p w ON w.provider = d.provider
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
     "check_enums": CHECK_ENUMS,
     "summarize_issues": SUMMARIZE_ISSUES,
+    "provider_scorecard": PROVIDER_SCORECARD,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
