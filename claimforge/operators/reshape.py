@@ -42,12 +42,12 @@ def pivot_golden_wide(golden: DataFrame, catalog: Catalog) -> DataFrame:
 
 def unpivot_profiles(profiles: DataFrame, catalog: Catalog, source: str = "workbook") -> DataFrame:
     """Wide rows back to claim-shaped rows through the catalog's export names."""
-    from claimforge.operators.catalog import _sql_string
+    from claimforge.operators.catalog import _sql_value
 
     present = [f for f in catalog.fields if f.export_name in profiles.columns]
     items = ", ".join(
-        f"named_struct('field_id', {f.field_id}L, 'category', {_sql_string(f.category or '')}, "
-        f"'a_c', {_sql_string(f.cardinality or '')}, 'parameter', {_sql_string(f.label or '')}, "
+        f"named_struct('field_id', {f.field_id}L, 'category', {_sql_value(f.category, 'category')}, "
+        f"'a_c', {_sql_value(f.cardinality, 'cardinality')}, 'parameter', {_sql_value(f.label, 'label')}, "
         f"'value', coalesce(`{f.export_name}`, ''))"
         for f in present
     )

@@ -357,12 +357,59 @@ LEFT JOIN issues_p i ON i.provider = d.provider
 LEFT JOIN wins_p w ON w.provider = d.provider
 """
 
+SOURCE_DISAGREEMENT = CURRENT_CLAIMS + f""",
+present AS (
+    SELECT entity_id, field_id, provider, lower(regexp_replace({_strip('value')}, '\\s+', ' ', 'g')) AS v
+    FROM claims
+    WHERE field_id IN (SELECT sr_no FROM field_catalog) AND NOT {_missing('value')}
+)
+SELECT entity_id, field_id, CAST(count(DISTINCT provider) AS INTEGER) AS providers_with_value,
+       CAST(count(DISTINCT v) AS INTEGER) AS distinct_values, count(DISTINCT v) > 1 AS conflict
+FROM present GROUP BY entity_id, field_id
+"""
+
+UNPIVOT_PROFILES = CATALOG.replace("catalog AS (", "WITH catalog AS (", 1) + """,
+cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), present_columns AS (
+    SELECT column_name FROM (DESCRIBE profiles) WHERE column_name <> 'company_id'
+), grid AS (
+    SELECT p.company_id, k.field_id, k.category, k.cardinality, k.label, f.export_name
+    FROM profiles p CROSS JOIN catalog k JOIN field_catalog f ON f.sr_no = k.field_id
+    WHERE f.export_name IN (SELECT column_name FROM present_columns)
+)
+SELECT g.company_id, g.field_id, g.category, g.cardinality AS a_c, g.label AS parameter,
+       coalesce(c.v, '') AS value, 'workbook' AS source
+FROM grid g LEFT JOIN cells c ON c.company_id = g.company_id AND c.column_name = g.export_name
+"""
+
+BATCH_PROGRESS = CURRENT_CLAIMS + """,
+per_entity AS (
+    SELECT entity_id, count(*) AS docs,
+           count(DISTINCT CASE WHEN error IS NULL AND prov IN ('groq', 'baseten', 'gemini') THEN prov END) AS ok_providers
+    FROM cur GROUP BY entity_id
+), pending AS (
+""" + RESUME_PENDING_REQUESTS.strip().replace("WITH r AS (", "SELECT entity_id, count(*) AS n FROM (WITH r AS (", 1) + """
+    ) GROUP BY entity_id
+)
+SELECT e.batch, count(*) AS entities,
+       count(*) FILTER (WHERE p.docs > 0) AS with_documents,
+       count(*) FILTER (WHERE p.ok_providers = 3) AS complete,
+       count(*) FILTER (WHERE e.entity_id IN (SELECT company_id FROM record_store)) AS stored,
+       coalesce(sum(q.n), 0) AS pending_requests
+FROM entities e LEFT JOIN per_entity p ON p.entity_id = e.entity_id LEFT JOIN pending q ON q.entity_id = e.entity_id
+GROUP BY e.batch
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
     "check_enums": CHECK_ENUMS,
     "summarize_issues": SUMMARIZE_ISSUES,
     "provider_scorecard": PROVIDER_SCORECARD,
+    "source_disagreement": SOURCE_DISAGREEMENT,
+    "unpivot_profiles": UNPIVOT_PROFILES,
+    "batch_progress": BATCH_PROGRESS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
