@@ -401,6 +401,63 @@ FROM entities e LEFT JOIN per_entity p ON p.entity_id = e.entity_id LEFT JOIN pe
 GROUP BY e.batch
 """
 
+ASSIGN_COMPANY_IDS = f"""
+WITH companies AS (
+    SELECT {_strip('company_name')} AS company_name, min(line_no) AS first_line_no
+    FROM golden_exports WHERE {_strip('company_name')} <> '' GROUP BY 1
+), stored AS (
+    SELECT {_strip('source_company_name')} AS company_name, min(company_id) AS stored_id
+    FROM record_store WHERE source_company_name IS NOT NULL GROUP BY 1
+), top AS (SELECT coalesce(max(company_id), 0) AS m FROM record_store)
+SELECT c.company_name,
+       coalesce(s.stored_id, (SELECT m FROM top)
+                + row_number() OVER (PARTITION BY s.stored_id IS NULL ORDER BY c.first_line_no)) AS company_id,
+       s.stored_id IS NOT NULL AS reused, c.first_line_no
+FROM companies c LEFT JOIN stored s ON s.company_name = c.company_name
+"""
+
+AUDIT_RECORD_FILL = """
+WITH cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), filled AS (
+    SELECT company_id, count(*) FILTER (WHERE v <> '') AS n FROM cells GROUP BY company_id
+)
+SELECT p.company_id, CAST(coalesce(f.n, 0) AS INTEGER) AS populated,
+       CASE WHEN coalesce(f.n, 0) >= 20 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM profiles p LEFT JOIN filled f ON f.company_id = p.company_id
+"""
+
+AUDIT_TYPES = f"""
+WITH classes(column_name, expected_class) AS (
+    VALUES ('name', 'string'), ('short_name', 'string'), ('category', 'string'), ('employee_size', 'string'),
+           ('focus_sectors', 'string'), ('offerings_description', 'string'), ('key_competitors', 'string'),
+           ('technology_partners', 'string'), ('overview_text', 'string'), ('recent_news', 'string'),
+           ('office_locations', 'string'), ('employee_turnover', 'string'), ('logo_url', 'string'),
+           ('incorporation_year', 'integer'), ('office_count', 'integer'),
+           ('annual_revenue', 'number'), ('valuation', 'number'), ('website_rating', 'number')
+), cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), typed AS (
+    SELECT c.company_id, c.column_name, k.expected_class,
+           CASE WHEN regexp_full_match({_strip('c.v')}, '[-+]?[0-9]+') THEN 'integer'
+                WHEN regexp_full_match({_strip('c.v')}, '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?') THEN 'number'
+                WHEN lower({_strip('c.v')}) IN ('true', 'false') THEN 'boolean'
+                ELSE 'string' END AS t
+    FROM cells c JOIN classes k ON k.column_name = c.column_name
+    WHERE c.v IS NOT NULL AND {_strip('c.v')} <> ''
+), judged AS (
+    SELECT *, CASE expected_class WHEN 'string' THEN t = 'string' WHEN 'integer' THEN t = 'integer'
+                                  ELSE t IN ('integer', 'number') END AS fits
+    FROM typed
+)
+SELECT k.column_name, k.expected_class, count(j.company_id) AS checked,
+       count(j.company_id) FILTER (WHERE NOT j.fits) AS violations,
+       min(j.company_id) FILTER (WHERE NOT j.fits) AS first_bad_company_id,
+       CASE WHEN count(j.company_id) FILTER (WHERE NOT j.fits) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM classes k LEFT JOIN judged j ON j.column_name = k.column_name
+GROUP BY k.column_name, k.expected_class
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -410,6 +467,9 @@ QUERIES = {
     "source_disagreement": SOURCE_DISAGREEMENT,
     "unpivot_profiles": UNPIVOT_PROFILES,
     "batch_progress": BATCH_PROGRESS,
+    "assign_company_ids": ASSIGN_COMPANY_IDS,
+    "audit_record_fill": AUDIT_RECORD_FILL,
+    "audit_types": AUDIT_TYPES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
