@@ -458,6 +458,48 @@ FROM classes k LEFT JOIN judged j ON j.column_name = k.column_name
 GROUP BY k.column_name, k.expected_class
 """
 
+AUDIT_URL_LIVENESS = f"""
+WITH raw AS (
+    SELECT unnest([logo_url, website_url, linkedin_url, facebook_url, instagram_url, marketing_video_url]) AS v,
+           false AS handle
+    FROM profiles
+    UNION ALL
+    SELECT twitter_handle, true FROM profiles
+), urls AS (
+    SELECT DISTINCT CASE WHEN handle AND NOT starts_with({_strip('v')}, 'http')
+                         THEN 'https://x.com/' || regexp_replace({_strip('v')}, '^@', '')
+                         ELSE {_strip('v')} END AS url
+    FROM raw WHERE v IS NOT NULL AND {_strip('v')} <> ''
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk FROM url_fetches
+    ) WHERE rk = 1
+), joined AS (
+    SELECT u.url, l.status_code, l.final_url, l.body_head, l.error, l.url IS NOT NULL AS has_fetch,
+           starts_with(u.url, 'http://') OR starts_with(u.url, 'https://') AS scheme_ok,
+           coalesce(fd.status_code = 200, false) OR coalesce(rs.status_code = 200, false) AS feed
+    FROM urls u
+    LEFT JOIN latest l ON l.url = u.url
+    LEFT JOIN latest fd ON fd.url = regexp_replace(u.url, '/$', '') || '/feed'
+    LEFT JOIN latest rs ON rs.url = regexp_replace(u.url, '/$', '') || '/rss'
+), flagged AS (
+    SELECT *, scheme_ok AND has_fetch AS known, coalesce(status_code = 200, false) AS is_ok,
+           lower(coalesce(body_head, '')) AS body
+    FROM joined
+)
+SELECT url, scheme_ok,
+       CASE WHEN scheme_ok THEN has_fetch END AS fetched,
+       CASE WHEN known THEN is_ok END AS ok,
+       CASE WHEN known THEN coalesce(status_code IN (401, 403, 404), false) OR error IS NOT NULL END AS failed,
+       CASE WHEN known THEN is_ok AND coalesce(final_url <> '' AND final_url <> url, false) END AS redirected,
+       CASE WHEN known THEN error IS NOT NULL END AS network_error,
+       CASE WHEN known THEN contains(body, 'private') OR contains(body, 'login') OR contains(body, 'suspended')
+                            OR contains(body, 'terminated') END AS restricted,
+       CASE WHEN known THEN is_ok AND feed END AS has_feed,
+       CASE WHEN known THEN CASE WHEN is_ok THEN 'WARNING' ELSE 'FAIL' END END AS inactivity
+FROM flagged
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -470,6 +512,7 @@ QUERIES = {
     "assign_company_ids": ASSIGN_COMPANY_IDS,
     "audit_record_fill": AUDIT_RECORD_FILL,
     "audit_types": AUDIT_TYPES,
+    "audit_url_liveness": AUDIT_URL_LIVENESS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
