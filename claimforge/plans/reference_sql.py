@@ -7,6 +7,7 @@ run these on small tables and compare them with the Spark jobs of the same name.
 from __future__ import annotations
 
 from claimforge.functions.text import WHITESPACE_CHARS
+from claimforge.operators.audits import MAX_COLUMNS, MIN_COLUMNS
 
 # The white-space set of the Spark jobs, spelled as a DuckDB string expression.
 WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE_CHARS)
@@ -500,6 +501,36 @@ SELECT url, scheme_ok,
 FROM flagged
 """
 
+# Columns audited for their largest ('max') and smallest ('min') stripped number, as VALUES rows.
+EXTREME_COLUMNS = ", ".join([f"('{c}', 'max')" for c in MAX_COLUMNS] + [f"('{c}', 'min')" for c in MIN_COLUMNS])
+FLOAT_TEXT = r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+
+COLUMN_EXTREMES = f"""
+WITH pairs(column_name, extreme) AS (VALUES {EXTREME_COLUMNS}),
+cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), scored AS (
+    SELECT k.column_name, k.extreme, c.company_id, p.name, c.v AS value,
+           regexp_replace(c.v, '[\\s$,+%<>KkMmBbTt]', '', 'g') AS cleaned
+    FROM pairs k JOIN cells c ON c.column_name = k.column_name JOIN profiles p ON p.company_id = c.company_id
+), numbered AS (
+    SELECT *, CASE WHEN regexp_full_match(cleaned, '{FLOAT_TEXT}') THEN TRY_CAST(cleaned AS DOUBLE) END AS number,
+           regexp_replace(cleaned, '[A-Za-z]+$', '') AS head
+    FROM scored
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_name, extreme
+                                 ORDER BY number IS NULL, CASE WHEN extreme = 'max' THEN -number ELSE number END,
+                                          company_id) AS rk
+    FROM numbered
+)
+SELECT column_name, extreme, company_id, name, value, number,
+       NOT (value IS NULL OR upper({_strip('value')}) IN ('', 'NULL', 'NONE', 'NAN')) AS present,
+       coalesce(CASE WHEN regexp_full_match(head, '{FLOAT_TEXT}') THEN TRY_CAST(head AS DOUBLE) END >= 0, false)
+       OR coalesce(CASE WHEN regexp_full_match(regexp_extract(head, '^([^-]*)', 1), '{FLOAT_TEXT}')
+                        THEN TRY_CAST(regexp_extract(head, '^([^-]*)', 1) AS DOUBLE) END >= 0, false) AS non_negative
+FROM ranked WHERE rk = 1
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -513,6 +544,7 @@ QUERIES = {
     "audit_record_fill": AUDIT_RECORD_FILL,
     "audit_types": AUDIT_TYPES,
     "audit_url_liveness": AUDIT_URL_LIVENESS,
+    "column_extremes": COLUMN_EXTREMES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
