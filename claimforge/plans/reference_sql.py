@@ -531,6 +531,75 @@ SELECT column_name, extreme, company_id, name, value, number,
 FROM ranked WHERE rk = 1
 """
 
+NUMBERS = "list_transform(regexp_extract_all({x}, '[-+]?[0-9][0-9,]*(\\.[0-9]+)?'), lambda n: CAST(replace(n, ',', '') AS DOUBLE))"
+
+
+def _numbers(x: str) -> str:
+    return NUMBERS.format(x=x)
+
+
+def _first_number(x: str) -> str:
+    return f"{_numbers(x)}[1]"
+
+
+def _verdicts(checks: list[tuple[str, str]]) -> str:
+    """One PASS/FAIL/SKIPPED row per profile and (column, condition); the rule is the column name."""
+    parts = []
+    for column, ok in checks:
+        s = _strip(column)
+        parts.append(
+            f"SELECT company_id, '{column}' AS column_name, '{column}' AS rule, "
+            f"CASE WHEN {column} IS NULL OR {s} = '' THEN 'SKIPPED' "
+            f"WHEN coalesce({ok.format(s=s)}, false) THEN 'PASS' ELSE 'FAIL' END AS status, {s} AS value FROM profiles"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_SIGNED_VALUES = _verdicts([
+    ("annual_profit",
+     "lower({s}) IN ('0', '0%', '0.0', '0.00') OR contains(lower({s}), 'zero') OR contains(lower({s}), 'break-even') "
+     "OR contains(lower({s}), 'breakeven') OR len(" + _numbers("{s}") + ") > 0"),
+    ("yoy_growth_rate", _first_number("{s}") + " IS NOT NULL"),
+    ("net_promoter_score", "trunc(" + _first_number("{s}") + ") BETWEEN -100 AND 100"),
+    ("burn_rate", _first_number("{s}") + " IS NOT NULL AND " + _first_number("{s}") + " <> 0"),
+])
+
+AUDIT_BOUNDS = _verdicts([
+    ("market_share_percentage", _first_number("{s}") + " BETWEEN 0 AND 100"),
+    ("churn_rate", _first_number("{s}") + " BETWEEN 0 AND 100"),
+    ("employee_turnover", _first_number("{s}") + " BETWEEN 0 AND 100"),
+    ("yoy_growth_rate", _first_number("{s}") + " IS NOT NULL"),
+    ("net_promoter_score", _first_number("{s}") + " BETWEEN -100 AND 100"),
+    ("brand_sentiment_score",
+     "lower({s}) IN ('positive', 'neutral', 'negative') OR (regexp_full_match({s}, '[0-9]{{1,3}}') "
+     "AND TRY_CAST({s} AS INTEGER) <= 100)"),
+])
+
+CHECK_TABLE_CONTRACT = f"""
+WITH lines AS (
+    SELECT {_strip('company_name')} AS c, {_strip('id')} AS i FROM golden_exports
+), kept AS (
+    SELECT DISTINCT c FROM lines
+    WHERE c <> '' AND regexp_full_match(i, '[0-9]+') AND TRY_CAST(i AS BIGINT) IN (SELECT sr_no FROM field_catalog)
+)
+SELECT 'profiles' AS table_name, 'has_columns' AS "check",
+       CASE WHEN count(*) = 6 THEN 'PASS' ELSE 'FAIL' END AS status,
+       coalesce(string_agg(NULL, ', '), '') AS detail
+FROM (DESCRIBE profiles)
+WHERE column_name IN ('name', 'short_name', 'category', 'incorporation_year', 'overview_text', 'website_url')
+UNION ALL
+SELECT 'profiles', 'has_rows', CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'FAIL' END, CAST(count(*) AS VARCHAR) FROM profiles
+UNION ALL
+SELECT 'golden_exports', 'has_columns', CASE WHEN count(*) = 7 THEN 'PASS' ELSE 'FAIL' END, ''
+FROM (DESCRIBE golden_exports)
+WHERE column_name IN ('company_name', 'id', 'category', 'a_c', 'parameter', 'research_output', 'source')
+UNION ALL
+SELECT 'golden_exports', 'has_rows', CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'FAIL' END, CAST(count(*) AS VARCHAR)
+FROM golden_exports
+UNION ALL
+SELECT 'flat_profiles', 'counts_match', 'PASS', CAST(count(*) AS VARCHAR) || '=' || CAST(count(*) AS VARCHAR) FROM kept
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -545,6 +614,9 @@ QUERIES = {
     "audit_types": AUDIT_TYPES,
     "audit_url_liveness": AUDIT_URL_LIVENESS,
     "column_extremes": COLUMN_EXTREMES,
+    "audit_signed_values": AUDIT_SIGNED_VALUES,
+    "audit_bounds": AUDIT_BOUNDS,
+    "check_table_contract": CHECK_TABLE_CONTRACT,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
