@@ -600,6 +600,72 @@ UNION ALL
 SELECT 'flat_profiles', 'counts_match', 'PASS', CAST(count(*) AS VARCHAR) || '=' || CAST(count(*) AS VARCHAR) FROM kept
 """
 
+def _graded(column: str, rule: str, status: str, value: str | None = None) -> str:
+    """One row per profile: SKIPPED for a blank cell, else the given status expression."""
+    s = _strip(column)
+    return (
+        f"SELECT company_id, '{column}' AS column_name, '{rule}' AS rule, "
+        f"CASE WHEN {column} IS NULL OR {s} = '' THEN 'SKIPPED' ELSE {status.format(s=s)} END AS status, "
+        f"{(value or '{s}').format(s=s)} AS value FROM profiles"
+    )
+
+
+# Four-digit year mentions 1800..2199: maximal digit runs of length four (no look-around in this dialect).
+YEARS = (
+    "list_filter(list_transform(list_filter(regexp_extract_all({s}, '[0-9]+'), lambda d: length(d) = 4), "
+    "lambda d: CAST(d AS INTEGER)), lambda y: y BETWEEN 1800 AND 2199)"
+)
+
+
+def _pf(cond: str) -> str:
+    return f"CASE WHEN coalesce({cond}, false) THEN 'PASS' ELSE 'FAIL' END"
+
+
+AUDIT_DATES = "\nUNION ALL\n".join(
+    [_graded(c, c, _pf(YEARS + "[1] <= 2026")) for c in
+     ("incorporation_year", "recent_funding_rounds", "event_participation", "emergency_preparedness", "case_studies")]
+    + [_graded(c, c, _pf(YEARS + "[1] BETWEEN 1900 AND 2026")) for c in ("recent_news", "layoff_history")]
+    + [
+        _graded("innovation_roadmap", "innovation_roadmap",
+                _pf("len(" + YEARS + ") > 0 AND list_bool_and(list_transform(" + YEARS + ", lambda x: x >= 2026))")),
+        _graded("future_projections", "future_projections",
+                _pf("len(" + YEARS + ") > 0 AND list_bool_and(list_transform(" + YEARS + ", lambda x: x > 2026))")),
+        _graded("exit_strategy_history", "exit_strategy_history", _pf(
+            "CASE WHEN contains(lower({s}), 'plan') AND list_bool_or(list_transform(" + YEARS + ", lambda x: x > 2026)) "
+            "THEN true WHEN contains(lower({s}), 'acquir') AND list_bool_or(list_transform(" + YEARS
+            + ", lambda x: x <= 2026)) THEN true WHEN list_bool_or(list_transform(" + YEARS
+            + ", lambda x: x > 2026)) THEN false ELSE true END")),
+    ]
+)
+
+N1 = _first_number("{s}")
+GRADE_RATIOS = "\nUNION ALL\n".join([
+    _graded("cac_ltv_ratio", "cac_ltv_ratio",
+            f"CASE WHEN {N1} IS NULL OR {N1} < 0 OR {N1} > 1 THEN 'FAIL' WHEN {N1} = 1 THEN 'WARNING' "
+            f"WHEN {N1} BETWEEN 0.2 AND 0.5 OR {N1} = 0 THEN 'PASS' ELSE 'WARNING' END"),
+    _graded("burn_multiplier", "burn_multiplier",
+            f"CASE WHEN {N1} IS NULL OR {N1} < 0 THEN 'FAIL' WHEN {N1} = 0 THEN 'PASS' WHEN {N1} <= 1.5 THEN 'ACCEPTABLE' "
+            f"WHEN {N1} < 2 THEN 'WARNING' ELSE 'FAIL' END"),
+    _graded("churn_rate", "churn_rate",
+            "CASE WHEN NOT regexp_full_match(regexp_replace({s}, '[<>]', '', 'g'), '-?[0-9]{{1,3}}(\\.[0-9]{{1,2}})?%?') "
+            f"THEN 'FAIL' WHEN {N1} < 0 OR {N1} >= 100 THEN 'FAIL' WHEN {N1} = 5 THEN 'WARNING' ELSE 'PASS' END"),
+    _graded("employee_turnover", "employee_turnover",
+            f"CASE WHEN {N1} IS NULL OR {N1} < 0 OR {N1} >= 100 THEN 'FAIL' WHEN {N1} = 20 THEN 'WARNING' ELSE 'PASS' END"),
+    _graded("customer_concentration_risk", "customer_concentration_risk",
+            f"CASE WHEN {N1} IS NULL OR {N1} < 0 OR {N1} >= 100 THEN 'FAIL' WHEN {N1} = 50 THEN 'WARNING' ELSE 'PASS' END"),
+    _graded("fixed_vs_variable_pay", "fixed_vs_variable_pay",
+            "CASE WHEN lower({s}) = 'fixed only' THEN 'ACCEPTABLE' "
+            "WHEN NOT regexp_full_match({s}, '[0-9]{{1,3}}:[0-9]{{1,3}}') THEN 'FAIL' "
+            "WHEN CAST(split_part({s}, ':', 1) AS INTEGER) = 0 AND CAST(split_part({s}, ':', 2) AS INTEGER) = 100 THEN 'WARNING' "
+            "WHEN CAST(split_part({s}, ':', 1) AS INTEGER) = 100 AND CAST(split_part({s}, ':', 2) AS INTEGER) = 0 "
+            "THEN 'ACCEPTABLE' "
+            "WHEN CAST(split_part({s}, ':', 1) AS INTEGER) + CAST(split_part({s}, ':', 2) AS INTEGER) <> 100 THEN 'FAIL' "
+            "ELSE 'PASS' END"),
+    _graded("r_and_d_investment", "r_and_d_investment",
+            f"CASE WHEN {N1} < 0 THEN 'FAIL' WHEN {N1} = 0 OR {N1} = 100 THEN 'WARNING' WHEN {N1} > 100 THEN 'ACCEPTABLE' "
+            "ELSE 'PASS' END"),
+])
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -617,6 +683,8 @@ QUERIES = {
     "audit_signed_values": AUDIT_SIGNED_VALUES,
     "audit_bounds": AUDIT_BOUNDS,
     "check_table_contract": CHECK_TABLE_CONTRACT,
+    "audit_dates": AUDIT_DATES,
+    "grade_ratios": GRADE_RATIOS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
