@@ -666,6 +666,22 @@ GRADE_RATIOS = "\nUNION ALL\n".join([
             "ELSE 'PASS' END"),
 ])
 
+def _url_rows() -> str:
+    from claimforge.operators.rules import URL_SHAPES
+
+    parts = []
+    for column, pattern in URL_SHAPES.items():
+        url = ("CASE WHEN starts_with({s}, 'http') THEN {s} ELSE 'https://x.com/' || regexp_replace({s}, '^@', '') END"
+               if column == "twitter_handle" else "{s}")
+        escaped = pattern.replace("{", "{{").replace("}", "}}")
+        parts.append(_graded(column, "format", _pf(f"regexp_full_match({url}, '{escaped}')"), url))
+        if column == "linkedin_url":
+            parts.append(_graded(column, "not_person", _pf(f"NOT coalesce(contains({url}, '/in/'), false)"), url))
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_URL_FORMATS = _url_rows()
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -685,6 +701,7 @@ QUERIES = {
     "check_table_contract": CHECK_TABLE_CONTRACT,
     "audit_dates": AUDIT_DATES,
     "grade_ratios": GRADE_RATIOS,
+    "audit_url_formats": AUDIT_URL_FORMATS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
