@@ -682,6 +682,46 @@ def _url_rows() -> str:
 
 AUDIT_URL_FORMATS = _url_rows()
 
+def _segment_rows() -> str:
+    from claimforge.operators.rules import (
+        ACCESS_LEVELS, EMAIL_RE, NATURE_VALUES, PRIVATE_SEGMENT, PROFITABILITY_VALUES, SEGMENT_REQUIRED,
+    )
+
+    def quoted(values) -> str:
+        return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+    def empty(c: str) -> str:
+        return f"({c} IS NULL OR upper({_strip(c)}) IN ('', 'NULL', 'NONE', 'NAN'))"
+
+    def http(c: str) -> str:
+        return f"(starts_with({_strip(c)}, 'http://') OR starts_with({_strip(c)}, 'https://'))"
+
+    def row(c: str, rule: str, ok: str) -> str:
+        return (f"SELECT company_id, '{c}' AS column_name, '{rule}' AS rule, {_pf(ok)} AS status, "
+                f"{_strip(c)} AS value FROM profiles WHERE nature_of_company IN {quoted(PRIVATE_SEGMENT)}")
+
+    year = _strip("incorporation_year")
+    level = _strip(f"regexp_extract({_strip('decision_maker_access')}, '^([^,;]*)', 1)")
+    rows = [row(c, "non_empty", f"NOT {empty(c)}") for c in SEGMENT_REQUIRED]
+    rows += [
+        row("incorporation_year", "year_range",
+            f"CASE WHEN regexp_full_match({year}, '{FLOAT_TEXT}') THEN TRY_CAST(trunc(TRY_CAST({year} AS DOUBLE)) AS BIGINT) END "
+            "BETWEEN 1800 AND 2026"),
+        row("overview_text", "min_length", f"NOT {empty('overview_text')} AND length({_strip('overview_text')}) >= 10"),
+        row("nature_of_company", "enum", f"{_strip('nature_of_company')} IN {quoted(NATURE_VALUES)}"),
+        row("profitability_status", "enum", f"{_strip('profitability_status')} IN {quoted(PROFITABILITY_VALUES)}"),
+        row("website_url", "http", f"NOT {empty('website_url')} AND {http('website_url')}"),
+    ]
+    rows += [row(c, "optional_http", f"{empty(c)} OR coalesce({http(c)}, false)") for c in ("linkedin_url", "ceo_linkedin_url")]
+    rows += [row(c, "optional_email", f"{empty(c)} OR coalesce(regexp_full_match({_strip(c)}, '{EMAIL_RE}'), false)")
+             for c in ("primary_contact_email", "contact_person_email")]
+    rows.append(row("decision_maker_access", "optional_level",
+                    f"{empty('decision_maker_access')} OR coalesce({level} IN {quoted(ACCESS_LEVELS)}, false)"))
+    return "\nUNION ALL\n".join(rows)
+
+
+AUDIT_PRIVATE_SEGMENT = _segment_rows()
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -702,6 +742,7 @@ QUERIES = {
     "audit_dates": AUDIT_DATES,
     "grade_ratios": GRADE_RATIOS,
     "audit_url_formats": AUDIT_URL_FORMATS,
+    "audit_private_segment": AUDIT_PRIVATE_SEGMENT,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
