@@ -722,6 +722,43 @@ def _segment_rows() -> str:
 
 AUDIT_PRIVATE_SEGMENT = _segment_rows()
 
+def _items_sql(x: str, sep: str, var: str = "it") -> str:
+    return f"list_filter(list_transform(string_split({x}, '{sep}'), lambda {var}: {_strip(var)}), lambda {var}: {var} <> '')"
+
+
+# Java's Unicode word and digit classes, spelled for RE2 (which has no Unicode mode for \w and \d).
+W = r"\pL\pN\pM_"
+D = r"\p{Nd}"
+
+
+def _list_rows() -> str:
+    def full(x: str, pattern: str) -> str:
+        return f"coalesce(regexp_full_match({x}, '{pattern}'), false)".replace("{", "{{").replace("}", "}}").replace(
+            "{{s}}", "{s}")
+
+    news = rf"{D}{{4}}-{D}{{2}}-{D}{{2}}\s-\s.+\s-\shttps?://.+"
+    funding = rf"[A-Za-z0-9\s]+\s-\s{D}{{4}}-{D}{{2}}-{D}{{2}}\s-\s\$?{D}+(\.{D}+)?[KMB]?"
+    checks = [
+        ("operating_countries", full("{s}", r"[A-Za-z\s]+(,\s*[A-Za-z\s]+)*")),
+        ("office_locations", "len(" + _items_sql("{s}", ";") + ") > 0 AND list_bool_and(list_transform("
+         + _items_sql("{s}", ";") + ", lambda o: len(" + _items_sql("o", ",", "p") + ") >= 2))"),
+        ("focus_sectors", "contains({s}, ',')"),
+        ("key_competitors", full("{s}", rf"[{W}\s&.,\-/]+")),
+        ("technology_partners", full("{s}", rf"[{W}\s&.,\-/]+")),
+        ("key_investors", full("{s}", rf"[{W}\s&.,\-()]+")),
+        ("recent_news", "coalesce(list_bool_and(list_transform(" + _items_sql("{s}", ";") + ", lambda o: "
+         + full("o", news) + ")), true)"),
+        ("recent_funding_rounds", "coalesce(list_bool_and(list_transform(" + _items_sql("{s}", ",") + ", lambda o: "
+         + full("o", funding) + ")), true)"),
+        ("tech_stack", "contains({s}, ',') AND len(" + _items_sql("{s}", ",") + ") >= 2"),
+        ("partnership_ecosystem", full("{s}", r"[A-Za-z0-9 &.\-()]+(,\s*[A-Za-z0-9 &.\-()]+)*")),
+        ("industry_associations", full("{s}", r"[^,]+(,\s*[^,]+)*") + " AND NOT ends_with({s}, ',') AND NOT contains({s}, '/')"),
+    ]
+    return "\nUNION ALL\n".join(_graded(c, "list_format", _pf(ok)) for c, ok in checks)
+
+
+AUDIT_LIST_FORMATS = _list_rows()
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -743,6 +780,7 @@ QUERIES = {
     "grade_ratios": GRADE_RATIOS,
     "audit_url_formats": AUDIT_URL_FORMATS,
     "audit_private_segment": AUDIT_PRIVATE_SEGMENT,
+    "audit_list_formats": AUDIT_LIST_FORMATS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
