@@ -759,6 +759,51 @@ def _list_rows() -> str:
 
 AUDIT_LIST_FORMATS = _list_rows()
 
+_N = _first_number("s")
+_SUM = "list_sum(" + _numbers("s") + ")"
+_HAS = "len(" + _numbers("s") + ") > 0"
+# (column, selector, condition on the stripped cell s)
+SELECTORS = [
+    (c, sel, cond)
+    for c in ("market_share_percentage", "churn_rate", "employee_turnover")
+    for sel, cond in (
+        ("pct_eq_0", f"{_N} = 0"), ("pct_eq_100", f"{_N} = 100"), ("pct_gt_100", f"{_N} > 100"),
+        ("pct_lt_0", f"{_N} < 0"), ("pct_between_0_100", f"{_N} BETWEEN 0 AND 100"),
+    )
+] + [
+    ("revenue_mix", "sum_eq_100", f"{_HAS} AND abs({_SUM} - 100) < 1e-9"),
+    ("revenue_mix", "sum_gt_100", f"{_HAS} AND {_SUM} > 100"),
+    ("revenue_mix", "sum_lt_100", f"{_HAS} AND {_SUM} < 100"),
+    ("brand_sentiment_score", "enum_positive", "lower(s) = 'positive'"),
+    ("brand_sentiment_score", "enum_neutral", "lower(s) = 'neutral'"),
+    ("brand_sentiment_score", "enum_negative", "lower(s) = 'negative'"),
+    ("brand_sentiment_score", "enum_invalid", "contains(lower(s), 'positive') AND lower(s) <> 'positive'"),
+    ("net_promoter_score", "nps_eq_-100", f"{_N} = -100"),
+    ("net_promoter_score", "nps_eq_100", f"{_N} = 100"),
+    ("net_promoter_score", "nps_gt_100", f"{_N} > 100"),
+]
+
+FIRST_MATCHES = """
+WITH cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), cand AS (
+    SELECT company_id, column_name, """ + _strip("v") + """ AS s FROM cells
+    WHERE v IS NOT NULL AND """ + _strip("v") + """ <> ''
+), hits AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT '{c}' AS column_name, '{sel}' AS selector, company_id, s FROM cand "
+    f"WHERE column_name = '{c}' AND coalesce({cond}, false)"
+    for c, sel, cond in SELECTORS
+) + """
+), firsts AS (
+    SELECT column_name, selector, min(company_id) AS company_id, arg_min(s, company_id) AS value
+    FROM hits GROUP BY column_name, selector
+), wanted(column_name, selector) AS (VALUES """ + ", ".join(f"('{c}', '{sel}')" for c, sel, _ in SELECTORS) + """)
+SELECT w.column_name, w.selector, f.company_id, f.value,
+       CASE WHEN f.company_id IS NOT NULL THEN 'FOUND' ELSE 'SKIPPED' END AS status
+FROM wanted w LEFT JOIN firsts f ON f.column_name = w.column_name AND f.selector = w.selector
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -781,6 +826,7 @@ QUERIES = {
     "audit_url_formats": AUDIT_URL_FORMATS,
     "audit_private_segment": AUDIT_PRIVATE_SEGMENT,
     "audit_list_formats": AUDIT_LIST_FORMATS,
+    "first_matches": FIRST_MATCHES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
