@@ -804,6 +804,34 @@ SELECT w.column_name, w.selector, f.company_id, f.value,
 FROM wanted w LEFT JOIN firsts f ON f.column_name = w.column_name AND f.selector = w.selector
 """
 
+AUDIT_RECENT_EVENTS = """
+WITH cells AS (
+    UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
+), filled AS (
+    SELECT company_id, count(*) FILTER (WHERE v <> '') AS n FROM cells GROUP BY company_id
+), kinds AS (
+    SELECT company_id, 'leadership' AS kind FROM profiles
+    WHERE contains(recent_news, '2025') AND ceo_name IS NOT NULL AND ceo_linkedin_url IS NOT NULL
+    UNION ALL
+    SELECT company_id, 'funding' FROM profiles WHERE contains(recent_funding_rounds, '2025') AND valuation IS NOT NULL
+    UNION ALL
+    SELECT company_id, 'launch' FROM profiles
+    WHERE contains(recent_news, '2025')
+      AND (coalesce(contains(product_pipeline, '2025'), false) OR coalesce(contains(innovation_roadmap, '2025'), false))
+    UNION ALL
+    SELECT company_id, 'exit' FROM profiles
+    WHERE contains(exit_strategy_history, '2025') AND regexp_matches(lower(exit_strategy_history), 'acquir|ipo')
+)
+SELECT k.company_id, k.kind, CAST(coalesce(f.n, 0) AS INTEGER) AS populated,
+       CASE WHEN coalesce(f.n, 0) >= 20
+                 AND (k.kind <> 'leadership'
+                      OR (coalesce(regexp_full_match(p.ceo_name, '[A-Za-z\\s.\\-'']+'), false)
+                          AND coalesce(regexp_full_match(p.ceo_linkedin_url,
+                                                         'https?://(www\\.)?linkedin\\.com/in/[A-Za-z0-9_\\-]+/?'), false)))
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM kinds k JOIN profiles p ON p.company_id = k.company_id LEFT JOIN filled f ON f.company_id = k.company_id
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -827,6 +855,7 @@ QUERIES = {
     "audit_private_segment": AUDIT_PRIVATE_SEGMENT,
     "audit_list_formats": AUDIT_LIST_FORMATS,
     "first_matches": FIRST_MATCHES,
+    "audit_recent_events": AUDIT_RECENT_EVENTS,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
