@@ -832,6 +832,27 @@ SELECT k.company_id, k.kind, CAST(coalesce(f.n, 0) AS INTEGER) AS populated,
 FROM kinds k JOIN profiles p ON p.company_id = k.company_id LEFT JOIN filled f ON f.company_id = k.company_id
 """
 
+AUDIT_CONFUSABLE_ENTITIES = """
+WITH g(group_id) AS (VALUES ('labs'), ('systems'), ('analytics'), ('capital'), ('global')),
+members AS (
+    SELECT g.group_id, coalesce(p.name, 'nan') AS name_text, p AS whole_row,
+           p.category, p.incorporation_year, p.focus_sectors, p.headquarters_address
+    FROM g JOIN profiles p ON contains(lower(coalesce(p.name, 'nan')), g.group_id)
+), per AS (
+    SELECT group_id, count(*) AS n, count(DISTINCT name_text) AS names, count(DISTINCT whole_row) AS rows_distinct,
+           greatest(count(DISTINCT category), count(DISTINCT incorporation_year), count(DISTINCT focus_sectors),
+                    count(DISTINCT headquarters_address)) >= 2 AS varies
+    FROM members GROUP BY group_id
+)
+SELECT g.group_id, coalesce(p.n, 0) AS rows,
+       CASE WHEN coalesce(p.n, 0) >= 2 THEN p.names = p.n END AS unique_names,
+       CASE WHEN coalesce(p.n, 0) >= 2 THEN p.varies END AS varies,
+       CASE WHEN coalesce(p.n, 0) >= 2 THEN p.rows_distinct = p.n END AS distinct_rows,
+       CASE WHEN coalesce(p.n, 0) < 2 THEN 'SKIPPED'
+            WHEN p.names = p.n AND p.varies AND p.rows_distinct = p.n THEN 'PASS' ELSE 'FAIL' END AS status
+FROM g LEFT JOIN per p ON p.group_id = g.group_id
+"""
+
 QUERIES = {
     "explode_payloads": EXPLODE_PAYLOADS,
     "relaxed_claim_issues": RELAXED_CLAIM_ISSUES,
@@ -856,6 +877,7 @@ QUERIES = {
     "audit_list_formats": AUDIT_LIST_FORMATS,
     "first_matches": FIRST_MATCHES,
     "audit_recent_events": AUDIT_RECENT_EVENTS,
+    "audit_confusable_entities": AUDIT_CONFUSABLE_ENTITIES,
     "consolidate_payloads": CONSOLIDATE_PAYLOADS,
     "source_win_share": SOURCE_WIN_SHARE,
     "field_fill_rates": FIELD_FILL_RATES,
