@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,28 +15,36 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.join(F.broadcast(one_row), how="cross")
 
 
+# Keys sampled per range when a table is cut into ranges of similar size.
+KEYS_PER_RANGE = 20
+
+
 def consecutive_numbers(df: DataFrame, order_col: str, name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in ``order_col`` order without a single-partition window.
 
-    Rows are range-partitioned on the order column and numbered inside each
-    partition; the per-partition counts (one row per partition) are turned into
-    offsets and broadcast back.
+    The keys with the smallest hashes serve as a sample; every ``KEYS_PER_RANGE``-th
+    of them in order is a boundary.  A row's range is then a pure function of its
+    key, so the ranges used for numbering and for counting are always the same.
+    Rows are numbered within their range, and the counts of the ranges before it
+    (one row per range, broadcast) are added.
     """
-    from pyspark.sql import Window
-
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(order_col)
+    sample = df.select(key).orderBy(F.xxhash64(key), key).limit(n * KEYS_PER_RANGE)
+    bounds = sample.agg(F.sort_array(F.collect_list(key)).alias("_keys")).select(
+        F.filter("_keys", lambda _, i: i % KEYS_PER_RANGE == KEYS_PER_RANGE - 1).alias("_bounds")
+    )
+    ranged = (
+        attach_scalar(df, bounds)
+        .withColumn("_range", F.size(F.filter("_bounds", lambda b: b < key)))
+        .drop("_bounds")
     )
+    counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
-        local.join(F.broadcast(offsets), "_pid")
+        ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
+        .join(F.broadcast(offsets), "_range")
         .withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint"))
-        .drop("_pid", "_rn", "_off")
+        .drop("_range", "_rn", "_off")
     )
