@@ -78,7 +78,7 @@ def shuffle_into_shards(
     kept = [c for c in scattered.columns if c not in (bucket, place, "shard")]
     tasks = max(1, -(-total // (4 * bucket_bytes)))
     buckets = (
-        scattered.repartition(tasks, "shard", bucket)
+        scattered.repartitionByRange(tasks, "shard", bucket)
         .sortWithinPartitions("shard", bucket, place)
         .groupBy("shard", bucket)
         .agg(F.collect_list(F.struct(*[f"`{c}`" for c in kept])).alias(rows))
