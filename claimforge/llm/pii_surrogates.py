@@ -62,6 +62,21 @@ PATTERNS = {
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
+_PERSON_WORDS = {*TITLES, *_GENDER}
+_CAPITALISED = re.compile(r"\b[A-ZÀ-ÞА-Я]\w+")
+_DIGIT = re.compile(r"\d")
+
+
+def may_have_entities(text: str) -> bool:
+    """False only if no pattern can match; most texts are settled by this cheap look."""
+    return bool(
+        "@" in text
+        or _DIGIT.search(text)
+        or (("=" in text or ":" in text) and ("'" in text or '"' in text))
+        or not _PERSON_WORDS.isdisjoint(_CAPITALISED.findall(text))
+    )
+
+
 class Entity(NamedTuple):
     """A detected entity: its place in the text, its kind, and the value that identifies it."""
 
@@ -73,7 +88,7 @@ class Entity(NamedTuple):
 
 def find_entities(text: str) -> Iterator[Entity]:
     """Entities in order.  Given names and surnames of persons are entities of their own."""
-    for match in ENTITY.finditer(text):
+    for match in ENTITY.finditer(text) if may_have_entities(text) else ():
         kind = next(k for k in PATTERNS if match.group(k) is not None)
         if kind == "person":
             gender = TITLES.get(match.group("title") or "")
