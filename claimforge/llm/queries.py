@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.llm.decontamination import find_contained_items
+from claimforge.llm.frames import stored
 from claimforge.llm.line_rules import clean_lines
 from claimforge.llm.mixing import mix_plan
 from claimforge.llm.packaged_archives import read_packages, write_packages
 from claimforge.llm.page_templates import extract_main_text
 from claimforge.llm.pii_surrogates import replace_personal_data
-from claimforge.llm.quality_model import fit_quality_model, score_quality
+from claimforge.llm.quality_model import TRAINING_ROWS, fit_quality_model, score_quality
 from claimforge.llm.sharding import shuffle_into_shards
 from claimforge.llm.simhash import near_duplicates
 from claimforge.llm.token_counts import count_tokens
@@ -34,9 +35,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def quality_training_rows(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out quarter; of contradicting labels the lowest counts."""
-    labels = table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return docs.select("doc_id", "text", "n_chars").join(labels, "doc_id")
+    """Labelled documents outside the held-out quarter, about ``TRAINING_ROWS`` at most.
+
+    The sample is drawn from the labels by the hash of their document, before any
+    text is read, so the texts of the other documents are never moved.  Of
+    contradicting labels the lowest counts.
+    """
+    labels = table(spark, folder, "labels").filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
+    chosen = labels.filter(draw < TRAINING_ROWS / max(1, labels.count())).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return stored(docs.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id"), "training-rows")
 
 
 def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
