@@ -48,6 +48,11 @@ def strip(c: Column | str) -> Column:
     return F.btrim(col(c), F.lit(WHITESPACE_CHARS))
 
 
+def casefold(c: Column | str) -> Column:
+    """Text for comparison without regard to case: upper case, in which ``ß`` equals ``ss``."""
+    return F.upper(col(c))
+
+
 def is_blank(c: Column | str) -> Column:
     """True when null or empty after :func:`strip`."""
     c = col(c)

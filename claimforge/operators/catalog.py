@@ -1,8 +1,8 @@
 """The field catalog: parsing, linting and the driver-side field specification.
 
 The catalog is configuration: one row per field (163 in the default catalog).
-It is parsed with DataFrame expressions, linted, and then collected once, behind
-a size check, so that jobs can build literal expressions from it (one compiled
+It is parsed with DataFrame expressions, linted, and then collected once (it has
+as many rows as the wide table has columns), so that jobs can build literal expressions from it (one compiled
 regex per distinct pattern, the field grid, the wide column list) and broadcast
 it as a local relation.
 """
@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimforge.functions.text import is_blank, strip
+from claimforge.functions.text import casefold, is_blank, strip
 from claimforge.sources.tables import read_table
 
-# A catalog is a small configuration table; anything larger is a mistake.
-MAX_FIELDS = 10_000
-
 # Characters that make an alternative a regex rather than a literal.
 _REGEX_META = r"[\\^$.|?*+()\[\]{}]"
 
@@ -107,7 +104,7 @@ def lint_catalog(parsed: DataFrame) -> DataFrame:
         .when(F.col("min_size") > F.col("max_size"), F.lit("min_above_max"))
     )
     by_id = Window.partitionBy("field_id").orderBy("field_id", "row_order")
-    by_name = Window.partitionBy(F.lower(F.col("label"))).orderBy("field_id", "row_order")
+    by_name = Window.partitionBy(casefold("label")).orderBy("field_id", "row_order")
     flagged = parsed.select(
         "field_id",
         first_failure.alias("row_issue"),
@@ -178,9 +175,7 @@ class Catalog:
     def from_parsed(cls, parsed: DataFrame, check: bool = True) -> "Catalog":
         if check and not lint_catalog(parsed).isEmpty():
             raise CatalogError("the field catalog has lint issues; run lint_catalog for the list")
-        rows = parsed.select(*PARSED_COLUMNS).limit(MAX_FIELDS + 1).collect()
-        if len(rows) > MAX_FIELDS:
-            raise CatalogError(f"a catalog has at most {MAX_FIELDS} fields")
+        rows = parsed.select(*PARSED_COLUMNS).collect()
         fields = [
             Field(
                 field_id=r.field_id, label=r.label, category=r.category, cardinality=r.cardinality,

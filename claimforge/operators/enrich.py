@@ -40,7 +40,7 @@ def _call_batches(client_factory: Callable[[], ModelClient]):
                     errors.append(None)
                 except Exception as exc:  # one failing call must not stop the others
                     texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame(
                 {
                     "request_key": pdf["request_key"], "kind": pdf["kind"], "entity_id": pdf["entity_id"],
@@ -62,7 +62,8 @@ def enrich(
 
     ``stored`` holds earlier replies (kind, entity_id, provider, field_id,
     requested_at, response_id, response_text, error).  Without a client, unsent
-    requests get the error ``no model client configured``.
+    requests get the error ``no model client configured``.  Every provider's calls
+    are spread over all tasks; at most ``partitions`` calls run at once.
     """
     keys = ["kind", "entity_id", "provider", "field_id"]
     # Requests without a field (generate, reconcile) match on field -1.
@@ -86,7 +87,7 @@ def enrich(
             F.lit("no model client configured").alias("error"), F.lit(False).alias("replayed"),
         )
     else:
-        sent = todo.repartition(partitions, "provider").mapInPandas(_call_batches(client_factory), REPLY_SCHEMA)
+        sent = todo.repartition(partitions, "request_key").mapInPandas(_call_batches(client_factory), REPLY_SCHEMA)
     return replayed.unionByName(sent)
 
 
@@ -119,12 +120,21 @@ def profile_urls(profiles: DataFrame) -> DataFrame:
 
 
 def http_fetch(url: str, timeout: float = 2.0, max_bytes: int = 4096) -> dict:
-    """Fetch the first bytes of a URL; errors are reported, never raised."""
+    """Fetch the first bytes of an HTTP or HTTPS URL; errors are reported, never raised.
+
+    Other schemes, which could name local files, are a ``network`` error, also after a redirect.
+    """
     import time
 
     start = time.monotonic()
+    opener = urllib.request.OpenerDirector()
+    for handler in (
+        urllib.request.ProxyHandler(), urllib.request.HTTPHandler(), urllib.request.HTTPSHandler(), urllib.request.UnknownHandler(),
+        urllib.request.HTTPRedirectHandler(), urllib.request.HTTPErrorProcessor(), urllib.request.HTTPDefaultErrorHandler(),
+    ):
+        opener.add_handler(handler)
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with opener.open(url, timeout=timeout) as resp:
             body = resp.read(max_bytes).decode("utf-8", errors="replace")
             return {
                 "status_code": resp.status, "final_url": resp.geturl(), "content_type": resp.headers.get("Content-Type"),
@@ -143,7 +153,10 @@ def http_fetch(url: str, timeout: float = 2.0, max_bytes: int = 4096) -> dict:
 
 def probe_urls(urls: DataFrame, fetcher: Callable[[str], dict] = http_fetch, partitions: int = 64,
                threads: int = 8) -> DataFrame:
-    """Fetch each distinct URL once; URLs are spread by host so one slow host holds one task."""
+    """Fetch each distinct URL once; a host's URLs are spread over all tasks.
+
+    At most ``partitions * threads`` fetches run at once.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with concurrent.futures.ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
@@ -154,9 +167,8 @@ def probe_urls(urls: DataFrame, fetcher: Callable[[str], dict] = http_fetch, par
                 out["elapsed_ms"] = out["elapsed_ms"].astype("Int32")
                 yield out
 
-    host = F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)
     return (
-        urls.select("url").distinct().repartition(partitions, host).mapInPandas(run, FETCH_SCHEMA)
+        urls.select("url").distinct().repartition(partitions, "url").mapInPandas(run, FETCH_SCHEMA)
         .withColumn("fetched_at", F.current_timestamp())
     )
 

@@ -27,9 +27,10 @@ ROW_FIELDS = ("id", "category", "a_c", "parameter", "research_output", "source")
 
 # One cell of a table line: a '"' right after a separator (or at line start)
 # opens a quoted cell in which '|' is literal and '""' is a quote; an unclosed
-# quote runs to the end of the line.  Other cells run to the next '|'.
-_CELL_RE = r'(?<=^|\|)(?:"(?:[^"]|"")*(?:"[^|]*|\z)|[^|]*)'
-_QUOTED_RE = r'^"((?:[^"]|"")*)"?([^|]*)$'
+# quote runs to the end of the line.  Other cells run to the next '|'.  The
+# possessive repeats keep long quoted cells off the regex engine's stack.
+_CELL_RE = r'(?<=^|\|)(?:"[^"]*+(?:""[^"]*+)*+(?:"[^|]*|\z)|[^|]*)'
+_QUOTED_RE = r'^"([^"]*+(?:""[^"]*+)*+)"?([^|]*)$'
 
 
 def _cells(line: Column) -> Column:
@@ -69,7 +70,7 @@ def with_table_rows(df: DataFrame, text: str, out: str = "rows") -> DataFrame:
     ).withColumn(
         "_body",
         F.filter(
-            F.slice("_lines", 2, 1_000_000),
+            F.slice("_lines", 2, F.greatest(F.size("_lines"), F.lit(1))),
             lambda x: ~F.regexp_replace(x, r"^\|+|\|+$", "").rlike(r"^[\s|:-]*$"),
         ),
     )

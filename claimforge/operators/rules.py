@@ -50,9 +50,11 @@ URL_SHAPES = {
 # non-matching cell cannot make the regex backtrack exponentially.
 ORG_LIST_RE = r"[\w\s&.,\-/]+"
 INVESTOR_LIST_RE = r"[\w\s&.,\-()]+"
-COUNTRY_LIST_RE = r"^[A-Za-z\s]+(,\s*[A-Za-z\s]+)*$"
-PARTNER_LIST_RE = r"^[A-Za-z0-9 &.\-()]+(,\s*[A-Za-z0-9 &.\-()]+)*$"
-ASSOCIATION_LIST_RE = r"^[^,]+(,\s*[^,]+)*$"
+# Items separated by ','.  Possessive repeats never step back, so a list of any
+# length needs no stack; an item of PARTNER_LIST_RE may consist of spaces only.
+COUNTRY_LIST_RE = r"^[A-Za-z\s]++(?:,[A-Za-z\s]++)*+$"
+PARTNER_LIST_RE = r"^[A-Za-z0-9 &.\-()]++(?:,\s*+(?:(?<= )|(?=[A-Za-z0-9&.\-()]))[A-Za-z0-9 &.\-()]*+)*+$"
+ASSOCIATION_LIST_RE = r"^[^,]++(?:,[^,]++)*+$"
 NEWS_ITEM_RE = r"^\d{4}-\d{2}-\d{2}\s-\s.+\s-\shttps?://.+$"
 FUNDING_ITEM_RE = r"^[A-Za-z0-9\s]+\s-\s\d{4}-\d{2}-\d{2}\s-\s\$?\d+(\.\d+)?[KMB]?$"
 

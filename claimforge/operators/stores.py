@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.functions.frames import attach_scalar
+from claimforge.functions.frames import attach_scalar, read_if_exists
 from claimforge.functions.text import strip
 from claimforge.operators.catalog import Catalog
 
@@ -178,18 +178,19 @@ def _versions_path(target: str) -> str:
     return f"{target.rstrip('/')}/_versions"
 
 
-def latest_version(spark: SparkSession, target: str) -> int | None:
-    """The last published version of a target folder, or None."""
-    try:
-        log = spark.read.parquet(_versions_path(target))
-    except Exception:
+def latest_version(spark: SparkSession, target: str, table: str | None = None) -> int | None:
+    """The last published version of a target folder (that holds ``table``), or None."""
+    log = read_if_exists(spark, _versions_path(target))
+    if log is None:
         return None
-    row = log.agg(F.max("version").alias("v")).collect()[0]
-    return row.v
+    if table is not None:
+        log = log.filter(F.array_contains(F.split("tables", ","), table))
+    return log.agg(F.max("version")).first()[0]
 
 
 def read_published(spark: SparkSession, target: str, table: str) -> DataFrame | None:
-    version = latest_version(spark, target)
+    """The newest published state of one table; a version need not hold every table."""
+    version = latest_version(spark, target, table)
     if version is None:
         return None
     return spark.read.parquet(f"{target.rstrip('/')}/v{version}/{table}")

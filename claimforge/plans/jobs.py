@@ -353,10 +353,14 @@ def sync_research_store(spark: SparkSession, folder: str, target: str | None = N
 
     Without ``target`` nothing is written: inserted and updated counts are 0 and
     ``rows_after`` is the current store size.  With ``target`` the two new
-    stores are written under one new version of that folder.
+    stores are written under one new version of that folder, starting from its
+    last version where it has one.
     """
     inp = Inputs(spark, folder)
     payloads, payload_store, record_store = inp.table("payloads"), inp.table("payload_store"), inp.table("record_store")
+    if target is not None:
+        payload_store = stores.read_published(spark, target, "payload_store") or payload_store
+        record_store = stores.read_published(spark, target, "record_store") or record_store
     p_batch = stores.payload_batch(payloads)
     r_batch = _record_batch(inp)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.functions.frames import read_if_exists
 from claimforge.functions.text import source_rank
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import reports, reshape
@@ -157,8 +158,8 @@ def enrich_job(spark: SparkSession, folder: str, reply_dir: str, client_factory=
     from claimforge.plans.jobs import build_requests
 
     responses = Inputs(spark, folder).table("responses")
-    try:
-        earlier = spark.read.parquet(reply_dir)
+    earlier = read_if_exists(spark, reply_dir)
+    if earlier is not None:
         earlier = earlier.select(
             F.lit(None).cast("bigint").alias("response_id"), "request_key", "entity_id",
             F.lit(None).cast("string").alias("company_name"), "provider", "kind",
@@ -167,10 +168,9 @@ def enrich_job(spark: SparkSession, folder: str, reply_dir: str, client_factory=
             F.col("stored_at").alias("received_at"), "response_text", "error",
         )
         responses = responses.unionByName(earlier)
-    except Exception:
-        pass
     replies = enrich_ops.enrich(build_requests(spark, folder), responses, client_factory, partitions)
     fresh = replies.filter(~F.col("replayed")).withColumn("stored_at", F.current_timestamp())
     fresh.write.mode("append").parquet(reply_dir)
     stored = spark.read.parquet(reply_dir).select(*[f.name for f in fresh.schema.fields])
-    return replies.filter("replayed").withColumn("stored_at", F.lit(None).cast("timestamp")).unionByName(stored)
+    replayed = enrich_ops.enrich(build_requests(spark, folder), responses, None, partitions).filter("replayed")
+    return replayed.withColumn("stored_at", F.lit(None).cast("timestamp")).unionByName(stored)

@@ -56,12 +56,13 @@ def run_research_refresh(
     collected = keep(_as_payloads(responses_ops.collected_documents(inp.table("responses"), catalog)), "collected")
     docs = keep(claim_ops.current_documents(inp.table("payloads").unionByName(collected)), "documents")
     gate = keep(reports.check_source_coverage(docs, inp.entities), "coverage_gate")
-    repairs = keep(
-        repair_ops.repair_rounds(
-            docs.select("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows"),
-            inp.table("responses"), catalog, max_rounds, f"{root}/repair",
-        ),
-        "repair_report",
+    repaired, summary = repair_ops.repair_documents(
+        docs.select("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows"),
+        inp.table("responses"), catalog, max_rounds, f"{root}/repair",
+    )
+    repairs = keep(summary, "repair_report")
+    docs = keep(
+        docs.drop("rows").join(repaired.select("doc_id", "rows"), "doc_id").select(*docs.columns), "repaired_documents"
     )
     golden = keep(cons.golden_records(claim_ops.explode_claims(docs), inp.entities, catalog), "golden")
     report = keep(reports.validate_golden(golden, catalog), "validation")
@@ -78,9 +79,12 @@ def run_research_refresh(
         ("wide_records", wide.agg(F.count("*").alias("n")), None),
     ]
     if target is not None:
-        payload_after = stores.upsert_payload_store(inp.table("payload_store"), inp.table("payloads").unionByName(collected), now)
+        payload_store = stores.read_published(spark, target, "payload_store") or inp.table("payload_store")
+        record_store = stores.read_published(spark, target, "record_store") or inp.table("record_store")
+        superseded = inp.table("payloads").unionByName(collected).join(docs, "doc_id", "left_anti")
+        payload_after = stores.upsert_payload_store(payload_store, superseded.unionByName(docs), now)
         batch = stores.record_batch(golden, wide, docs, inp.entities)
-        record_after = stores.upsert_record_store(inp.table("record_store"), batch, now)
+        record_after = stores.upsert_record_store(record_store, batch, now)
         version = stores.publish(spark, target, {"payload_store": payload_after, "record_store": record_after})
         stages.append(("published_version", spark.range(1).select(F.lit(version).cast("bigint").alias("n")), None))
     out = None
