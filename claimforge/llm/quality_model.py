@@ -24,16 +24,17 @@ FACTORS = 4
 TRAINING_ROWS = 20_000
 
 
-def structure(text: Column, declared_chars: Column) -> Column:
+# All characters that the structure statistics count; the others are removed before counting.
+COUNTED = r"#*$%&|<>!?.,;:\p{Lu}0-9\n"
+
+
+def structure(text: Column, word_list: Column, declared_chars: Column) -> Column:
     """Array of structure statistics and metadata, each between 0 and 1."""
     size = F.greatest(F.length(text), F.lit(1))
 
-    def share(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / size
-
     def of_words(w: Column) -> Column:
         n = F.greatest(F.size(w), F.lit(1))
-        pairs = F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))
+        pairs = F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.xxhash64(F.get(w, i), x))
         runs = F.size(F.filter(w, lambda x, i: (i > 0) & (x == F.get(w, i - 1))))
         return F.array(
             F.size(F.array_distinct(w)) / n,
@@ -43,17 +44,25 @@ def structure(text: Column, declared_chars: Column) -> Column:
             F.least(size / n / 20, F.lit(1.0)),
         )
 
-    own = F.array(
-        F.least(10 * share(r"[#*$%&|<>]"), F.lit(1.0)),
-        F.least(10 * share(r"[!?]"), F.lit(1.0)),
-        F.least(10 * share(r"[.,;:]"), F.lit(1.0)),
-        share(r"\p{Lu}"),
-        F.least(10 * share(r"[0-9]"), F.lit(1.0)),
-        F.least(10 * share(r"\n"), F.lit(1.0)),
+    def of_characters(counted: Column) -> Column:
+        def share(pattern: str) -> Column:
+            return F.regexp_count(counted, F.lit(pattern)) / size
+
+        return F.array(
+            F.least(10 * share(r"[#*$%&|<>]"), F.lit(1.0)),
+            F.least(10 * share(r"[!?]"), F.lit(1.0)),
+            F.least(10 * share(r"[.,;:]"), F.lit(1.0)),
+            share(r"\p{Lu}"),
+            F.least(10 * share(r"[0-9]"), F.lit(1.0)),
+            F.least(10 * share(r"\n"), F.lit(1.0)),
+        )
+
+    metadata = F.array(
         F.least(F.log1p(F.greatest(F.coalesce(declared_chars, F.lit(0)), F.lit(0))) / 20, F.lit(1.0)),
         F.when(declared_chars.isNull(), 1.0).otherwise(0.0),
     )
-    return F.concat(own, bind(words(text), of_words))
+    counted = F.regexp_replace(text, f"[^{COUNTED}]+", "")
+    return F.concat(bind(counted, of_characters), metadata, bind(word_list, of_words))
 
 
 def features(docs: DataFrame, text: str, declared_chars: str | None, out: str) -> DataFrame:
@@ -61,7 +70,8 @@ def features(docs: DataFrame, text: str, declared_chars: str | None, out: str) -
     word_list, counts, scaled, extra = (free_name(docs, n) for n in ("words", "counts", "scaled", "structure"))
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     declared = F.col(f"`{declared_chars}`").cast("double") if declared_chars else F.lit(None).cast("double")
-    df = docs.withColumns({word_list: words(body), extra: array_to_vector(structure(body, declared))})
+    df = docs.withColumn(word_list, words(body))
+    df = df.withColumn(extra, array_to_vector(structure(body, F.col(word_list), declared)))
     for step in (
         HashingTF(numFeatures=WORD_BUCKETS, inputCol=word_list, outputCol=counts),
         Normalizer(inputCol=counts, outputCol=scaled),
