@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.functions.text import is_missing, semicolon_parts, strip
+from claimforge.functions.text import is_missing, normalize_provider, semicolon_parts, strip
 from claimforge.operators.catalog import Catalog
+from claimforge.operators.claims import explode_claims
 
 GOLDEN_COLUMNS = ["entity_id", "field_id", "category", "a_c", "parameter", "value", "source"]
 
@@ -91,3 +92,38 @@ def golden_records(claims: DataFrame, entities: DataFrame, catalog: Catalog) ->
         F.col("cat_cardinality").alias("cardinality"),
         "company_name",
     )
+
+
+def golden_history(payloads: DataFrame, entities: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every value a golden field has had, with the time it held from and to.
+
+    The record of an entity is picked anew for each time at which one of its
+    documents arrived, from the documents that were current then.  Such a snapshot
+    takes one document per provider, so the claims are repeated at most once per
+    provider.  Snapshots are keyed by entity and time, which spreads an entity with
+    many documents over many tasks.
+    """
+    docs = payloads.dropDuplicates(["doc_id"]).withColumn("provider", normalize_provider("provider"))
+    arrivals = docs.groupBy("entity_id", "provider", "generated_at").agg(F.max("doc_id").alias("_doc"))
+    times = arrivals.select("entity_id", "generated_at").distinct()
+    so_far = Window.partitionBy("entity_id", "provider").orderBy("generated_at")
+    current = (
+        times.join(arrivals.select("entity_id", "provider").distinct(), "entity_id")
+        .join(arrivals, ["entity_id", "provider", "generated_at"], "left")
+        .select("entity_id", F.col("generated_at").alias("_at"), F.last("_doc", ignorenulls=True).over(so_far).alias("doc_id"))
+        .filter("doc_id IS NOT NULL")
+    )
+    snapshot = F.struct("entity_id", F.col("_at").alias("valid_from"))
+    snapshot_docs = docs.drop("entity_id").join(current, "doc_id").withColumn("entity_id", snapshot).drop("_at")
+    snapshots = times.withColumnRenamed("generated_at", "_at").join(
+        entities.select("entity_id", "company_name"), "entity_id"
+    ).select(snapshot.alias("entity_id"), "company_name")
+    states = golden_records(explode_claims(snapshot_docs), snapshots, catalog).select(
+        "entity_id.entity_id", "field_id", "entity_id.valid_from", "value", "source"
+    )
+    by_time = Window.partitionBy("entity_id", "field_id").orderBy("valid_from")
+    state = F.struct("value", "source")
+    changes = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(by_time))).filter("NOT _same")
+    return changes.select(
+        "entity_id", "field_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "value", "source"
+    )

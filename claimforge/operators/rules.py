@@ -225,6 +225,32 @@ def grade_ratios(profiles: DataFrame) -> DataFrame:
     return explode_verdicts(profiles, v)
 
 
+def grade_margins(profiles: DataFrame) -> DataFrame:
+    """Grade spending share, margins and payback time; a cell without a number passes."""
+    r = Row(profiles)
+
+    def graded(c: str, *branches: tuple[str, str]) -> str:
+        n = S.first_number(r.s(c))
+        status = S.grade([(cond.format(n=n), name) for cond, name in branches], "PASS")
+        return S.verdict(c, c, S.skip_blank(r.raw(c), status), r.s(c))
+
+    margin = (("{n} = 0", "ACCEPTABLE"), ("{n} = -100 OR {n} = 100", "WARNING"))
+    payback = r.s("customer_payback_period")
+    v = [
+        graded("sales_marketing_spend_pct", ("{n} = 0 OR {n} = 100", "WARNING"), ("{n} > 100", "ACCEPTABLE")),
+        graded("operating_margin_pct", *margin),
+        graded("net_margin_pct", *margin),
+        graded("ebitda_margin_pct", ("{n} = 0", "ACCEPTABLE"), ("{n} = -100 OR {n} > 100", "WARNING")),
+        graded(
+            "customer_payback_period",
+            (f"contains({payback}, '∞') OR contains(lower({payback}), 'inf')", "FAIL"),
+            ("{n} = 0 OR {n} >= 24", "WARNING"),
+            ("{n} = 12", "ACCEPTABLE"),
+        ),
+    ]
+    return explode_verdicts(profiles, v).drop("rule")
+
+
 def handle_url_sql(raw: str) -> str:
     """A Twitter handle as an ``x.com`` URL; values starting with ``http`` are kept."""
     s = S.strip(raw)

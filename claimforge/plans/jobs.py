@@ -147,6 +147,12 @@ def entities_needing_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # -- wide-table audits ----------------------------------------------------------------------------
 
 
+def golden_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each golden field has had, with the time it held from and to."""
+    inp = Inputs(spark, folder)
+    return cons.golden_history(inp.table("payloads"), inp.entities, inp.catalog)
+
+
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profiles")
 

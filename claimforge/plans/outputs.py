@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from claimforge.operators import claims as claim_ops
 from claimforge.operators import reports, reshape
 from claimforge.operators import responses as responses_ops
 from claimforge.plans.context import Inputs
+from claimforge.session import checkpoint_dir
 from claimforge.sources import sinks
 
 
@@ -129,6 +132,27 @@ def publish_payload_store(spark: SparkSession, folder: str, target: str, now=Non
     return payloads.count()
 
 
+def republished_payload_store(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    first_run: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc),
+    second_run: dt.datetime = dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Publish all payload documents twice and return the store as it is read back.
+
+    A repeated publish, as after a retried job, adds no row and changes only
+    ``updated_at``.  ``batch_rows`` is the number of documents sent.  The default
+    target is a new folder under the session's checkpoint folder.
+    """
+    from claimforge.operators import stores
+
+    target = target or f"{checkpoint_dir(spark)}/payload-store-{uuid.uuid4().hex}"
+    publish_payload_store(spark, folder, target, first_run)
+    sent = publish_payload_store(spark, folder, target, second_run)
+    return stores.read_published(spark, target, "payload_store").withColumn("batch_rows", F.lit(sent).cast("bigint"))
+
+
 def publish_record_store(spark: SparkSession, folder: str, target: str, now=None) -> int:
     """Upsert golden wide records with lineage into the record store and publish it as a new version.
 
