@@ -32,9 +32,9 @@ def test_held_out_accuracy(spark, small_dir):
 def test_score_is_the_sum_over_all_pairs(spark):
     docs = labelled(spark)
     model = fit_quality_model(docs, iterations=10)
-    row = features(docs.limit(1), "text", "n_chars", "vector").first()
-    x = {i: float(v) for i, v in enumerate(row["vector"].toArray()) if v}
-    factors = model.factors.toArray()
+    row = docs.limit(1).select(features("text", F.col("n_chars").cast("double")).alias("x")).first()
+    x = {i: v for i, v in enumerate(row["x"]) if v}
+    factors = model.factors
     total = model.intercept + sum(model.linear[i] * v for i, v in x.items())
     total += sum(float(factors[i] @ factors[j]) * x[i] * x[j] for i, j in combinations(x, 2))
     got = score_quality(docs.limit(1), model).first()["score"]
