@@ -103,7 +103,7 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
         if not tag or tag in VOID:
             parts.append(" " if tag in ("br", "hr") else "")
         elif tag in RAW:
-            if not closing:
+            if not closing and not (tag == "svg" and attributes.endswith("/")):
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, position)
                 position = end.end() if end else len(page)
         elif tag in INLINE and not marked and open_elements[-1][0] != tag:

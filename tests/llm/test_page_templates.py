@@ -50,3 +50,9 @@ def test_odd_pages(spark):
 
 def test_unmatched_quotes_do_not_swallow_the_page():
     assert [b.text for b in parse_blocks("<p title=\"x>one</p><p>two's</p>")[0]] == ["one", "two's"]
+
+
+def test_a_self_closed_drawing_has_no_content():
+    assert [b.text for b in parse_blocks("<p>one</p><svg class='i'/><p>two</p><svg /><p>three</p><svg><text>x</text></svg>four")[0]] == [
+        "one", "two", "three", "four",
+    ]
