@@ -48,12 +48,22 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 CONTENT = {"article", "main"}
 
+# Elements that hold the page's own text, whatever their class and id names say.
+NEVER_FURNITURE = {"html", "body", *CONTENT}
+
 # Words of class and id names that mark menus, notices, adverts and reader comments.
 FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget"
     r"|related|share|sharing|social|cookies?|consent|notice|newsletter|subscribe|popup|modal|comments?|replies|respond|disqus)(?:$|[\s_-])",
     re.I,
 )
+
+# Names that tell a state of an element, such as has-sidebar, no-comments or menu-open, not what it is.
+STATE_NAME = re.compile(
+    r"(?<!\S)(?:\S*[_-])?(?:has|have|no|not|with|without|is|hide|show)[_-]\S+"
+    r"|(?<!\S)\S+[_-](?:open|opened|closed|enabled|disabled|active|inactive|visible|hidden|collapsed|expanded)(?!\S)",
+    re.I,
+)
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Share of a host's pages on which a class must occur to belong to the template, and the fewest pages that show one.
@@ -99,7 +109,7 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
         position = match.end()
         closing, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3)
         names = " ".join(filter(None, chain.from_iterable(NAME.findall(attributes)))) if attributes else ""
-        marked = bool(names and FURNITURE_NAME.search(names))
+        marked = bool(names and tag not in NEVER_FURNITURE and FURNITURE_NAME.search(STATE_NAME.sub("", names)))
         if not tag or tag in VOID:
             parts.append(" " if tag in ("br", "hr") else "")
         elif tag in RAW:

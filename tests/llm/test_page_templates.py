@@ -56,3 +56,12 @@ def test_a_self_closed_drawing_has_no_content():
     assert [b.text for b in parse_blocks("<p>one</p><svg class='i'/><p>two</p><svg /><p>three</p><svg><text>x</text></svg>four")[0]] == [
         "one", "two", "three", "four",
     ]
+
+
+def test_states_of_the_page_are_no_furniture():
+    page = (
+        "<html class='no-menu'><body class='single has-sidebar sidebar'><main id='nav-main'><article class='post no-comments comments'>"
+        "<div class='layout--with-sidebar comments-closed'><p>Story</p></div><div class='post-comments is-open'>Nice!</div>"
+        "<div class='main-sidebar'>Other</div></article></main></body></html>"
+    )
+    assert [b.text for b in parse_blocks(page)[0] if not b.furniture] == ["Story"]
