@@ -1,11 +1,10 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Markup elements and fixed texts that the template puts on every page occur
-equally often on each of them.  Tokens of one host with the same occurrence
-vector form an equivalence class; classes that are frequent, and whose elements
-lie inside the elements of classes already accepted, make up the template.  What the
-template leaves open are its slots, and the slots of the content part hold the
-page's own text.
+Markup elements and fixed texts that the template puts on pages occur on the
+same pages.  Tokens of one host with the same occurrence vector form an
+equivalence class, and the frequent classes make up the template, inside articles
+as well as around them.  What the template leaves open are its slots, and the slots
+outside menus and other furniture hold the page's own text.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.llm.frames import free_name, lookup, stored, without
@@ -70,6 +69,9 @@ NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 SUPPORT = 0.5
 MIN_PAGES = 3
 
+# Share of a story's text that its copies have in common.
+COPIED = 0.5
+
 # Levels that element paths tell apart; unclosed elements can nest without end.
 DEEPEST = 40
 
@@ -138,77 +140,99 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
 
 
 def text_token(block: Block) -> str:
-    """Name of a fixed text: a digest of where it stands and what it says."""
-    return "#" + hashlib.blake2b(f"{block.path}\n{block.text}".encode("utf-8", "surrogatepass"), digest_size=10).hexdigest()
+    """Name of a text: whether it is furniture (~), in a content element (=) or neither (#), and a digest of where it stands and what it says."""
+    kind = "~" if block.furniture else "=" if block.content else "#"
+    return kind + hashlib.blake2b(f"{block.path}\n{block.text}".encode("utf-8", "surrogatepass"), digest_size=10).hexdigest()
+
+
+def page_tokens(page: str | None) -> dict[str, tuple[int, int]]:
+    """Tokens a template could consist of, with their numbers and lengths.
+
+    Element paths have no length; texts are there (1) or not.  The empty token is on every page.
+    """
+    blocks, elements = parse_blocks(page)
+    return {"": (1, 0)} | {path: (n, 0) for path, n in elements.items()} | {text_token(b): (1, len(b.text)) for b in blocks}
+
+
+def share_of(common: set[str], texts: dict[str, int]) -> float:
+    """Share of the texts, by number and by length, that are in ``common``."""
+    known = [n for t, n in texts.items() if t in common]
+    return min(len(known) / len(texts), sum(known) / sum(texts.values())) if known else 0.0
 
 
-def page_tokens(page: str | None) -> Counter:
-    """Tokens a template could consist of: element paths, and texts outside the content elements."""
-    blocks, tokens = parse_blocks(page)
-    tokens.update(text_token(b) for b in blocks if not b.content)
-    return tokens
+def is_copy(texts: dict[str, int], common: set[str]) -> bool:
+    """Whether a page repeats a story of its host: half of its content elements' text is on many of the host's pages."""
+    return share_of(common, {t: n for t, n in texts.items() if t[:1] == "="}) >= COPIED
 
 
 def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """One row per host with a template: ``content`` (element paths) and ``fixed`` (text tokens).
+    """One row per host with a template: its ``fixed`` texts, as tokens.
 
     A token's occurrence vector, one number per page of the host, is compared by
     its fingerprint: the sum of the hashes of (page, number).  Sums are formed
     before the shuffle, so a host with a third of all pages is no bottleneck.
+    All copies of a host's stories together count as one page, so that
+    fixed texts are those of pages which otherwise differ.
     """
     rows = pages.select(F.col(host).alias("host"), F.xxhash64(host, page, F.monotonically_increasing_id()).alias("page"), F.col(page).alias("html"))
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, t, n) for i, h in enumerate(batch.column("html")) for t, n in page_tokens(h.as_py()).items()]
-            row, token, number = (list(c) for c in zip(*found)) if found else ([], [], [])
-            at = pa.array(row, pa.int64())
+            found = [page_tokens(h.as_py()) for h in batch.column("html")]
             yield pa.RecordBatch.from_pydict({
-                "host": batch.column("host").take(at), "page": batch.column("page").take(at),
-                "token": pa.array(token, pa.string()), "number": pa.array(number, pa.int32()),
+                "host": batch.column("host"), "page": batch.column("page"),
+                "token": pa.array([list(f) for f in found], pa.list_(pa.string())),
+                "number": pa.array([[n for n, _ in f.values()] for f in found], pa.list_(pa.int32())),
+                "length": pa.array([[n for _, n in f.values()] for f in found], pa.list_(pa.int32())),
             })
 
+    @F.arrow_udf("boolean")
+    def copied(token: pa.Array, length: pa.Array, common: pa.Array) -> pa.Array:
+        rows = zip(token, length, common)
+        return pa.array([is_copy(dict(zip(t.as_py(), n.as_py())), set(c.as_py() or ())) for t, n, c in rows], pa.bool_())
+
+    def frequent(supports: DataFrame, name: str) -> DataFrame:
+        supports = stored(supports.filter(F.col("support") >= MIN_PAGES), name)
+        sizes = supports.filter("token = ''").select("host", F.col("support").alias("pages"))
+        return lookup(supports.filter("token != ''"), sizes, ["host"]).filter(F.col("support") >= F.col("pages") * SUPPORT)
+
     tokens = stored(
-        rows.mapInArrow(tokens_of, "host string, page long, token string, number int")
-        .groupBy("host", "token")
-        .agg(F.count("*").alias("support"), F.sum(F.xxhash64("page", "number").cast("decimal(38,0)")).alias("vector"))
-        .filter(F.col("support") >= MIN_PAGES),
-        "page-tokens",
+        rows.mapInArrow(tokens_of, "host string, page long, token array<string>, number array<int>, length array<int>"), "page-tokens"
+    )
+    texts = tokens.select("host", F.explode("token").alias("token")).filter("token = '' OR token LIKE '=%' OR token LIKE '#%'")
+    common = (
+        frequent(texts.groupBy("host", "token").agg(F.count("*").alias("support")), "common-texts")
+        .groupBy("host").agg(F.collect_list("token").alias("common"))
     )
-    sizes = stored(pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages")), "host-sizes")
-    frequent = lookup(tokens, sizes, ["host"]).filter(F.col("support") >= F.col("pages") * SUPPORT)
+    marked = lookup(tokens, stored(common, "common-texts-by-host"), ["host"], broadcast_rows=BROADCAST_TEMPLATES)
     classes = (
-        frequent.groupBy("host", "support", "vector").agg(F.collect_list("token").alias("tokens"))
+        frequent(
+            marked.withColumn("copy", copied("token", "length", "common").cast("int"))
+            .select("host", "page", "copy", F.explode(F.arrays_zip("token", "number")).alias("found"))
+            .groupBy("host", "found.token")
+            .agg(
+                (F.sum(1 - F.col("copy")) + F.max("copy")).alias("support"),
+                F.sum(F.xxhash64("page", "found.number").cast("decimal(38,0)")).alias("vector"),
+            ),
+            "token-supports",
+        )
+        .groupBy("host", "support", "vector").agg(F.collect_list("token").alias("tokens"))
         .filter(F.size("tokens") >= MIN_CLASS)
     )
     template = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-
-    def nested(token: Column) -> Column:
-        parent = F.regexp_replace(token, r"/[^/]*$", "")
-        return (parent == "") | F.array_contains("tokens", parent)
-
-    paths = F.filter("tokens", lambda t: t.startswith("/") & nested(t))
-    is_content = "/(?:" + "|".join(sorted(CONTENT)) + r")(?:\.[^/]*)?$"
-    return template.select(
-        "host",
-        F.filter(paths, lambda t: t.rlike(is_content)).alias("content"),
-        F.filter("tokens", lambda t: t.startswith("#")).alias("fixed"),
-    )
+    return template.select("host", F.filter("tokens", lambda t: t.startswith("#") | t.startswith("=")).alias("fixed"))
 
 
-def fill_of_slots(page: str | None, content: list[str] | None, fixed: list[str] | None) -> str:
-    """Text that a page puts into the content slots of its host's template.
+def fill_of_slots(page: str | None, fixed: list[str] | None) -> str:
+    """Text that a page puts into the slots of its host's template.
 
-    The content slots lie in the template's content elements.  Without such
-    elements on the page, its own ones are used, or else everything that is
-    neither furniture nor fixed by the template.
+    ``fixed`` is None for a host without a template.  The page's content elements
+    are used then, or else everything that is no furniture.
     """
     blocks = [b for b in parse_blocks(page)[0] if not b.furniture]
-    roots = tuple(content or ())
     known = set(fixed or ())
-    chosen = [b for b in blocks if any(b.path == r or b.path.startswith(r + "/") for r in roots)]
-    chosen = chosen or [b for b in blocks if b.content]
-    chosen = chosen or [b for b in blocks if text_token(b) not in known] or blocks
+    chosen = [b for b in blocks if text_token(b) not in known] if fixed is not None else []
+    chosen = chosen or [b for b in blocks if b.content] or blocks
     return "\n".join(b.text for b in chosen)
 
 
@@ -223,19 +247,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     A host with too few pages for a template is read by element names alone.
     Input columns named ``text`` or ``n_chars`` are replaced.
     """
-    host, content, fixed = (free_name(pages, n) for n in ("host", "content", "fixed"))
+    host, fixed = (free_name(pages, n) for n in ("host", "fixed"))
     address = F.regexp_extract(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
     hosted = pages.withColumn(host, F.lower(address))
-    templates = stored(deduce_templates(hosted, host, page).toDF(host, content, fixed), "templates")
+    templates = stored(deduce_templates(hosted, host, page).toDF(host, fixed), "templates")
 
     @F.arrow_udf("string")
-    def main_text(page: pa.Array, content: pa.Array, fixed: pa.Array) -> pa.Array:
-        rows = zip(page, content, fixed)
-        return pa.array([fill_of_slots(p.as_py(), c.as_py(), f.as_py()) for p, c, f in rows], pa.string())
+    def main_text(page: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([fill_of_slots(p.as_py(), f.as_py()) for p, f in zip(page, fixed)], pa.string())
 
     return (
         without(lookup(hosted, templates, [host], broadcast_rows=BROADCAST_TEMPLATES), "text", "n_chars")
-        .withColumn("text", main_text(F.col(f"`{page}`"), content, fixed))
+        .withColumn("text", main_text(F.col(f"`{page}`"), fixed))
         .withColumn("n_chars", F.length("text").cast("long"))
-        .drop(host, content, fixed)
+        .drop(host, fixed)
     )

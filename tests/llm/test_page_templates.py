@@ -65,3 +65,12 @@ def test_states_of_the_page_are_no_furniture():
         "<div class='main-sidebar'>Other</div></article></main></body></html>"
     )
     assert [b.text for b in parse_blocks(page)[0] if not b.furniture] == ["Story"]
+
+
+def test_notices_inside_articles_are_deduced_and_no_article_is_lost(spark):
+    page = (
+        "<html><body><article class='lead'><h1>Title {0}</h1><p>Story {0}</p><p>Try our app today</p><p>More {0}</p></article>"
+        "<article class='extra-{1}'><p>Second story {0}</p></article><p>By author {0}</p></body></html>"
+    )
+    pages = [("http://e.example/%d" % i, page.format(i, "abcdef"[i])) for i in range(6)]
+    assert texts(spark, pages) == [f"Title {i}\nStory {i}\nMore {i}\nSecond story {i}\nBy author {i}" for i in range(6)]
