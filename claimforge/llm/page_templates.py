@@ -72,6 +72,10 @@ MIN_PAGES = 3
 # Share of a story's text that its copies have in common.
 COPIED = 0.5
 
+# The same where the text may include the template's, and the share of pages that such a text is on.
+COPIED_WITH_TEMPLATE = 0.75
+EVERYWHERE = 0.9
+
 # Levels that element paths tell apart; unclosed elements can nest without end.
 DEEPEST = 40
 
@@ -160,9 +164,18 @@ def share_of(common: set[str], texts: dict[str, int]) -> float:
     return min(len(known) / len(texts), sum(known) / sum(texts.values())) if known else 0.0
 
 
-def is_copy(texts: dict[str, int], common: set[str]) -> bool:
-    """Whether a page repeats a story of its host: half of its content elements' text is on many of the host's pages."""
-    return share_of(common, {t: n for t, n in texts.items() if t[:1] == "="}) >= COPIED
+def is_copy(texts: dict[str, int], common: set[str], everywhere: set[str]) -> bool:
+    """Whether a page repeats a story of its host, judged by the texts that are on many of the host's pages.
+
+    In content elements half of the text tells a copy.  On a page without them, texts that
+    are on nearly all pages may be the template's, and tell one only if they leave little else.
+    """
+    story = {t: n for t, n in texts.items() if t[:1] == "="}
+    if story:
+        return share_of(common, story) >= COPIED
+    outside = {t: n for t, n in texts.items() if t[:1] == "#"}
+    rest = {t: n for t, n in outside.items() if t not in everywhere}
+    return share_of(common, rest) >= COPIED or share_of(common, outside) >= COPIED_WITH_TEMPLATE
 
 
 def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
@@ -187,9 +200,11 @@ def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
             })
 
     @F.arrow_udf("boolean")
-    def copied(token: pa.Array, length: pa.Array, common: pa.Array) -> pa.Array:
-        rows = zip(token, length, common)
-        return pa.array([is_copy(dict(zip(t.as_py(), n.as_py())), set(c.as_py() or ())) for t, n, c in rows], pa.bool_())
+    def copied(token: pa.Array, length: pa.Array, common: pa.Array, everywhere: pa.Array) -> pa.Array:
+        rows = zip(token, length, common, everywhere)
+        return pa.array(
+            [is_copy(dict(zip(t.as_py(), n.as_py())), set(c.as_py() or ()), set(e.as_py() or ())) for t, n, c, e in rows], pa.bool_()
+        )
 
     def frequent(supports: DataFrame, name: str) -> DataFrame:
         supports = stored(supports.filter(F.col("support") >= MIN_PAGES), name)
@@ -202,12 +217,15 @@ def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
     texts = tokens.select("host", F.explode("token").alias("token")).filter("token = '' OR token LIKE '=%' OR token LIKE '#%'")
     common = (
         frequent(texts.groupBy("host", "token").agg(F.count("*").alias("support")), "common-texts")
-        .groupBy("host").agg(F.collect_list("token").alias("common"))
+        .groupBy("host").agg(
+            F.collect_list("token").alias("common"),
+            F.collect_list(F.when(F.col("support") >= F.col("pages") * EVERYWHERE, F.col("token"))).alias("everywhere"),
+        )
     )
     marked = lookup(tokens, stored(common, "common-texts-by-host"), ["host"], broadcast_rows=BROADCAST_TEMPLATES)
     classes = (
         frequent(
-            marked.withColumn("copy", copied("token", "length", "common").cast("int"))
+            marked.withColumn("copy", copied("token", "length", "common", "everywhere").cast("int"))
             .select("host", "page", "copy", F.explode(F.arrays_zip("token", "number")).alias("found"))
             .groupBy("host", "found.token")
             .agg(

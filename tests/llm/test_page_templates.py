@@ -74,3 +74,15 @@ def test_notices_inside_articles_are_deduced_and_no_article_is_lost(spark):
     )
     pages = [("http://e.example/%d" % i, page.format(i, "abcdef"[i])) for i in range(6)]
     assert texts(spark, pages) == [f"Title {i}\nStory {i}\nMore {i}\nSecond story {i}\nBy author {i}" for i in range(6)]
+
+
+def test_near_copies_of_a_story_keep_what_they_share(spark):
+    page = "<html><body><div>Menu of all pages</div>{0}<div>Read more here</div></body></html>"
+    shared = [f"Paragraph {k} of the story that many pages repeat" for k in "abcdef"]
+    copies = [[*shared, f"Edited by {k} for this page"] for k in "uvwx"]
+    others = [[f"Another story by {k}", f"It ends with {k}"] for k in "nopq"]
+    stories = [("f", s) for s in copies + others] + [("g", s) for s in copies]
+    pages = [(f"http://{h}.example/{i}", page.format("".join(f"<div>{t}</div>" for t in s))) for i, (h, s) in enumerate(stories)]
+    found = texts(spark, pages)
+    assert found[:8] == ["\n".join(s) for s in copies + others]
+    assert all("\n".join(s) in t for s, t in zip(copies, found[8:]))
