@@ -43,6 +43,9 @@ TITLES = {
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αεηιου"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцчш", "greek": "βγδζθκλμνπρστφχψ"}
 
+# What a phone number keeps: the whole country code after a plus sign.
+COUNTRY_CODE = re.compile(r"(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{0,3}))?")
+
 # Tries at the entity's own length before a colliding surrogate grows by one character.
 TRIES_PER_LENGTH = 8
 
@@ -151,7 +154,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "secret" and re.fullmatch(r"[0-9a-fA-F]+", value):
         return "".join("0123456789abcdef"[next(draws) % 16] for _ in value)
     keep = {"email": len(value) - value.rfind("."), "iban": 0}.get(kind, 0)
-    fixed = 2 if kind == "iban" else len(re.match(r"\+\d", value + " 0").group()) if kind == "phone" and value[:1] == "+" else 0
+    fixed = 2 if kind == "iban" else COUNTRY_CODE.match(value).end() if kind == "phone" else 0
     body = value[fixed : len(value) - keep]
     changed = "".join(
         str(next(draws) % 10) if c.isdecimal() else _letter(c, draws) if c.isalpha() else c for c in body
@@ -170,7 +173,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
 
 def fit_format(kind: str, original: str, replacement: str) -> str:
     """Write a surrogate the way the original was written: its separators and its capitals."""
-    if kind in ("phone", "card", "iban"):
+    if kind in ("phone", "card", "iban", "ssn"):
         characters = iter(replacement)
         return "".join(next(characters, "") if c.isalnum() or c == "+" else c for c in original)
     if original.isupper() and len(original) > 1:

@@ -51,3 +51,10 @@ def test_given_names_are_exchanged_one_to_one():
 
 def test_plain_text_has_no_entities():
     assert not list(find_entities(prose(1, 500) + " In 1999 it rose by 3.5 to 1,000,000 on 2024-01-05 at 10:30."))
+
+
+def test_numbers_keep_separators_and_country_codes(spark):
+    numbers = ["123-45-6789", "+49 171 2345678", "+351 912 345 678", "+1 (974) 555-3436"]
+    got = by_id(replace_personal_data(documents(spark, numbers), "key"))
+    for i, wanted in enumerate([r"\d{3}-\d\d-\d{4}", r"\+49 \d{3} \d{7}", r"\+351 \d{3} \d{3} \d{3}", r"\+1 \(\d{3}\) \d{3}-\d{4}"]):
+        assert re.fullmatch(wanted, got[i].text) and got[i].text != numbers[i]
