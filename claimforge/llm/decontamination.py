@@ -10,6 +10,7 @@ the item's shingles in the text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -93,7 +94,8 @@ class ItemSketches(NamedTuple):
                 numbers.append(number)
         values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for members in partitions.values():
-            length = int((1 - containment) * max(len(own) for _, own in members)) + 1
+            largest = max(len(own) for _, own in members)
+            length = largest - math.ceil(containment * largest) + 1  # rounded as in the check of ``matches``
             for item, own in members:
                 values.append(own[:length])
                 owners.append(np.full(len(own[:length]), item))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from claimforge.llm import decontamination
-from claimforge.llm.decontamination import find_contained_items, normalised_words, remove_contaminated
+from claimforge.llm.decontamination import (
+    ItemSketches, WordHashes, find_contained_items, normalised_words, remove_contaminated, shingle_hashes,
+)
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -48,3 +50,12 @@ def test_contaminated_documents_go(spark):
     left = {r.doc_id for r in remove_contaminated(docs, bench).collect()}
     assert left == set(range(len(texts))) - {i for i, _ in expected(texts, items)}
     assert remove_contaminated(docs, bench.limit(0)).count() == len(texts)
+
+
+def test_an_item_without_its_smallest_hashes_is_found():
+    for size, missing in ((5, 1), (10, 2), (15, 3)):
+        words = [f"word{i}" for i in range(size + 4)]
+        order = shingle_hashes(words, WordHashes(), 5).argsort()
+        text = " / filler ".join(" ".join(words[i : i + 5]) for i in sorted(order[missing:].tolist()))
+        found = ItemSketches.build([" ".join(words)], 5, 0.8).matches(text, WordHashes())
+        assert list(found) == [(0, size, size - missing)]
