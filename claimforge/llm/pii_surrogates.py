@@ -24,14 +24,70 @@ from claimforge.llm.frames import free_name, lookup, stored, without
 
 # Given names by script and gender; a name is replaced by another one of its own list.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Amelia Anna Barbara Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma Eva Hannah Helen Isabel "
-                    "Jennifer Jessica Julia Karen Laura Linda Lucy Margaret Maria Martha Mary Nancy Nicole Olivia Patricia Rachel "
-                    "Rebecca Sandra Sarah Sofia Sophie Susan Teresa Ursula",
-    ("latin", "m"): "Adam Alexander Andrew Anthony Benjamin Carlos Charles Christopher Daniel David Edward Felix George Hans Henry "
-                    "James Jean John Jonas Joseph Juan Karl Louis Lucas Luis Martin Matthew Michael Miguel Nicholas Oliver Patrick "
-                    "Paul Peter Philip Richard Robert Stefan Thomas William",
-    ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "m"): "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей",
+    ("latin", "f"): """
+        Abigail Ada Adriana Agnes Agnieszka Aisha Alexandra Alexandria Alice Alicia Alina Alison Allison Amanda Amber
+        Amelia Amy Ana Andrea Angela Angelica Angelina Anita Anja Anke Ann Anna Anne Annette Annie Antonia Ashley Astrid
+        Audrey Barbara Beatrice Beatriz Becky Bernadette Beth Bethany Betty Beverly Bianca Birgit Bonnie Brenda Bridget
+        Brigitte Brittany Camila Camille Candice Carla Carmen Carol Caroline Carolyn Cassandra Catalina Caterina
+        Catherine Cecilia Celine Chantal Charlotte Cheryl Chiara Chloe Christa Christiane Christina Christine Cindy
+        Claire Clara Claudia Colleen Connie Constance Cristina Cynthia Daniela Danielle Deborah Debra Denise Diana Diane
+        Dolores Donna Dora Doris Dorothy Edith Eileen Elaine Eleanor Elena Elisa Elisabeth Elise Elizabeth Ella Ellen
+        Elsa Emilia Emily Emma Erica Erika Erin Esther Ethel Eugenia Eva Eveline Evelyn Fatima Felicia Fiona Florence
+        Frances Francesca Franziska Frida Gabriela Gabriele Gabrielle Gail Geraldine Gertrude Gina Giulia Gladys Gloria
+        Grace Greta Guadalupe Gudrun Gwendolyn Hanna Hannah Heather Heidi Heike Helen Helena Helga Hilary Hilda Ida Ines
+        Inge Ingrid Irene Irina Iris Irma Isabel Isabella Isabelle Jacqueline Jane Janet Janice Jasmine Jeanne Jenna
+        Jennifer Jenny Jessica Jill Joan Joanna Joanne Johanna Josephine Joyce Juana Juanita Judith Judy Julia Julie
+        Juliette Justine Karen Karin Karina Karla Katarina Kate Katharina Katherine Kathleen Kathryn Kathy Katie Katja
+        Katrin Kayla Kelly Kerstin Kimberly Kirsten Kristen Kristina Laura Lauren Lea Lena Leonor Leslie Lillian Linda
+        Lisa Lois Lola Loretta Lorraine Louise Lucia Lucy Luisa Lydia Lynn Madeleine Magdalena Manuela Marcia Margaret
+        Margarita Margot Marguerite Maria Marianne Marie Marilyn Marina Marion Marjorie Marlene Marta Martha Martina
+        Mary Maureen Megan Melanie Melissa Mercedes Michelle Mildred Miriam Molly Monica Monika Monique Nadia Nadine
+        Nancy Naomi Natalia Natalie Natasha Nathalie Nicole Nina Nora Norma Olga Olivia Pamela Paola Patricia Paula
+        Pauline Peggy Petra Phyllis Pilar Priya Rachael Rachel Ramona Raquel Rebecca Regina Renate Renee Rita Roberta
+        Rosa Rosemary Roxanne Ruth Sabine Sabrina Sally Samantha Sandra Sara Sarah Selma Shannon Sharon Sheila Shirley
+        Silke Silvia Simone Sofia Sonia Sonja Sophia Sophie Stacy Stefanie Stella Stephanie Susan Susanna Susanne
+        Suzanne Svetlana Sylvia Sylvie Tamara Tanja Tanya Tara Tatiana Teresa Theresa Therese Tiffany Tina Tracy Ulrike
+        Ursula Valentina Valerie Vanessa Vera Veronica Victoria Vivian Wanda Wendy Xenia Yasmin Yolanda Yvonne Zoe
+    """,
+    ("latin", "m"): """
+        Aaron Abdul Abraham Adam Adrian Ahmed Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre Alfonso
+        Alfred Alfredo Ali Allan Allen Alvin Amir Anders Andre Andreas Andres Andrew Andrzej Angelo Anthony Antoine
+        Anton Antonio Armando Arnold Arthur Arturo Axel Barry Bart Bastian Ben Benedikt Benjamin Bernard Bernd Bernhard
+        Bill Bjorn Bob Bobby Boris Brad Bradley Brandon Brendan Brett Brian Bruce Bruno Bryan Byron Caleb Calvin Cameron
+        Carl Carlo Carlos Cesar Chad Charles Chris Christian Christoph Christophe Christopher Claude Clemens Clifford
+        Clyde Cody Colin Conrad Corey Craig Curtis Damien Damon Dan Daniel Danny Darren Darryl Dave David Dennis Derek
+        Detlef Didier Diego Dieter Dietmar Dirk Dmitri Dominic Dominik Donald Douglas Duncan Dustin Dylan Eddie Edgar
+        Eduardo Edward Edwin Elias Elijah Emil Emilio Emmanuel Enrique Eric Erik Ernest Ernst Ethan Eugene Evan Fabian
+        Fabio Federico Felipe Felix Ferdinand Fernando Filip Florian Francesco Francis Francisco Franck Frank Franz Fred
+        Frederic Frederick Friedrich Fritz Gabriel Gareth Gary Gavin Geoffrey Georg George Georges Gerald Gerard Gerardo
+        Gerhard Gilbert Giorgio Giovanni Giuseppe Glenn Gordon Graham Greg Gregory Guido Guillaume Guillermo Gunther
+        Gustav Guy Hans Harald Harold Harry Hassan Hector Heiko Heinrich Heinz Helmut Henri Henrik Henry Herbert Herman
+        Hermann Horst Howard Hubert Hugo Ian Ibrahim Ignacio Igor Ivan Jack Jacob Jacques Jaime Jake Jakob James Jan
+        Jared Jason Javier Jean Jeff Jeffrey Jens Jeremy Jerome Jerry Jesse Jim Jimmy Joachim Joaquin Joe Joel Johan
+        Johann Johannes John Johnny Jonas Jonathan Jorge Jose Joseph Joshua Juan Juergen Jules Julian Julien Julio
+        Justin Kai Karl Karsten Keith Ken Kenneth Kevin Klaus Konrad Kurt Kyle Larry Lars Laurent Lawrence Leo Leon
+        Leonard Leonardo Leroy Lloyd Logan Lorenzo Louis Luca Lucas Ludwig Luis Luke Malcolm Manfred Manuel Marc Marcel
+        Marco Marcus Mario Mark Markus Martin Marvin Mathias Mathieu Matteo Matthew Matthias Maurice Mauricio Max
+        Maximilian Mehmet Melvin Micah Michael Michel Miguel Mike Mikhail Milan Mitchell Mohamed Mohammed Moritz
+        Muhammad Mustafa Nathan Nathaniel Neil Nicholas Nico Nicolas Niels Nigel Nikolai Noah Norbert Norman Olaf Oliver
+        Omar Oscar Oskar Otto Owen Pablo Pascal Patrick Paul Pavel Pedro Perry Pete Peter Phil Philip Philipp Philippe
+        Pierre Rafael Ralf Ralph Ramon Randy Raphael Raul Raymond Reinhard Rene Ricardo Richard Rick Robert Roberto
+        Rodney Rodrigo Roger Roland Rolf Roman Ronald Ronnie Ross Roy Rudolf Rupert Russell Ryan Salvador Sam Samuel
+        Santiago Scott Sean Sebastian Sergei Sergio Seth Shane Shaun Shawn Simon Stanley Stefan Stephan Stephen Steve
+        Steven Stuart Sven Terrence Terry Theo Theodore Thierry Thomas Thorsten Tim Timothy Tobias Todd Tom Tommy Tony
+        Travis Trevor Tyler Udo Ulrich Uwe Vernon Victor Vincent Vladimir Volker Walter Warren Wayne Werner Wesley
+        Wilhelm William Willie Wolfgang Xavier Yannick Yusuf Yves Zachary
+    """,
+    ("cyrillic", "f"): """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Екатерина
+        Елена Елизавета Жанна Зинаида Инна Ирина Ксения Лариса Лидия Людмила Маргарита Марина Мария Наталья Нина Оксана
+        Ольга Полина Раиса Светлана Софья Тамара Татьяна Юлия
+    """,
+    ("cyrillic", "m"): """
+        Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий
+        Владимир Владислав Вячеслав Геннадий Георгий Григорий Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл
+        Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий Ярослав
+    """,
 }
 
 # Forms of address and the gender they tell.
@@ -40,11 +96,14 @@ TITLES = {
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "Госпожа": "f",
 }
 
+# Forms of address that tell no gender; they also follow others, as in "Frau Dr.".
+NEUTRAL_TITLES = ("Dr", "Prof", "Professor", "Professorin", "Doctor", "Doktor", "Docteur", "Dra", "Mx", "Доктор", "Профессор")
+
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αεηιου"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцчш", "greek": "βγδζθκλμνπρστφχψ"}
 
-# What a phone number keeps: the whole country code after a plus sign.
-COUNTRY_CODE = re.compile(r"(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{0,3}))?")
+# What a phone number keeps: the whole country code after a plus sign, or the zero before an area code.
+KEPT_OF_PHONE = re.compile(r"(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{0,3})|0)?")
 
 # Tries at the entity's own length before a colliding surrogate grows by one character.
 TRIES_PER_LENGTH = 8
@@ -52,20 +111,31 @@ TRIES_PER_LENGTH = 8
 _GENDER = {name: (script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _NAME = r"[^\W\d_]*[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 
+_TITLE = "|".join((*TITLES, *NEUTRAL_TITLES))
+_BARE = r"[^\s\"'&;,<>()\[\]{}]"  # a character of a secret without quotes
+
 PATTERNS = {
     "email": r"[\w.%+-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+",
-    "secret": r"(?i:token|secret|password|passwd|api_?key)\s*[=:]\s*[\"'](?P<secret_value>[^\"'\s]{8,})[\"']",
+    # Without quotes, a value needs a digit or has to follow "=" at once and be no name of a variable.
+    "secret": r"(?i:token|secret|password|passwd|api[_-]?key)(?i:[_-]?key)?[\"']?\s*[=:]\s*(?:"
+              r"[\"'](?P<secret_value>(?=[^\"'\s]{8}|[^\"'\s\d]*\d)[^\"'\s]{6,})[\"']"
+              rf"|(?P<bare_value>(?:(?={_BARE}*\d)(?={_BARE}{{6}})|(?<==)(?!\w*(?i:token|secret|passw|key))(?=[^\W_]{{8}}))"
+              rf"{_BARE}*(?![.!?:]){_BARE}(?=[.!?:]*(?:[\s\"'&;,<>)\]}}]|\Z))))",
     "iban": r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    # With a country or area code, national with a leading zero (but no date), or three groups of ten digits.
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+             r"|(?<![\w+.,/-])(?!\d\d(?P<day>[./-])\d\d?(?P=day)(?:\d{4}|\d\d)(?![./-]?\d))\(?0[1-9](?:[ ./()-]{0,2}\d){7,10}(?![ ./-]?\d)"
+             r"|(?<![\w+.,/-])(?<!\d )[2-9]\d\d \d{3} \d{4}(?![ .,-]?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "person": rf"\b(?:(?P<title>{'|'.join(TITLES)})\.?\s+(?P<names>{_NAME}(?:[ ]{_NAME}){{0,2}})|(?P<given>{'|'.join(_GENDER)})[ ](?P<surname>{_NAME}))\b",
+    "person": rf"\b(?=[^\W\d_a-z])(?:(?P<title>{_TITLE})\.?\s+(?:(?:{_TITLE})\.?\s+)*(?P<names>{_NAME}(?:[ ]{_NAME}){{0,2}})|(?P<given>{'|'.join(_GENDER)})[ ](?P<surname>{_NAME}))\b",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
-_PERSON_WORDS = {*TITLES, *_GENDER}
+_PERSON_WORDS = {*TITLES, *NEUTRAL_TITLES, *_GENDER}
+_SECRET_WORDS = ("token", "secret", "passw", "api")
 _CAPITALISED = re.compile(r"\b[A-ZÀ-ÞА-Я]\w+")
 _DIGIT = re.compile(r"\d")
 
@@ -75,7 +145,7 @@ def may_have_entities(text: str) -> bool:
     return bool(
         "@" in text
         or _DIGIT.search(text)
-        or (("=" in text or ":" in text) and ("'" in text or '"' in text))
+        or (("=" in text or ":" in text) and any(w in text.casefold() for w in _SECRET_WORDS))
         or not _PERSON_WORDS.isdisjoint(_CAPITALISED.findall(text))
     )
 
@@ -105,7 +175,8 @@ def find_entities(text: str) -> Iterator[Entity]:
                 value = name if part != "surname" else unicodedata.normalize("NFC", name).casefold()
                 yield Entity(offset + word.start(), offset + word.end(), part, value)
         elif kind == "secret":
-            yield Entity(*match.span("secret_value"), kind, match.group("secret_value"))
+            part = "secret_value" if match.group("secret_value") else "bare_value"
+            yield Entity(*match.span(part), kind, match.group(part))
         else:
             value = match.group()
             value = value.casefold() if kind == "email" else value if kind == "ip" else re.sub(r"[^0-9A-Z+]", "", value)
@@ -154,7 +225,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "secret" and re.fullmatch(r"[0-9a-fA-F]+", value):
         return "".join("0123456789abcdef"[next(draws) % 16] for _ in value)
     keep = {"email": len(value) - value.rfind("."), "iban": 0}.get(kind, 0)
-    fixed = 2 if kind == "iban" else COUNTRY_CODE.match(value).end() if kind == "phone" else 0
+    fixed = 2 if kind == "iban" else KEPT_OF_PHONE.match(value).end() if kind == "phone" else 0
     body = value[fixed : len(value) - keep]
     changed = "".join(
         str(next(draws) % 10) if c.isdecimal() else _letter(c, draws) if c.isalpha() else c for c in body
@@ -227,7 +298,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     Replaced are names after a form of address or with a known given name, e-mail
     addresses, phone, card, account and social security numbers, IP addresses and
-    quoted secrets.  Gender and script of names, letter case, separators, number of digits, country
+    secrets.  Gender and script of names, letter case, separators, number of digits, country
     codes and check digits are preserved.
 
     A null text stays null with 0 replacements.  Equal texts get equal results.

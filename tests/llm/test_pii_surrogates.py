@@ -58,3 +58,27 @@ def test_numbers_keep_separators_and_country_codes(spark):
     got = by_id(replace_personal_data(documents(spark, numbers), "key"))
     for i, wanted in enumerate([r"\d{3}-\d\d-\d{4}", r"\+49 \d{3} \d{7}", r"\+351 \d{3} \d{3} \d{3}", r"\+1 \(\d{3}\) \d{3}-\d{4}"]):
         assert re.fullmatch(wanted, got[i].text) and got[i].text != numbers[i]
+
+
+def found_in(text):
+    return [text[e.start : e.end] for e in find_entities(text)]
+
+
+def test_titles_without_gender_and_more_given_names():
+    assert found_in("We met Dr. Osborne, Prof Lindqvist and Frau Dr. Anna Berg.") == ["Osborne", "Lindqvist", "Anna", "Berg"]
+    assert found_in("Then Kevin Miller and Екатерина Павлова left.") == ["Kevin", "Miller", "Екатерина", "Павлова"]
+
+
+def test_national_phone_numbers(spark):
+    numbers = ["06 12 34 56 78", "06.12.34.56.78", "020 7946 0958", "(030) 1234567", "0171/2345678", "0612345678", "555 123 4567"]
+    for number in numbers:
+        assert found_in(f"Call {number}.") == [number]
+    assert not found_in("On 01.02.2024 10:30, 05-12-2023 11 12 and 2024-01-05 10 20 it was 0.123456789 of 1 000 000 000.")
+    assert re.fullmatch(r"0\d( \d\d){4}", by_id(replace_personal_data(documents(spark, numbers[:1]), "key"))[0].text)
+
+
+def test_secrets_without_quotes_and_with_quoted_keys():
+    # The secrets are made up for the test.
+    assert found_in("password=correcthorse and PASSWORD: hunter22.") == ["correcthorse", "hunter22"]
+    assert found_in("{\"password\": \"correct-horse\", 'api_key': 'x1y2z3w4'} /?token=ab12cd34&page=") == ["correct-horse", "x1y2z3w4", "ab12cd34"]
+    assert not found_in("The secret: persistence. login(password=password, token=self.token); token = read_token()")
