@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.frames import drop_keys
+from claimforge.llm.frames import drop_keys, stored
 
 # Words of test items that are searched for in one pass over the documents.
 WORDS_PER_PASS = 500_000
@@ -136,26 +136,26 @@ def find_contained_items(
 
     Columns: the two keys, ``item_shingles``, ``found_shingles`` and ``containment``.
     Words are compared in lower case without punctuation.  The items are read in
-    passes of about ``WORDS_PER_PASS`` words, so any number of them can be searched
-    for with bounded memory.
+    passes of about ``WORDS_PER_PASS`` words, each finished before the next begins, and
+    repeated texts only once, so any number of them can be searched for with bounded memory.
 
     Null texts, and texts shorter than a shingle, contain nothing and are contained
     in nothing.  Repeated rows on either side give repeated pairs.  Empty tables
     give no rows.
     """
-    size = F.size(F.split(F.coalesce(F.col(f"`{item_text}`"), F.lit("")), r"\W+"))
-    passes = -(-(items.agg(F.sum(size)).first()[0] or 1) // WORDS_PER_PASS)
-    dealt = F.pmod(F.xxhash64(f"`{item_key}`", f"`{item_text}`"), F.lit(passes))
+    known = items.select(F.col(f"`{item_key}`").alias("item"), F.col(f"`{item_text}`").alias("item_text")).filter("item_text IS NOT NULL")
+    texts = stored(known.select("item_text").distinct().withColumn("number", F.monotonically_increasing_id()), "item-texts")
+    passes = -(-(texts.agg(F.sum(F.size(F.split("item_text", r"\W+")))).first()[0] or 1) // WORDS_PER_PASS)
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    key_type, item_type = docs.schema[key].dataType, items.schema[item_key].dataType
+    key_type = docs.schema[key].dataType
 
-    def one_pass(number: int) -> DataFrame:
-        chosen = items.filter(dealt == number).select(f"`{item_key}`", f"`{item_text}`").collect()
+    def one_pass(turn: int) -> DataFrame:
+        chosen = texts.filter(F.pmod(F.xxhash64("item_text"), F.lit(passes)) == turn).select("number", "item_text").collect()
         sketches = ItemSketches.build([t for _, t in chosen], shingle, containment)
-        shared = docs.sparkSession.sparkContext.broadcast((tuple(sketches), [k for k, _ in chosen]))
+        shared = docs.sparkSession.sparkContext.broadcast((tuple(sketches), [n for n, _ in chosen]))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fields, keys = shared.value
+            fields, numbers = shared.value
             index = ItemSketches(*fields)
             hashes = WordHashes()
             for batch in batches:
@@ -168,19 +168,18 @@ def find_contained_items(
                 keys_found = batch.column("key").take(pa.array(row, pa.int64()))
                 yield pa.RecordBatch.from_pydict({
                     "key": keys_found,
-                    "item": pa.array([keys[i] for i in item], item_arrow),
+                    "number": pa.array([numbers[i] for i in item], pa.int64()),
                     "item_shingles": pa.array(wanted, pa.int32()),
                     "found_shingles": pa.array(got, pa.int32()),
                 })
 
-        return rows.mapInArrow(
-            search, f"key {key_type.simpleString()}, item {item_type.simpleString()}, item_shingles int, found_shingles int"
+        found = stored(
+            rows.mapInArrow(search, f"key {key_type.simpleString()}, number long, item_shingles int, found_shingles int"), "contained-items"
         )
+        shared.destroy()
+        return found
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    item_arrow = to_arrow_type(item_type)
-    pairs = reduce(DataFrame.unionAll, [one_pass(n) for n in range(passes)])
+    pairs = reduce(DataFrame.unionAll, [one_pass(n) for n in range(passes)]).join(known.join(texts, "item_text").drop("item_text"), "number")
     return pairs.select(
         F.col("key").alias(key),
         F.col("item").alias(item_key),

@@ -59,3 +59,25 @@ def test_an_item_without_its_smallest_hashes_is_found():
         text = " / filler ".join(" ".join(words[i : i + 5]) for i in sorted(order[missing:].tolist()))
         found = ItemSketches.build([" ".join(words)], 5, 0.8).matches(text, WordHashes())
         assert list(found) == [(0, size, size - missing)]
+
+
+def test_repeated_items_are_collected_once_and_passes_end_one_by_one(spark, monkeypatch):
+    held, most, built = set(), [], []
+    broadcast, build = type(spark.sparkContext).broadcast, ItemSketches.build
+
+    def counted(context, value):
+        shared = broadcast(context, value)
+        held.add(id(shared))
+        most.append(len(held))
+        destroy = shared.destroy
+        shared.destroy = lambda: (held.discard(id(shared)), destroy())
+        return shared
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", counted)
+    monkeypatch.setattr(ItemSketches, "build", lambda texts, *rest: (built.extend(texts), build(texts, *rest))[1])
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 40)
+    items = [prose(i, 20) for i in range(6)]
+    bench = spark.createDataFrame([(i, items[i % 6]) for i in range(18)], "item_id int, text string")
+    got = find_contained_items(documents(spark, items[:2]), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(d, d + 6 * k) for d in range(2) for k in range(3)]
+    assert len(most) > 1 and max(most) == 1 and sorted(built) == sorted(items)
