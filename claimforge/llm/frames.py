@@ -16,6 +16,9 @@ WORD_RE = r"[^\x20\x09-\x0D]+"
 # Largest lookup table, in rows, that is sent whole to every executor.
 BROADCAST_ROWS = 200_000
 
+# Keys that are joined by broadcast because each holds more than this part of all rows.
+HOT_KEYS = 1_000
+
 # Copies of a lookup table that is too large to broadcast; one hot key is then spread over as many tasks.
 SALTS = 16
 
@@ -89,6 +92,19 @@ def lookup(df: DataFrame, table: DataFrame, keys: list[str], broadcast_rows: int
     return joined.drop(*keys).withColumnsRenamed({n: k for k, n in left.items()})
 
 
+def join_counted(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Inner join with a stored table that has one row per key and, in ``copies``, the number of its rows in ``df``.
+
+    A key with over one thousandth of these rows would burden one task.  Fewer than a
+    thousand keys can be so common, so their part of the table is broadcast, and
+    their rows stay where they are.  All others are shuffled.
+    """
+    limit = (table.agg(F.sum("copies")).first()[0] or 0) / HOT_KEYS
+    hot = F.broadcast(table.filter(F.col("copies") > limit))
+    rest = df.join(hot.select(*keys), list(keys), "left_anti").join(table.filter(F.col("copies") <= limit), list(keys))
+    return df.join(hot, list(keys)).unionByName(rest)
+
+
 def drop_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``df`` without the rows whose ``key`` is in the one column of ``keys``."""
     gone, marked = free_name(df, "gone_key"), free_name(df, "gone")

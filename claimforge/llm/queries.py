@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.llm.collocations import mine_phrases
 from claimforge.llm.decontamination import find_contained_items
 from claimforge.llm.frames import stored
 from claimforge.llm.line_rules import clean_lines
@@ -20,9 +21,11 @@ from claimforge.llm.packaged_archives import read_packages, write_packages
 from claimforge.llm.page_templates import extract_main_text
 from claimforge.llm.pii_surrogates import replace_personal_data
 from claimforge.llm.quality_model import TRAINING_ROWS, fit_quality_model, score_quality
+from claimforge.llm.repeated_passages import remove_repeated_passages
 from claimforge.llm.sharding import shuffle_into_shards
 from claimforge.llm.simhash import near_duplicates
 from claimforge.llm.token_counts import count_tokens
+from claimforge.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +113,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     return mix_plan(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, a row each."""
+    white = whiten(table(spark, folder, "embeddings"), components=4)
+    parts = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error",
+    )
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what is left."""
+    left = remove_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
