@@ -26,8 +26,8 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 WORD_RE = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 
 # Bytes of text split at once, and phrases a task holds before it hands on their counts.
-BLOCK_BYTES = 1 << 22
-HELD_PHRASES = 1 << 22
+BLOCK_BYTES = 1 << 20
+HELD_PHRASES = 1 << 21
 
 # Counters of one summary, and the largest sieve in bits (64 MB).
 COUNTERS = 1 << 18

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 # Word hashes that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 OTHER_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
