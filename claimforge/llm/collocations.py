@@ -30,7 +30,7 @@ BLOCK_BYTES = 1 << 20
 HELD_PHRASES = 1 << 21
 
 # Counters of one summary, and the largest sieve in bits (64 MB).
-COUNTERS = 1 << 18
+COUNTERS = 1 << 16
 SIEVE_BITS = 29
 
 FOLD = bytearray(range(256))
