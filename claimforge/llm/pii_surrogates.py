@@ -102,11 +102,19 @@ NEUTRAL_TITLES = ("Dr", "Prof", "Professor", "Professorin", "Doctor", "Doktor",
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αεηιου"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцчш", "greek": "βγδζθκλμνπρστφχψ"}
 
+# Words that follow a given name where it names a place, an institution or a thing.
+NO_SURNAMES = """
+    Act Airport Avenue Award Bank Bay Beach Boulevard Bridge Cathedral Center Centre Church City Clinic College County
+    Court Creek Day Drive Festival Foundation Gardens Hall Harbour Hill Hospital Hotel House Institute Island Lake Lane
+    Law Library Method Museum Palace Park Period Plaza Prize River Road School Square Station Street Theatre Theorem
+    Tower University Valley Way
+"""
+
 # What a phone number keeps: the whole country code after a plus sign, or the zero before an area code.
 KEPT_OF_PHONE = re.compile(r"(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{0,3})|0)?")
 
 # Tries at the entity's own length before a colliding surrogate grows by one character.
-TRIES_PER_LENGTH = 8
+TRIES_PER_LENGTH = 4
 
 _GENDER = {name: (script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _NAME = r"[^\W\d_]*[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
@@ -125,11 +133,12 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     # With a country or area code, national with a leading zero (but no date), or three groups of ten digits.
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+    # Fewer than eight digits after a plus sign are no phone number.
+    "phone": r"(?<![\w+])(?!\+(?:[ .()-]{0,2}\d){1,7}(?![ .()-]{0,2}\d))(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
              r"|(?<![\w+.,/-])(?!\d\d(?P<day>[./-])\d\d?(?P=day)(?:\d{4}|\d\d)(?![./-]?\d))\(?0[1-9](?:[ ./()-]{0,2}\d){7,10}(?![ ./-]?\d)"
              r"|(?<![\w+.,/-])(?<!\d )[2-9]\d\d \d{3} \d{4}(?![ .,-]?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "person": rf"\b(?=[^\W\d_a-z])(?:(?P<title>{_TITLE})\.?\s+(?:(?:{_TITLE})\.?\s+)*(?P<names>{_NAME}(?:[ ]{_NAME}){{0,2}})|(?P<given>{'|'.join(_GENDER)})[ ](?P<surname>{_NAME}))\b",
+    "person": rf"\b(?=[^\W\d_a-z])(?:(?P<title>{_TITLE})\.?\s+(?:(?:{_TITLE})\.?\s+)*(?P<names>{_NAME}(?:[ ]{_NAME}){{0,2}})|(?P<given>{'|'.join(_GENDER)})[ ](?!(?:{'|'.join(NO_SURNAMES.split())})\b)(?P<surname>{_NAME}))\b",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
@@ -221,9 +230,10 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         names = sorted(GIVEN_NAMES[script, gender].split(), key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
         return names[(names.index(value) + 1) % len(names)] if value in names else names[next(draws) % len(names)]
     if kind == "ip":
-        return ".".join(str(1 + next(draws) % 223 if i == 0 else next(draws) % 256) for i in range(4))
+        address = ".".join(str(1 + next(draws) % 223 if i == 0 else next(draws) % 256) for i in range(4))
+        return f"{address}:{1 + next(draws) % 65535}" if grow else address
     if kind == "secret" and re.fullmatch(r"[0-9a-fA-F]+", value):
-        return "".join("0123456789abcdef"[next(draws) % 16] for _ in value)
+        return "".join("0123456789abcdef"[next(draws) % 16] for _ in range(len(value) + grow))
     keep = {"email": len(value) - value.rfind("."), "iban": 0}.get(kind, 0)
     fixed = 2 if kind == "iban" else KEPT_OF_PHONE.match(value).end() if kind == "phone" else 0
     body = value[fixed : len(value) - keep]
@@ -232,6 +242,8 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     )
     if kind in ("surname", "email", "secret"):
         changed = "".join(_letter("b" if value.isascii() else body[0], draws) for _ in range(grow)) + changed
+    else:
+        changed += "".join(str(next(draws) % 10) for _ in range(grow))
     result = value[:fixed] + changed + value[len(value) - keep :]
     if kind == "iban":
         result = result.upper()
@@ -246,7 +258,7 @@ def fit_format(kind: str, original: str, replacement: str) -> str:
     """Write a surrogate the way the original was written: its separators and its capitals."""
     if kind in ("phone", "card", "iban", "ssn"):
         characters = iter(replacement)
-        return "".join(next(characters, "") if c.isalnum() or c == "+" else c for c in original)
+        return "".join(next(characters, "") if c.isalnum() or c == "+" else c for c in original) + "".join(characters)
     if original.isupper() and len(original) > 1:
         return replacement.upper()
     if kind == "surname":
@@ -259,10 +271,12 @@ def fit_format(kind: str, original: str, replacement: str) -> str:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Distinct surrogates for distinct entities: columns ``kind``, ``value`` and ``surrogate``.
 
-    Every round compares all surrogates with each other and with all real values.
-    An entity whose surrogate is taken tries again; the one that settled first, or
-    else the smallest value, keeps it.  Given names come from short lists and are
-    left out, because many people share one anyway.
+    Every round compares the new surrogates with each other, with those already
+    settled and with all real values.  An entity whose surrogate is taken tries again;
+    of several new ones the smallest value keeps it.  Surrogates grow by a character
+    every few tries, so free ones never run out, however many real values there are.
+    Given names come from short lists and are left out, because many people share
+    one anyway.
     """
     secret = key.encode()
 
@@ -271,26 +285,22 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         rows = zip(kind.to_pylist(), value.to_pylist(), attempt.to_pylist())
         return pa.array([surrogate(k, v, a, secret) for k, v, a in rows], pa.string())
 
-    def tried(df: DataFrame) -> DataFrame:
-        return stored(df.withColumn("surrogate", replaced("kind", "value", "attempt")), "surrogates")
-
-    current = tried(entities.select("kind", "value").distinct().withColumn("attempt", F.lit(0)))
-    while True:
-        compared = current.filter(~F.col("kind").startswith("given-"))
-        first = compared.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n"))
-        shared = (
-            compared.join(first.filter("n > 1"), ["kind", "surrogate"])
-            .filter(F.col("first.value") != F.col("value")).select("kind", "value")
-        )
-        real = compared.select("kind", F.col("value").alias("surrogate"))
-        taken = compared.join(real, ["kind", "surrogate"], "left_semi").select("kind", "value")
-        again = stored(shared.union(taken).distinct().withColumn("again", F.lit(1)), "taken-surrogates")
-        if not again.limit(1).count():
-            return current.drop("attempt")
-        current = tried(
-            current.drop("surrogate").join(again, ["kind", "value"], "left")
-            .select("kind", "value", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
-        )
+    def tried(df: DataFrame, attempt: int) -> DataFrame:
+        return stored(df.select("kind", "value", replaced("kind", "value", F.lit(attempt)).alias("surrogate")), "surrogates")
+
+    known = stored(entities.select("kind", "value").distinct(), "entities")
+    given = F.col("kind").startswith("given-")
+    settled = tried(known.filter(given), 0)
+    real = known.filter(~given).select("kind", F.col("value").alias("surrogate"))
+    taken = real
+    waiting, attempt = known.filter(~given), 0
+    while waiting.limit(1).count():
+        new = tried(waiting, attempt)
+        first = new.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
+        free = stored(first.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "value", "surrogate"), "settled-surrogates")
+        settled, taken = settled.union(free), taken.union(free.select("kind", "surrogate"))
+        waiting, attempt = stored(new.join(free, ["kind", "value"], "left_anti").select("kind", "value"), "waiting-entities"), attempt + 1
+    return settled
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -82,3 +82,21 @@ def test_secrets_without_quotes_and_with_quoted_keys():
     assert found_in("password=correcthorse and PASSWORD: hunter22.") == ["correcthorse", "hunter22"]
     assert found_in("{\"password\": \"correct-horse\", 'api_key': 'x1y2z3w4'} /?token=ab12cd34&page=") == ["correct-horse", "x1y2z3w4", "ab12cd34"]
     assert not found_in("The secret: persistence. login(password=password, token=self.token); token = read_token()")
+
+
+def test_assignment_ends_where_most_values_are_taken(spark):
+    numbers = [("phone", f"+1{i}") for i in range(0, 10_000)][1_000:] + [("ssn", f"{i}") for i in range(10, 100)]
+    rows = assign_surrogates(spark.createDataFrame(numbers, "kind string, value string"), "key").collect()
+    assert {(r.kind, r.value) for r in rows} == set(numbers)
+    assert len({(r.kind, r.surrogate) for r in rows}) == len(numbers)
+    assert not {(r.kind, r.surrogate) for r in rows} & set(numbers)
+
+
+def test_grown_surrogates_keep_their_kind():
+    for kind, value, form in (("ip", "10.0.0.1", r"(\d+\.){3}\d+:\d+"), ("phone", "+4930123456", r"\+49\d{9}"), ("card", "4111111111111111", r"\d{17}")):
+        assert re.fullmatch(form, surrogate(kind, value, 4, b"k"))
+
+
+def test_short_numbers_and_things_with_given_names_stay():
+    assert not found_in("The index rose +12345 points in the Grace Period near Victoria Station, +1 234 in all.")
+    assert found_in("Grace Miller called +49 30 12345.") == ["Grace", "Miller", "+49 30 12345"]
