@@ -11,6 +11,7 @@ published together.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,6 +179,10 @@ def _versions_path(target: str) -> str:
     return f"{target.rstrip('/')}/_versions"
 
 
+def version_path(target: str, version: int, name: str) -> str:
+    return f"{target.rstrip('/')}/v{version}/{name}"
+
+
 def latest_version(spark: SparkSession, target: str, table: str | None = None) -> int | None:
     """The last published version of a target folder (that holds ``table``), or None."""
     log = read_if_exists(spark, _versions_path(target))
@@ -193,22 +198,27 @@ def read_published(spark: SparkSession, target: str, table: str) -> DataFrame |
     version = latest_version(spark, target, table)
     if version is None:
         return None
-    return spark.read.parquet(f"{target.rstrip('/')}/v{version}/{table}")
+    return spark.read.parquet(version_path(target, version, table))
 
 
 def publish(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> int:
-    """Write all tables under a new version folder, then publish them with one log append.
+    """Write all tables as Parquet under a new version folder and publish them together."""
+    return publish_files(spark, target, {name: df.write.mode("overwrite").parquet for name, df in tables.items()})
+
+
+def publish_files(spark: SparkSession, target: str, writers: dict[str, Callable[[str], None]]) -> int:
+    """Call every writer with its path in a new version folder, then publish them with one log append.
 
-    Readers use only versions listed in the log, so either every table of the
+    Readers use only versions listed in the log, so either every output of the
     version is visible or none is.
     """
     version = (latest_version(spark, target) or 0) + 1
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/v{version}/{name}")
+    for name, write in writers.items():
+        write(version_path(target, version, name))
     entry = spark.range(1).select(
         F.lit(version).cast("bigint").alias("version"),
         F.current_timestamp().alias("published_at"),
-        F.lit(",".join(sorted(tables))).alias("tables"),
+        F.lit(",".join(sorted(writers))).alias("tables"),
     )
     entry.coalesce(1).write.mode("append").parquet(_versions_path(target))
     return version

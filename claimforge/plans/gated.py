@@ -13,7 +13,7 @@ from claimforge.operators import repair as repair_ops
 from claimforge.operators import reports
 from claimforge.operators.catalog import Catalog
 from claimforge.operators.claims import explode_claims
-from claimforge.operators.responses import latest_replies
+from claimforge.operators.responses import latest_replies, reconciled_rows
 from claimforge.plans.context import Inputs
 from claimforge.session import checkpoint_dir
 from claimforge.sources import sinks
@@ -52,14 +52,27 @@ def repair_golden(golden: DataFrame, responses: DataFrame, catalog: Catalog) ->
 
 
 def gated_golden(
-    docs: DataFrame, responses: DataFrame, entities: DataFrame, catalog: Catalog, out_dir: str, max_rounds: int = 1
+    docs: DataFrame, responses: DataFrame, entities: DataFrame, catalog: Catalog, out_dir: str, max_rounds: int = 1,
+    reconcile: bool = False,
 ) -> DataFrame:
-    """Repair current documents, pick golden values, repair those once and write ``<out_dir>/golden`` and ``validation``."""
+    """Repair current documents, pick golden values, repair those once and write ``<out_dir>/golden`` and ``validation``.
+
+    With ``reconcile``, an entity takes the picks of its stored reconcile reply where that covers every field.
+    """
     columns = ("doc_id", "entity_id", "provider", "error", "generated_at", "source_file", "rows")
     repaired, _ = repair_ops.repair_documents(docs.select(*columns), responses, catalog, max_rounds, f"{out_dir}/repair")
     fields = repaired.select("doc_id", F.explode("repaired_ids").alias("field_id")).distinct().withColumn("_hit", F.lit(True))
     picked = cons.golden_records(explode_claims(repaired), entities, catalog).join(fields, ["doc_id", "field_id"], "left")
-    golden = repair_golden(picked.withColumn("repaired", F.col("_hit").isNotNull()), responses, catalog)
+    picked = picked.withColumn("repaired", F.col("_hit").isNotNull())
+    if reconcile:
+        texts = ("category", "a_c", "parameter", "value", "source")
+        model = reconciled_rows(responses, entities, catalog).select(
+            "entity_id", "field_id", F.struct(*texts, F.lit(False).alias("repaired")).alias("_model")
+        )
+        picked = picked.join(model, ["entity_id", "field_id"], "left").withColumns({
+            c: F.when(F.col("_model").isNotNull(), F.col(f"_model.{c}")).otherwise(F.col(c)) for c in (*texts, "repaired")
+        })
+    golden = repair_golden(picked, responses, catalog)
     golden.select(*cons.GOLDEN_COLUMNS, "repaired", "passed").write.mode("overwrite").parquet(f"{out_dir}/golden")
     written = docs.sparkSession.read.parquet(f"{out_dir}/golden")
     sinks.write_report(reports.validate_golden(written, catalog), f"{out_dir}/validation")

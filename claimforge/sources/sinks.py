@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 CLAIM_HEADERS = ("ID", "Category", "A/C", "Parameter", "Research Output / Data", "Source")
 ROW_FIELDS = ("id", "category", "a_c", "parameter", "research_output", "source")
 
+# Columns of golden rows behind the headers after the ID.
+GOLDEN_TEXTS = ("category", "a_c", "parameter", "value", "source")
+
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# CSV keeps cell text exactly: quotes doubled, no trimming, empty cells as "".
+# CSV keeps cell text exactly: all cells quoted, quotes doubled, no trimming; ``files.read_written_csv`` reads it back.
 CSV_OPTIONS = {
-    "header": "true", "escape": '"', "emptyValue": "",
+    "header": "true", "quoteAll": "true", "escape": '"', "emptyValue": "", "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
@@ -67,11 +70,7 @@ def write_golden_csv(golden: DataFrame, path: str) -> None:
     out = golden.repartition("entity_id").sortWithinPartitions("entity_id", "field_id").select(
         F.col("company_name"),
         F.col("field_id").cast("string").alias("ID"),
-        F.col("category").alias("Category"),
-        F.col("a_c").alias("A/C"),
-        F.col("parameter").alias("Parameter"),
-        F.col("value").alias("Research Output / Data"),
-        F.col("source").alias("Source"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(header) for c, header in zip(GOLDEN_TEXTS, CLAIM_HEADERS[1:])],
     )
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
@@ -80,10 +79,20 @@ def write_report(report: DataFrame, path: str) -> None:
     report.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
+def _filled(wide: DataFrame) -> DataFrame:
+    """Wide records in the catalog's column order, with ``""`` for absent values."""
+    return wide.select("company_id", *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in wide.columns if c != "company_id"])
+
+
+def write_wide_csv(wide: DataFrame, path: str) -> None:
+    _filled(wide).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_wide_json(wide: DataFrame, path: str) -> None:
+    _filled(wide).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+
+
 def write_wide(wide: DataFrame, csv_path: str, json_path: str) -> None:
-    """Wide records as CSV and JSON in the catalog's column order; absent values are ``""``."""
-    filled = wide.select(
-        "company_id", *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in wide.columns if c != "company_id"]
-    )
-    filled.write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
-    filled.write.mode("overwrite").options(**JSON_OPTIONS).json(json_path)
+    """Wide records as CSV and as JSON."""
+    write_wide_csv(wide, csv_path)
+    write_wide_json(wide, json_path)
