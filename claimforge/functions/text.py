@@ -99,11 +99,16 @@ def provider_label(provider: Column | str) -> Column:
 
 
 def unfence(c: Column | str) -> Column:
-    """Strip, remove one surrounding Markdown code fence (with language tag), strip again."""
+    """Strip, remove one surrounding Markdown code fence (with language tag), strip again.
+
+    On a line of its own, anything behind the opening marks is a tag; in a fence
+    written on one line, only ``text`` and ``json`` are.
+    """
     s = strip(col(c))
     inner = F.regexp_extract(s, r"(?s)^```[^\n]*\n(.*?)\n?```$", 1)
     fenced = s.rlike(r"(?s)^```[^\n]*\n.*```$")
-    return strip(F.when(fenced, inner).otherwise(s))
+    short = F.regexp_extract(s, r"^```(?:(?:text|json)(?=[\s{\[]))?([^\n]*?)```$", 1)
+    return strip(F.when(fenced, inner).when(s.rlike(r"^```[^\n]*```$"), short).otherwise(s))
 
 
 def semicolon_parts(c: Column | str) -> Column:

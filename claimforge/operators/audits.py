@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.text import first_number, is_blank, is_empty_cell, numbers, strip
 from claimforge.operators.rules import (
+    PRIVATE_SEGMENT,
     audit_bounds,
     audit_dates,
     audit_list_formats,
@@ -130,7 +131,7 @@ def column_extremes(profiles: DataFrame, scale_suffixes: bool = False) -> DataFr
 
 # -- sign, bounds, mixes, dates and ratio grades ---------------------------------------------------
 
-def audit_mix_totals(profiles: DataFrame) -> DataFrame:
+def mix_verdict(profiles: DataFrame) -> Column:
     raw = cell(profiles, "revenue_mix")
     nums = numbers(strip(raw))
     total = F.when(F.size(nums) > 0, F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + x))
@@ -141,8 +142,7 @@ def audit_mix_totals(profiles: DataFrame) -> DataFrame:
         .otherwise(F.lit("under_100"))
     )
     skipped = is_blank(raw)
-    return profiles.select(
-        "company_id",
+    return F.struct(
         F.lit("revenue_mix").alias("column_name"),
         F.lit("sum_100").alias("rule"),
         F.when(skipped, F.lit("SKIPPED")).otherwise(_pass_fail(reason == "ok")).alias("status"),
@@ -152,6 +152,10 @@ def audit_mix_totals(profiles: DataFrame) -> DataFrame:
     )
 
 
+def audit_mix_totals(profiles: DataFrame) -> DataFrame:
+    return profiles.select("company_id", mix_verdict(profiles).alias("v")).select("company_id", "v.*")
+
+
 # -- types, URL shapes, list formats and lengths ---------------------------------------------------
 
 TYPE_CLASSES = {
@@ -232,7 +236,7 @@ LENGTH_LIMITS = {
 }
 
 
-def audit_lengths(profiles: DataFrame) -> DataFrame:
+def length_verdicts(profiles: DataFrame) -> list[Column]:
     rows = []
     for name, (low, high) in LENGTH_LIMITS.items():
         raw = cell(profiles, name)
@@ -248,7 +252,11 @@ def audit_lengths(profiles: DataFrame) -> DataFrame:
                 raw.alias("value"),
             )
         )
-    return profiles.select("company_id", F.explode(F.array(*rows)).alias("v")).select("company_id", "v.*")
+    return rows
+
+
+def audit_lengths(profiles: DataFrame) -> DataFrame:
+    return profiles.select("company_id", F.explode(F.array(*length_verdicts(profiles))).alias("v")).select("company_id", "v.*")
 
 
 # -- record-level checks --------------------------------------------------------------------------
@@ -429,29 +437,34 @@ def first_matches(profiles: DataFrame) -> DataFrame:
 
 # -- roll-up --------------------------------------------------------------------------------------
 
-VERDICT_AUDITS = {
+# Audits written as SQL rules; the mix totals and the lengths join them in the roll-up.
+RULE_AUDITS = {
     "audit_private_segment": audit_private_segment,
     "audit_signed_values": audit_signed_values,
     "audit_bounds": audit_bounds,
-    "audit_mix_totals": audit_mix_totals,
     "audit_dates": audit_dates,
     "grade_ratios": grade_ratios,
     "audit_url_formats": audit_url_formats,
     "audit_list_formats": audit_list_formats,
-    "audit_lengths": audit_lengths,
 }
 
 
 def all_verdicts(profiles: DataFrame) -> DataFrame:
-    """Every verdict of the row audits, tagged with the audit name (one narrow pass each)."""
-    parts = [
-        fn(profiles).select(F.lit(name).alias("audit"), "column_name", "rule", "status")
-        for name, fn in VERDICT_AUDITS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every verdict of the row audits, tagged with the audit name.
+
+    All verdicts of a row form one array, so the table is read once.
+    """
+    def tagged(audit: str, verdict: Column) -> Column:
+        fields = (verdict[f].alias(f) for f in ("column_name", "rule", "status"))
+        return F.struct(F.lit(audit).alias("audit"), *fields)
+
+    groups = {name: [F.expr(v) for v in fn(profiles, emit=lambda _, verdicts: verdicts)] for name, fn in RULE_AUDITS.items()}
+    groups |= {"audit_mix_totals": [mix_verdict(profiles)], "audit_lengths": length_verdicts(profiles)}
+    segment = groups.pop("audit_private_segment")
+    found = F.array(*[tagged(name, v) for name, verdicts in groups.items() for v in verdicts])
+    in_segment = cell(profiles, "nature_of_company").isin(*PRIVATE_SEGMENT)
+    found = F.when(in_segment, F.concat(F.array(*[tagged("audit_private_segment", v) for v in segment]), found)).otherwise(found)
+    return profiles.select(F.explode(found).alias("v")).select("v.*")
 
 
 def verdict_summary(verdicts: DataFrame) -> DataFrame:

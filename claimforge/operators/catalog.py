@@ -258,17 +258,18 @@ class Catalog:
         return expr if expr is not None else F.lit(None).cast("boolean")
 
 
-_LOADED: dict[tuple[str, tuple[str, ...], bool], Catalog] = {}
+_LOADED: dict[tuple, Catalog] = {}
 
 
 def load_catalog(spark: SparkSession, folder: str, check: bool = True, refresh: bool = False) -> Catalog:
     """Parse (and lint, when ``check``) the folder's catalog and collect it once.
 
-    The result is remembered per catalog file list, so the jobs of one process
+    The result is remembered with the files' names, sizes and times of change, so the jobs of one process
     that share a folder parse and lint it once; ``refresh`` forces a new read.
     """
     raw = read_table(spark, folder, "field_catalog")
-    key = (folder, tuple(sorted(raw.inputFiles())), check)
+    files = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    key = (folder, tuple(sorted(map(tuple, files.collect()))), check)
     if refresh or key not in _LOADED:
         _LOADED[key] = Catalog.from_parsed(parse_catalog(raw), check=check)
     return _LOADED[key]

@@ -9,6 +9,9 @@ says otherwise; a column absent from the table is treated as all-null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +84,17 @@ class Row:
         return S.verdict(name, rule, status, value if value is not None else self.s(name))
 
 
+# How an audit hands over its table and verdicts; the roll-up of all audits takes the bare list.
+Emit = Callable[[DataFrame, list[str]], Any]
+
+
 def explode_verdicts(df: DataFrame, verdicts: list[str]) -> DataFrame:
     return df.selectExpr("company_id", f"explode(array({', '.join(verdicts)})) AS v").select(
         "company_id", "v.column_name", "v.rule", "v.status", "v.value"
     )
 
 
-def audit_private_segment(profiles: DataFrame, as_of_year: int = 2026) -> DataFrame:
+def audit_private_segment(profiles: DataFrame, as_of_year: int = 2026, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
 
     def empty(n: str) -> str:
@@ -121,10 +128,10 @@ def audit_private_segment(profiles: DataFrame, as_of_year: int = 2026) -> DataFr
     ))
     segment = profiles.filter(F.col("nature_of_company").isin(*PRIVATE_SEGMENT)) if "nature_of_company" in r.columns \
         else profiles.limit(0)
-    return explode_verdicts(segment, v)
+    return emit(segment, v)
 
 
-def audit_signed_values(profiles: DataFrame) -> DataFrame:
+def audit_signed_values(profiles: DataFrame, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
     low = f"lower({r.s('annual_profit')})"
     zero_words = " OR ".join(f"contains({low}, {S.q(w)})" for w in ZERO_WORDS)
@@ -139,10 +146,10 @@ def audit_signed_values(profiles: DataFrame) -> DataFrame:
                   f"try_cast({n('net_promoter_score')} AS BIGINT) BETWEEN -100 AND 100"),
         r.checked("burn_rate", "burn_rate", f"{n('burn_rate')} IS NOT NULL AND {n('burn_rate')} <> 0"),
     ]
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)
 
 
-def audit_bounds(profiles: DataFrame) -> DataFrame:
+def audit_bounds(profiles: DataFrame, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
     def n(c: str) -> str:
         return S.first_number(r.s(c))
@@ -156,10 +163,10 @@ def audit_bounds(profiles: DataFrame) -> DataFrame:
                   f"lower({sentiment}) IN ('positive', 'neutral', 'negative') "
                   f"OR ({sentiment} RLIKE '^[0-9]{{1,3}}$' AND try_cast({sentiment} AS INT) <= 100)"),
     ]
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)
 
 
-def audit_dates(profiles: DataFrame, as_of_year: int = 2026) -> DataFrame:
+def audit_dates(profiles: DataFrame, as_of_year: int = 2026, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
     y = as_of_year
     def ys(c: str) -> str:
@@ -181,10 +188,10 @@ def audit_dates(profiles: DataFrame, as_of_year: int = 2026) -> DataFrame:
         f"WHEN {future} THEN false ELSE true END"
     )
     v.append(r.checked("exit_strategy_history", "exit_strategy_history", exit_ok))
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)
 
 
-def grade_ratios(profiles: DataFrame) -> DataFrame:
+def grade_ratios(profiles: DataFrame, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
 
     def graded(c: str, status: str) -> str:
@@ -222,7 +229,7 @@ def grade_ratios(profiles: DataFrame) -> DataFrame:
         graded("r_and_d_investment", S.grade([
             (f"{rnd} < 0", "FAIL"), (f"{rnd} = 0 OR {rnd} = 100", "WARNING"), (f"{rnd} > 100", "ACCEPTABLE")], "PASS")),
     ]
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)
 
 
 def grade_margins(profiles: DataFrame) -> DataFrame:
@@ -257,19 +264,21 @@ def handle_url_sql(raw: str) -> str:
     return f"CASE WHEN startswith({s}, 'http') THEN {s} ELSE concat('https://x.com/', regexp_replace({s}, '^@', '')) END"
 
 
-def audit_url_formats(profiles: DataFrame) -> DataFrame:
+def audit_url_formats(profiles: DataFrame, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
     v = []
     for name, pattern in URL_SHAPES.items():
-        url = handle_url_sql(r.raw(name)) if name == "twitter_handle" else r.s(name)
+        url = r.s(name)
+        if name == "twitter_handle":
+            url = f"CASE WHEN {url} <> '' THEN {handle_url_sql(r.raw(name))} ELSE {url} END"
         v.append(S.verdict(name, "format", S.skip_blank(r.raw(name), S.pass_fail(S.full(url, pattern))), url))
         if name == "linkedin_url":
             v.append(S.verdict(name, "not_person",
                                S.skip_blank(r.raw(name), S.pass_fail(f"NOT coalesce(contains({url}, '/in/'), false)")), url))
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)
 
 
-def audit_list_formats(profiles: DataFrame) -> DataFrame:
+def audit_list_formats(profiles: DataFrame, emit: Emit = explode_verdicts) -> DataFrame:
     r = Row(profiles)
 
     def lst(name: str, ok: str) -> str:
@@ -294,4 +303,4 @@ def audit_list_formats(profiles: DataFrame) -> DataFrame:
             f"{S.full(s('industry_associations'), ASSOCIATION_LIST_RE, unicode=True)} "
             f"AND NOT endswith({s('industry_associations')}, ',') AND NOT contains({s('industry_associations')}, '/')"),
     ]
-    return explode_verdicts(profiles, v)
+    return emit(profiles, v)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.operators import audits
+from claimforge.operators import audits, companies, confidence
 from claimforge.operators import catalog as cat_ops
 from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import claims as claim_ops
@@ -21,7 +21,7 @@ from claimforge.operators import responses as responses_ops
 from claimforge.functions.frames import attach_scalar
 from claimforge.functions.text import ascii_int, strip
 from claimforge.plans.context import Inputs
-from claimforge.sources.tables import read_table
+from claimforge.sources.tables import read_table, stored_columns
 from claimforge.streaming import jobs as streaming_jobs
 
 # -- catalog --------------------------------------------------------------------------------------
@@ -118,6 +118,41 @@ def source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return reports.source_disagreement(inp.claims, inp.catalog)
 
 
+def score_golden_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the providers' answers support each golden value."""
+    inp = Inputs(spark, folder)
+    votes = confidence.value_votes(inp.claims, inp.catalog)
+    return confidence.score_confidence(inp.golden, votes, confidence.learn_trust(votes))
+
+
+def provider_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned trust per provider and catalog category."""
+    inp = Inputs(spark, folder)
+    votes = confidence.value_votes(inp.claims, inp.catalog)
+    return confidence.trust_table(votes, confidence.learn_trust(votes))
+
+
+def merge_duplicate_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """One golden record per real company, from the research of all entities submitted for it."""
+    inp = Inputs(spark, folder)
+    members = companies.company_members(inp.entities)
+    firsts = inp.entities.join(members, "entity_id", "left_anti")
+    docs = claim_ops.current_documents(companies.pooled(inp.table("payloads"), members))
+    golden = cons.golden_records(claim_ops.explode_claims(docs), firsts, inp.catalog)
+    ids = members.groupBy("company_id").agg(F.collect_list("entity_id").alias("_others"))
+    own = F.array("entity_id")
+    return golden.join(ids.withColumnRenamed("company_id", "entity_id"), "entity_id", "left").select(
+        F.col("entity_id").alias("company_id"), "field_id",
+        F.array_sort(F.concat(own, F.coalesce("_others", F.array().cast("array<bigint>")))).alias("entity_ids"),
+        *cons.GOLDEN_COLUMNS[2:],
+    )
+
+
+def benchmark_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Money figures of the company workbook, ranked among peers."""
+    return companies.benchmark_profiles(_profiles(spark, folder))
+
+
 def field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of entities whose golden value is present, per field."""
     inp = Inputs(spark, folder)
@@ -284,8 +319,8 @@ def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     profiles, exports = inp.table("profiles"), inp.table("golden_exports")
 
-    def has_columns(table: str, df: DataFrame, required) -> DataFrame:
-        absent = sorted(c for c in required if c not in df.columns)
+    def has_columns(table: str, required) -> DataFrame:
+        absent = sorted(set(required) - stored_columns(spark, folder, table))
         return spark.range(1).select(
             F.lit(table).alias("table_name"), F.lit("has_columns").alias("check"),
             F.lit("FAIL" if absent else "PASS").alias("status"), F.lit(", ".join(absent)).alias("detail"),
@@ -309,9 +344,9 @@ def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
         F.concat_ws("=", F.col("a").cast("string"), F.col("b").cast("string")).alias("detail"),
     )
     return (
-        has_columns("profiles", profiles, PROFILE_REQUIRED)
+        has_columns("profiles", PROFILE_REQUIRED)
         .unionByName(has_rows("profiles", profiles))
-        .unionByName(has_columns("golden_exports", exports, EXPORT_REQUIRED))
+        .unionByName(has_columns("golden_exports", EXPORT_REQUIRED))
         .unionByName(has_rows("golden_exports", exports))
         .unionByName(counts)
     )
@@ -460,7 +495,7 @@ def consolidate_with_reconciler(spark: SparkSession, folder: str) -> DataFrame:
         *cons.GOLDEN_COLUMNS, F.lit(False).alias("reconciled"), F.col("has_candidate").alias("in_candidates")
     )
     candidates = inp.claims.select(
-        "entity_id", "field_id", F.col("value").alias("_v"), F.col("source").alias("_s")
+        "entity_id", "field_id", F.col("value").alias("_v"), F.col("source").alias("_s"), F.lit(True).alias("_claimed")
     ).distinct()
     model = picked.join(
         candidates,
@@ -471,7 +506,7 @@ def consolidate_with_reconciler(spark: SparkSession, folder: str) -> DataFrame:
         "left",
     ).select(
         picked.entity_id, picked.field_id, "category", "a_c", "parameter", "value", "source",
-        F.lit(True).alias("reconciled"), candidates._v.isNotNull().alias("in_candidates"),
+        F.lit(True).alias("reconciled"), F.coalesce("_claimed", F.lit(False)).alias("in_candidates"),
     )
     return fallback.unionByName(model.dropDuplicates(["entity_id", "field_id"]))
 

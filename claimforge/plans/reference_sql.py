@@ -671,7 +671,7 @@ def _url_rows() -> str:
 
     parts = []
     for column, pattern in URL_SHAPES.items():
-        url = ("CASE WHEN starts_with({s}, 'http') THEN {s} ELSE 'https://x.com/' || regexp_replace({s}, '^@', '') END"
+        url = ("CASE WHEN {s} = '' THEN {s} WHEN starts_with({s}, 'http') THEN {s} ELSE 'https://x.com/' || regexp_replace({s}, '^@', '') END"
                if column == "twitter_handle" else "{s}")
         escaped = pattern.replace("{", "{{").replace("}", "}}")
         parts.append(_graded(column, "format", _pf(f"regexp_full_match({url}, '{escaped}')"), url))

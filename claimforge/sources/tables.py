@@ -7,9 +7,13 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+FOOTERS_AT_ONCE = 16
+
 _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
@@ -82,14 +86,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-class Tables:
-    """Lazy access to the stored tables of one folder."""
+def stored_columns(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """Columns that every part file of a stored table has, whatever schema is declared for it.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+    Only footers are read, several at a time.
+    """
+    files = spark.read.parquet(table_path(folder, name)).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return set.intersection(*pool.map(lambda f: set(spark.read.parquet(f).columns), files)) if files else set()
