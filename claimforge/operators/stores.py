@@ -67,13 +67,15 @@ def upsert(
     id_column: str | None,
     columns: list[str],
     now: dt.datetime | None = None,
+    all_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Store after applying a batch with unique keys.
 
     Unmatched store rows are unchanged; matched rows keep ``id_column`` and
     ``created_at`` and take the batch's other columns with ``updated_at = now``;
     new keys get ``created_at = updated_at = now`` and, when ``id_column`` is
-    given, fresh ids above the store's largest.
+    given, fresh ids above the store's largest (above that of ``all_ids``, if
+    ``store`` is only a part of it).
     """
     ts = _now(now)
     data_cols = [c for c in columns if c not in keys and c not in (id_column, "created_at", "updated_at")]
@@ -101,7 +103,7 @@ def upsert(
     result = j.select(*out, in_store.alias("_in_store"))
     if id_column is None:
         return result.drop("_in_store")
-    top = store.agg(F.coalesce(F.max(id_column), F.lit(0)).alias("_top"))
+    top = (store if all_ids is None else all_ids).agg(F.coalesce(F.max(id_column), F.lit(0)).alias("_top"))
     fresh = F.col("_top") + 1 + F.monotonically_increasing_id()
     with_ids = attach_scalar(result, top).withColumn(
         id_column, F.when(F.col("_in_store"), F.col(id_column)).otherwise(fresh)
