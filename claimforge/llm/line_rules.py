@@ -18,8 +18,8 @@ SYMBOLS = "[#*$%&|<>]"
 # A sentence mark that ends a word, closing quotes and brackets allowed after it.
 SENTENCE_END = r"[.!?…。！？][\"'’”»)\]*#$%&]*(?:\s|$)"
 
-# A word that carries a run of decoration, such as "sale!!" or "free***".
-DECORATED_WORD = r"[!#*$%&|<>=~^_+-]{2,}(?:\s|$)"
+# A word that carries a run of decoration, such as "sale!!" or "free***".  A run is tried once, from its start.
+DECORATED_WORD = r"(?<![!#*$%&|<>=~^_+-])[!#*$%&|<>=~^_+-]{2,}+(?:\s|$)"
 
 # Marks that menus and breadcrumbs put between their entries.
 MENU_MARK = r"(?:^|\s)[|»›·•>](?=\s|$)"

@@ -13,12 +13,14 @@ import datetime as dt
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -27,8 +29,14 @@ from pyspark.sql import functions as F
 
 from claimforge.llm.frames import free_name, lookup, run_folder, stored, without
 
+# Members that a package is written with; in packages of others, any archive and index in these folders is read.
 ARCHIVE = "archive/data.warc.gz"
 INDEX = "indexes/index.cdxj"
+ARCHIVES = re.compile(r"archive/([^/]+\.warc\.gz)")
+INDEXES = re.compile(r"indexes/[^/]+\.cdxj?(\.gz)?")
+
+# Most tasks that read ranges at once.
+READ_TASKS = 10_000
 
 # Compressed bytes that one request reads, and that one task holds at a time.
 RANGE_BYTES = 8 << 20
@@ -69,18 +77,22 @@ def warc_record(key: object, url: str | None, payload: bytes, refers_to: object,
 
 
 def parse_record(member: bytes) -> dict[str, object]:
-    """Fields of a record as in ``RECORD_SCHEMA``; a payload that doesn't match its digest is an error."""
+    """Fields of a record as in ``RECORD_SCHEMA``; a payload that doesn't match its digest is an error.
+
+    The HTTP head may leave out the length, and the record the digest of its payload.
+    """
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    headers = dict(re.split(r":\s*", line, maxsplit=1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
-    length = next(int(v) for n, _, v in (h.partition(": ") for h in http.decode().split("\r\n")) if n == "Content-Length")
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    declared = re.search(rb"(?im)^Content-Length:\s*(\d+)", http)
+    length = int(declared.group(1)) if declared else len(payload)
+    digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or base32_sha1(payload)
     response = headers["WARC-Type"] == "response"
     if response and (len(payload) != length or base32_sha1(payload) != digest):
         raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
 
     def name(header: str) -> str | None:
-        return headers[header][1 + len(RECORD_NAME) : -1] or None if header in headers else None
+        return headers[header].strip("<>").removeprefix(RECORD_NAME) or None if header in headers else None
 
     return {
         "record_id": name("WARC-Record-ID"), "record_type": headers["WARC-Type"], "refers_to": name("WARC-Refers-To"),
@@ -141,11 +153,36 @@ def list_members(package: pa.NativeFile) -> list[Member]:
     return members
 
 
-def read_member(package: pa.NativeFile, members: list[Member], name: str) -> Member:
-    member = next(m for m in members if m.name == name)
-    if member.method != zipfile.ZIP_STORED:
-        raise ValueError(f"{name} is compressed and can't be read by ranges")
-    return member
+def index_line(url: str | None, date: str, offset: int, record: bytes) -> str:
+    """A CDXJ line: the URL with its host reversed, the time, and where the record lies."""
+    try:
+        parts = urlsplit(url or "")
+        place = f"{','.join(reversed((parts.hostname or '').split('.')))}){parts.path or '/'}"
+    except ValueError:  # no valid address
+        place = ")/"
+    entry = {"url": url, "filename": ARCHIVE.rsplit("/", 1)[1], "offset": str(offset), "length": str(len(record))}
+    return f"{quote(place.lower(), safe='/,)')} {re.sub('[^0-9]', '', date)} {json.dumps(entry)}"
+
+
+def record_places(package: pa.NativeFile) -> Iterator[list[tuple[int, int]]]:
+    """(start, length) of the response and revisit records of every archive in a package, in order, by its indexes."""
+    members = list_members(package)
+    archives = {found.group(1): m for m in members if (found := ARCHIVES.fullmatch(m.name))}
+    places: dict[str, set[tuple[int, int]]] = {name: set() for name in archives}
+    for member in members:
+        if not (found := INDEXES.fullmatch(member.name)):
+            continue
+        data = package.read_at(member.size, member.start)
+        data = zlib.decompress(data, -zlib.MAX_WBITS) if member.method == zipfile.ZIP_DEFLATED else data
+        for line in (gzip.decompress(data) if found.group(1) else data).splitlines():
+            if b"{" in line:
+                entry = json.loads(line[line.index(b"{") :])
+                name = entry.get("filename", next(iter(archives), "")).rsplit("/", 1)[-1]
+                places[name].add((archives[name].start + int(entry["offset"]), int(entry["length"])))
+    for name, found in places.items():
+        if archives[name].method != zipfile.ZIP_STORED:
+            raise ValueError(f"{name} is compressed and can't be read by ranges")
+        yield sorted(found)
 
 
 def write_packages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", min_revisit_bytes: int = 0) -> DataFrame:
@@ -188,7 +225,7 @@ def write_packages(pages: DataFrame, key: str = "page_id", url: str = "url", pag
                     for fields in zip(*(batch.column(c) for c in ("key", "url", "payload", "refers_to"))):
                         record = warc_record(*(f.as_py() for f in fields), date)
                         archive.write(record)
-                        index.append(json.dumps({"offset": place, "length": len(record)}))
+                        index.append(index_line(fields[1].as_py(), date, place, record))
                         place += len(record)
                     batch = next(batches, None)
             package.writestr(INDEX, "\n".join(index))
@@ -201,28 +238,28 @@ def write_packages(pages: DataFrame, key: str = "page_id", url: str = "url", pag
 def read_packages(spark: SparkSession, packages: DataFrame, with_payload: bool = True) -> DataFrame:
     """Records of all packages in the column ``path``, as in ``RECORD_SCHEMA``.
 
-    The directories and indexes give the records' places; neighbouring records are
-    then read as ranges of about ``RANGE_BYTES``, spread over all tasks.
+    The directories and indexes (CDXJ lines) give the records' places; neighbouring
+    records are then read as ranges of about ``RANGE_BYTES``, spread over as many tasks.
+    An empty table gives no rows.
     """
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 storage, target = open_storage(path)
+                groups: list[list[tuple[int, int]]] = []
                 with storage.open_input_file(target) as package:
-                    members = list_members(package)
-                    archive, index = read_member(package, members, ARCHIVE), read_member(package, members, INDEX)
-                    places = [json.loads(line) for line in package.read_at(index.size, index.start).splitlines()]
-                groups, size = [[]], 0
-                for place in places:
-                    if size + place["length"] > RANGE_BYTES and groups[-1]:
-                        groups.append([])
-                        size = 0
-                    groups[-1].append(place)
-                    size += place["length"]
+                    for places in record_places(package):
+                        end = size = None
+                        for start, length in places:
+                            if start != end or size + length > RANGE_BYTES:
+                                groups.append([])
+                                size = 0
+                            groups[-1].append((start, length))
+                            end, size = start + length, size + length
                 yield pa.RecordBatch.from_pydict({
-                    "path": [path] * len(groups),
-                    "start": pa.array([archive.start + g[0]["offset"] for g in groups], pa.int64()),
-                    "lengths": pa.array([[p["length"] for p in g] for g in groups], pa.list_(pa.int64())),
+                    "path": pa.array([path] * len(groups), pa.string()),
+                    "start": pa.array([g[0][0] for g in groups], pa.int64()),
+                    "lengths": pa.array([[length for _, length in g] for g in groups], pa.list_(pa.int64())),
                 })
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,4 +284,5 @@ def read_packages(spark: SparkSession, packages: DataFrame, with_payload: bool =
 
     tasks = spark.sparkContext.defaultParallelism
     places = packages.select("path").repartition(tasks).mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInArrow(records, RECORD_SCHEMA)
+    places = stored(places, "record-places")
+    return places.repartition(min(READ_TASKS, max(1, places.count())), "path", "start").mapInArrow(records, RECORD_SCHEMA)

@@ -76,8 +76,8 @@ COPIED = 0.5
 COPIED_WITH_TEMPLATE = 0.75
 EVERYWHERE = 0.9
 
-# Levels that element paths tell apart; unclosed elements can nest without end.
-DEEPEST = 40
+# Characters of an element path that are kept as they are; unclosed elements can nest without end.
+LONGEST_PATH = 1000
 
 # Fewest tokens of a class that can be a template's.
 MIN_CLASS = 3
@@ -86,6 +86,10 @@ MIN_CLASS = 3
 BROADCAST_TEMPLATES = 20_000
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=10).hexdigest()
+
+
 class Block(NamedTuple):
     """A run of text without a block boundary: the path of its element, what that is part of, and the text."""
 
@@ -101,6 +105,7 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
     blocks: list[Block] = []
     elements: Counter = Counter()
     open_elements = [("", "", False, False)]  # tag, path, part of the content, part of the furniture
+    number_open: Counter = Counter()  # by tag, so that an end tag without a start is no search
     parts: list[str] = []
 
     def end_block() -> None:
@@ -126,16 +131,21 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
             pass
         elif closing:
             end_block()
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), None)
-            if depth:
-                del open_elements[depth:]
+            while number_open[tag]:
+                closed = open_elements.pop()[0]
+                number_open[closed] -= 1
+                if closed == tag:
+                    break
         else:
             end_block()
             if tag in SELF_CLOSING and open_elements[-1][0] == tag:
                 open_elements.pop()
+                number_open[tag] -= 1
             _, path, content, furniture = open_elements[-1]
-            if len(open_elements) <= DEEPEST:
-                path += f"/{tag}" + (f".{re.sub('[0-9/]+', '0', names)}" if names else "")
+            path += f"/{tag}" + (f".{re.sub('[0-9/]+', '0', names)}" if names else "")
+            if len(path) > LONGEST_PATH:
+                path = f"/{digest(path)}"
+            number_open[tag] += 1
             open_elements.append((tag, path, content or tag in CONTENT, furniture or marked or tag in FURNITURE))
             elements[path] += 1
     parts.append(html.unescape(page[position:]))
@@ -146,7 +156,7 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
 def text_token(block: Block) -> str:
     """Name of a text: whether it is furniture (~), in a content element (=) or neither (#), and a digest of where it stands and what it says."""
     kind = "~" if block.furniture else "=" if block.content else "#"
-    return kind + hashlib.blake2b(f"{block.path}\n{block.text}".encode("utf-8", "surrogatepass"), digest_size=10).hexdigest()
+    return kind + digest(f"{block.path}\n{block.text}")
 
 
 def page_tokens(page: str | None) -> dict[str, tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 from claimforge.llm.line_rules import clean_lines
@@ -52,3 +53,9 @@ def test_clashing_columns_and_empty_tables(spark):
     out = clean_lines(docs)
     assert out.first()["n_words"] == 60 and out.first()["_words"] == "mine"
     assert clean_lines(docs.limit(0)).count() == 0
+
+
+def test_a_long_run_of_marks_is_read_once(spark):
+    started = time.monotonic()
+    row = clean_lines(documents(spark, ["-" * 1_000_000 + "a", "sale!! free*** a-b ok--", prose(1, 60)])).collect()
+    assert time.monotonic() - started < 30 and [r.n_lines_removed for r in row] == [0, 1, 0]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
 import zipfile
 
 import pyarrow.fs
@@ -48,3 +50,27 @@ def test_directory_reader_handles_zip64(tmp_path, monkeypatch):
         package.comment = b"a comment at the end"
     with pyarrow.fs.LocalFileSystem().open_input_file(path) as package:
         assert {m.name: package.read_at(m.size, m.start) for m in list_members(package)} == contents
+
+
+def test_packages_of_others_are_read(spark, tmp_path):
+    # A made-up package: other names, two archives, a compressed index, ids and lines as other tools write them.
+    def record(i, body, kind="response"):
+        http = f"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n{body}".encode()
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nWARC-Target-URI: http://a.example/{i}\r\nContent-Length: {len(http)}\r\n\r\n"
+        return gzip.compress(head.encode() + http + b"\r\n\r\n")
+
+    path, lines = str(tmp_path / "other.wacz"), []
+    with zipfile.ZipFile(path, "w") as package:
+        for name, ids in (("rec-1.warc.gz", (1, 2)), ("rec-2.warc.gz", (3,))):
+            data = gzip.compress(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+            for i in ids:
+                member = record(i, f"body {i}")
+                lines.append(f"example,a)/{i} 20240102030405 " + json.dumps({"offset": str(len(data)), "length": str(len(member)), "filename": name}))
+                data += member
+            package.writestr(f"archive/{name}", data)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()), zipfile.ZIP_DEFLATED)
+        package.writestr("datapackage.json", "{}")
+    got = read_packages(spark, spark.createDataFrame([(path,)], "path string")).collect()
+    assert {(r.record_id, r.record_type, r.url, bytes(r.payload)) for r in got} == {
+        (f"urn:uuid:{i}", "response", f"http://a.example/{i}", f"body {i}".encode()) for i in (1, 2, 3)
+    }

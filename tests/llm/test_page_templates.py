@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from claimforge.llm.page_templates import extract_main_text, parse_blocks
 
 SHELL = (
@@ -86,3 +88,13 @@ def test_near_copies_of_a_story_keep_what_they_share(spark):
     found = texts(spark, pages)
     assert found[:8] == ["\n".join(s) for s in copies + others]
     assert all("\n".join(s) in t for s, t in zip(copies, found[8:]))
+
+
+def test_deep_places_differ_and_unclosed_elements_are_cheap():
+    def place(depth):
+        return next(b.path for b in parse_blocks("<div>" * depth + "text")[0])
+
+    assert len({place(d) for d in (39, 40, 50, 60, 400, 401)}) == 6
+    started = time.monotonic()
+    blocks, elements = parse_blocks("<section>text</div>" * 100_000)
+    assert len(blocks) == sum(elements.values()) == 100_000 and time.monotonic() - started < 20
