@@ -72,6 +72,7 @@ class ItemSketches(NamedTuple):
 
     shingle: int
     containment: float
+    lengths: list[int]  # words of the shingles: ``shingle``, and those of the items that are shorter as a whole
     shingles: list[list[str]]  # per item, each with a space on both sides
     numbers: list[int]  # per item, its number in the caller's list
     values: np.ndarray  # hashes of all sketches, sorted
@@ -83,12 +84,15 @@ class ItemSketches(NamedTuple):
         shingles: list[list[str]] = []
         numbers: list[int] = []
         partitions: dict[int, list[tuple[int, np.ndarray]]] = {}
+        lengths: set[int] = set()
         for number, text in enumerate(texts):
             words = normalised_words(text)
-            own = dict.fromkeys(f" {' '.join(words[i : i + shingle])} " for i in range(len(words) - shingle + 1))
+            length = min(shingle, len(words))
+            own = dict.fromkeys(f" {' '.join(words[i : i + length])} " for i in range(len(words) - length + 1 if words else 0))
             if own:
+                lengths.add(length)
                 partitions.setdefault(len(own).bit_length(), []).append(
-                    (len(shingles), np.unique(shingle_hashes(words, hashes, shingle)))
+                    (len(shingles), np.unique(shingle_hashes(words, hashes, length)))
                 )
                 shingles.append(list(own))
                 numbers.append(number)
@@ -101,12 +105,12 @@ class ItemSketches(NamedTuple):
                 owners.append(np.full(len(own[:length]), item))
         every, owner = np.concatenate(values), np.concatenate(owners)
         order = np.argsort(every, kind="stable")
-        return cls(shingle, containment, shingles, numbers, every[order], owner[order])
+        return cls(shingle, containment, sorted(lengths), shingles, numbers, every[order], owner[order])
 
     def matches(self, text: str | None, hashes: WordHashes) -> Iterator[tuple[int, int, int]]:
         """(item number, shingles of the item, how many of them are in the text) for every contained item."""
         words = normalised_words(text)
-        own = shingle_hashes(words, hashes, self.shingle)
+        own = np.concatenate([np.zeros(0, np.uint64), *(shingle_hashes(words, hashes, n) for n in self.lengths)])
         if not len(own) or not len(self.values):
             return
         place = np.minimum(np.searchsorted(self.values, own), len(self.values) - 1)
@@ -139,8 +143,8 @@ def find_contained_items(
     passes of about ``WORDS_PER_PASS`` words, each finished before the next begins, and
     repeated texts only once, so any number of them can be searched for with bounded memory.
 
-    Null texts, and texts shorter than a shingle, contain nothing and are contained
-    in nothing.  Repeated rows on either side give repeated pairs.  Empty tables
+    An item shorter than a shingle is searched for as a whole, in one piece.  Texts that
+    are null or without words contain nothing and are contained in nothing.  Repeated rows on either side give repeated pairs.  Empty tables
     give no rows.
     """
     known = items.select(F.col(f"`{item_key}`").alias("item"), F.col(f"`{item_text}`").alias("item_text")).filter("item_text IS NOT NULL")

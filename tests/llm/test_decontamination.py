@@ -81,3 +81,11 @@ def test_repeated_items_are_collected_once_and_passes_end_one_by_one(spark, monk
     got = find_contained_items(documents(spark, items[:2]), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(d, d + 6 * k) for d in range(2) for k in range(3)]
     assert len(most) > 1 and max(most) == 1 and sorted(built) == sorted(items)
+
+
+def test_items_shorter_than_a_shingle_are_found_as_a_whole(spark):
+    items = ["Blue whale song", "blue", "", "!?", prose(3, 20), "whale song sung by"]
+    texts = ["The blue whale: song", "a blue, whale song.", "bluewhale song", "Blue whale song", "whale song sung", prose(3, 20), ""]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in find_contained_items(documents(spark, texts), bench).collect()}
+    assert got == {(0, 0), (1, 0), (3, 0), (0, 1), (1, 1), (3, 1), (5, 4)}
