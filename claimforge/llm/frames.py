@@ -13,8 +13,9 @@ from claimforge.session import checkpoint_dir
 # A word is a run of anything but ASCII white space (space, tab, line feed, vertical tab, form feed, return).
 WORD_RE = r"[^\x20\x09-\x0D]+"
 
-# Largest lookup table, in rows, that is sent whole to every executor.
+# Largest lookup table, in rows and in bytes of its values as text, that is sent whole to every executor.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 # Keys that are joined by broadcast because each holds more than this part of all rows.
 HOT_KEYS = 1_000
@@ -72,16 +73,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup(df: DataFrame, table: DataFrame, keys: list[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough for every executor; its bytes are only measured if it has few rows."""
+    if table.count() > BROADCAST_ROWS:
+        return False
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in table.columns])))
+    return (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def lookup(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Left join with a stored table that has one row per key; null keys match null keys.
 
-    The table is counted first.  A small one is broadcast.  A larger one is
+    The table is measured first.  A small one is broadcast.  A larger one is
     copied once per salt, so that the rows of one hot key go to several tasks.
     """
     left = {k: free_name(df, f"left_{k}") for k in keys}
     df = df.withColumnsRenamed({k: n for k, n in left.items()})
     match = [F.col(n).eqNullSafe(F.col(k)) for k, n in left.items()]
-    if table.count() <= broadcast_rows:
+    if fits_broadcast(table):
         joined = df.join(F.broadcast(table), match, "left")
     else:
         salt, other = free_name(df, "salt"), free_name(df, "table_salt")

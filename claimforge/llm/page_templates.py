@@ -2,9 +2,10 @@
 
 Markup elements and fixed texts that the template puts on pages occur on the
 same pages.  Tokens of one host with the same occurrence vector form an
-equivalence class, and the frequent classes make up the template, inside articles
-as well as around them.  What the template leaves open are its slots, and the slots
-outside menus and other furniture hold the page's own text.
+equivalence class.  The most frequent class is the frame of the template: its tokens,
+in the order that they have on the pages, cut every page into slots.  The other frequent classes are nested into the slots where
+the host's pages have them, inside articles as well as around them.  Whatever else
+stands in the slots outside menus and other furniture is the page's own text.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -82,8 +84,8 @@ LONGEST_PATH = 1000
 # Fewest tokens of a class that can be a template's.
 MIN_CLASS = 3
 
-# Most templates, of some hundred bytes each, that are sent to every executor.
-BROADCAST_TEMPLATES = 20_000
+# A text belongs to a slot if it stands there on this share of the pages that have it in its most usual slot.
+PLACED = 0.2
 
 
 def digest(text: str) -> str:
@@ -91,12 +93,13 @@ def digest(text: str) -> str:
 
 
 class Block(NamedTuple):
-    """A run of text without a block boundary: the path of its element, what that is part of, and the text."""
+    """A run of text without a block boundary: the path of its element, what that is part of, the text, and how many paths came before."""
 
     path: str
     content: bool
     furniture: bool
     text: str
+    after: int
 
 
 def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
@@ -112,7 +115,7 @@ def parse_blocks(page: str | None) -> tuple[list[Block], Counter]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            blocks.append(Block(*open_elements[-1][1:], text))
+            blocks.append(Block(*open_elements[-1][1:], text, len(elements)))
 
     position = 0
     while match := MARKUP.search(page, position):
@@ -159,13 +162,50 @@ def text_token(block: Block) -> str:
     return kind + digest(f"{block.path}\n{block.text}")
 
 
-def page_tokens(page: str | None) -> dict[str, tuple[int, int]]:
-    """Tokens a template could consist of, with their numbers and lengths.
+def ordered_tokens(page: str | None) -> list[tuple[str, int, Block | None]]:
+    """Tokens a template could consist of, in page order, with their numbers and blocks.
 
-    Element paths have no length; texts are there (1) or not.  The empty token is on every page.
+    An element path comes once, where it first opens, with the number of its elements.
+    A text comes wherever it stands; its first token has number 1 and its repeats 0.
     """
     blocks, elements = parse_blocks(page)
-    return {"": (1, 0)} | {path: (n, 0) for path, n in elements.items()} | {text_token(b): (1, len(b.text)) for b in blocks}
+    paths = [("/" + digest(path), number, None) for path, number in elements.items()]
+    tokens: list[tuple[str, int, Block | None]] = []
+    seen: set[str] = set()
+    opened = 0
+    for block in blocks:
+        token = text_token(block)
+        tokens += [*paths[opened : block.after], (token, int(token not in seen), block)]
+        opened = block.after
+        seen.add(token)
+    return tokens + paths[opened:]
+
+
+def slots_of(tokens: list[str], frame: list[str]) -> Iterator[str]:
+    """For each token of a page, its slot: the frame token that last cut the page before it, or an empty name at the start.
+
+    The page is cut at the longest run of tokens that come in the frame's order, so
+    a story that repeats words of the frame doesn't shift the slots.
+    """
+    rank = {token: i for i, token in enumerate(frame)}
+    ranks: list[int] = []  # smallest last rank of a run of each length, and its place on the page
+    places: list[int] = []
+    previous: dict[int, int] = {}
+    for place, token in enumerate(tokens):
+        if token in rank:
+            length = bisect_left(ranks, rank[token])
+            previous[place] = places[length - 1] if length else -1
+            ranks[length : length + 1] = [rank[token]]
+            places[length : length + 1] = [place]
+    cuts, last = set(), places[-1] if places else -1
+    while last >= 0:
+        cuts.add(last)
+        last = previous[last]
+    slot = ""
+    for place, token in enumerate(tokens):
+        yield slot
+        if place in cuts:
+            slot = token
 
 
 def share_of(common: set[str], texts: dict[str, int]) -> float:
@@ -189,24 +229,26 @@ def is_copy(texts: dict[str, int], common: set[str], everywhere: set[str]) -> bo
 
 
 def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """One row per host with a template: its ``fixed`` texts, as tokens.
+    """One row per host with a template: the tokens of its ``frame``, and its ``fixed`` texts as slot and token.
 
     A token's occurrence vector, one number per page of the host, is compared by
     its fingerprint: the sum of the hashes of (page, number).  Sums are formed
     before the shuffle, so a host with a third of all pages is no bottleneck.
+    Tokens of a class are on the same pages, so the sums of their places tell their order.
     All copies of a host's stories together count as one page, so that
-    fixed texts are those of pages which otherwise differ.
+    fixed texts are those of pages which otherwise differ.  A second pass over the
+    tokens finds the slots that the fixed texts stand in.
     """
     rows = pages.select(F.col(host).alias("host"), F.xxhash64(host, page, F.monotonically_increasing_id()).alias("page"), F.col(page).alias("html"))
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_tokens(h.as_py()) for h in batch.column("html")]
+            found = [[("", 1, None), *ordered_tokens(h.as_py())] for h in batch.column("html")]  # the empty token counts pages
             yield pa.RecordBatch.from_pydict({
                 "host": batch.column("host"), "page": batch.column("page"),
-                "token": pa.array([list(f) for f in found], pa.list_(pa.string())),
-                "number": pa.array([[n for n, _ in f.values()] for f in found], pa.list_(pa.int32())),
-                "length": pa.array([[n for _, n in f.values()] for f in found], pa.list_(pa.int32())),
+                "token": pa.array([[t for t, _, _ in f] for f in found], pa.list_(pa.string())),
+                "number": pa.array([[n for _, n, _ in f] for f in found], pa.list_(pa.int32())),
+                "length": pa.array([[len(b.text) if b else 0 for _, _, b in f] for f in found], pa.list_(pa.int32())),
             })
 
     @F.arrow_udf("boolean")
@@ -216,6 +258,13 @@ def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
             [is_copy(dict(zip(t.as_py(), n.as_py())), set(c.as_py() or ()), set(e.as_py() or ())) for t, n, c, e in rows], pa.bool_()
         )
 
+    @F.arrow_udf("array<struct<token:string,slot:string>>")
+    def places(token: pa.Array, frame: pa.Array, texts: pa.Array) -> pa.Array:
+        found = []
+        for t, f, known in zip(token.to_pylist(), frame.to_pylist(), map(set, texts.to_pylist())):
+            found.append([{"token": a, "slot": b} for a, b in {p for p in zip(t, slots_of(t, f)) if p[0] in known}])
+        return pa.array(found, pa.list_(pa.struct([("token", pa.string()), ("slot", pa.string())])))
+
     def frequent(supports: DataFrame, name: str) -> DataFrame:
         supports = stored(supports.filter(F.col("support") >= MIN_PAGES), name)
         sizes = supports.filter("token = ''").select("host", F.col("support").alias("pages"))
@@ -224,7 +273,7 @@ def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
     tokens = stored(
         rows.mapInArrow(tokens_of, "host string, page long, token array<string>, number array<int>, length array<int>"), "page-tokens"
     )
-    texts = tokens.select("host", F.explode("token").alias("token")).filter("token = '' OR token LIKE '=%' OR token LIKE '#%'")
+    texts = tokens.select("host", F.explode(F.array_distinct("token")).alias("token")).filter("token = '' OR token LIKE '=%' OR token LIKE '#%'")
     common = (
         frequent(texts.groupBy("host", "token").agg(F.count("*").alias("support")), "common-texts")
         .groupBy("host").agg(
@@ -232,34 +281,58 @@ def deduce_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
             F.collect_list(F.when(F.col("support") >= F.col("pages") * EVERYWHERE, F.col("token"))).alias("everywhere"),
         )
     )
-    marked = lookup(tokens, stored(common, "common-texts-by-host"), ["host"], broadcast_rows=BROADCAST_TEMPLATES)
+    marked = lookup(tokens, stored(common, "common-texts-by-host"), ["host"])
     classes = (
         frequent(
             marked.withColumn("copy", copied("token", "length", "common", "everywhere").cast("int"))
-            .select("host", "page", "copy", F.explode(F.arrays_zip("token", "number")).alias("found"))
+            .select("host", "page", "copy", F.posexplode(F.arrays_zip("token", "number")).alias("place", "found"))
+            .filter("found.number > 0")
             .groupBy("host", "found.token")
             .agg(
                 (F.sum(1 - F.col("copy")) + F.max("copy")).alias("support"),
                 F.sum(F.xxhash64("page", "found.number").cast("decimal(38,0)")).alias("vector"),
+                F.sum("place").alias("place"),
             ),
             "token-supports",
         )
-        .groupBy("host", "support", "vector").agg(F.collect_list("token").alias("tokens"))
+        .groupBy("host", "support", "vector").agg(F.array_sort(F.collect_list(F.struct("place", "token")))["token"].alias("tokens"))
         .filter(F.size("tokens") >= MIN_CLASS)
     )
-    template = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    return template.select("host", F.filter("tokens", lambda t: t.startswith("#") | t.startswith("=")).alias("fixed"))
+    frames = stored(
+        classes.groupBy("host").agg(
+            F.max(F.struct("support", F.size("tokens"), "tokens"))["tokens"].alias("frame"),
+            F.filter(F.flatten(F.collect_list("tokens")), lambda t: t.startswith("#") | t.startswith("=")).alias("texts"),
+        ),
+        "template-frames",
+    )
+    placed = (
+        lookup(tokens.select("host", "token"), frames, ["host"]).filter(F.size("texts") > 0)
+        .select("host", F.explode(places("token", "frame", "texts")).alias("place"))
+        .groupBy("host", "place").agg(F.count("*").alias("n"))
+        .groupBy("host", "place.token").agg(F.max("n").alias("most"), F.collect_list(F.struct("n", "place.slot")).alias("slots"))
+        .select("host", "token", F.explode(F.filter("slots", lambda s: s["n"] >= F.col("most") * PLACED)["slot"]).alias("slot"))
+        .groupBy("host").agg(F.collect_list(F.concat("slot", "token")).alias("fixed"))
+    )
+    return lookup(frames.select("host", "frame"), stored(placed, "placed-texts"), ["host"]).select(
+        "host", "frame", F.coalesce("fixed", F.array().cast("array<string>")).alias("fixed")
+    )
 
 
-def fill_of_slots(page: str | None, fixed: list[str] | None) -> str:
+def fill_of_slots(page: str | None, frame: list[str] | None, fixed: list[str] | None) -> str:
     """Text that a page puts into the slots of its host's template.
 
-    ``fixed`` is None for a host without a template.  The page's content elements
+    ``frame`` is None for a host without a template.  The page's content elements
     are used then, or else everything that is no furniture.
     """
-    blocks = [b for b in parse_blocks(page)[0] if not b.furniture]
-    known = set(fixed or ())
-    chosen = [b for b in blocks if text_token(b) not in known] if fixed is not None else []
+    chosen = []
+    if frame is None:
+        blocks = parse_blocks(page)[0]
+    else:
+        tokens, known = ordered_tokens(page), set(fixed or ())
+        blocks = [b for _, _, b in tokens if b]
+        slots = slots_of([t for t, _, _ in tokens], frame)
+        chosen = [b for (t, _, b), slot in zip(tokens, slots) if b and not b.furniture and slot + t not in known]
+    blocks = [b for b in blocks if not b.furniture]
     chosen = chosen or [b for b in blocks if b.content] or blocks
     return "\n".join(b.text for b in chosen)
 
@@ -275,18 +348,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     A host with too few pages for a template is read by element names alone.
     Input columns named ``text`` or ``n_chars`` are replaced.
     """
-    host, fixed = (free_name(pages, n) for n in ("host", "fixed"))
+    host, frame, fixed = (free_name(pages, n) for n in ("host", "frame", "fixed"))
     address = F.regexp_extract(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
     hosted = pages.withColumn(host, F.lower(address))
-    templates = stored(deduce_templates(hosted, host, page).toDF(host, fixed), "templates")
+    templates = stored(deduce_templates(hosted, host, page).toDF(host, frame, fixed), "templates")
 
     @F.arrow_udf("string")
-    def main_text(page: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([fill_of_slots(p.as_py(), f.as_py()) for p, f in zip(page, fixed)], pa.string())
+    def main_text(page: pa.Array, frame: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([fill_of_slots(*(v.as_py() for v in row)) for row in zip(page, frame, fixed)], pa.string())
 
     return (
-        without(lookup(hosted, templates, [host], broadcast_rows=BROADCAST_TEMPLATES), "text", "n_chars")
-        .withColumn("text", main_text(F.col(f"`{page}`"), fixed))
+        without(lookup(hosted, templates, [host]), "text", "n_chars")
+        .withColumn("text", main_text(F.col(f"`{page}`"), frame, fixed))
         .withColumn("n_chars", F.length("text").cast("long"))
-        .drop(host, fixed)
+        .drop(host, frame, fixed)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.frames import free_name, lookup, run_folder, without
+from claimforge.llm.frames import free_name, lookup, run_folder, stored, without
 
 # Bytes of text per bucket; a task holds one bucket at a time.
 BUCKET_BYTES = 16 << 20
@@ -100,7 +100,7 @@ def shuffle_into_shards(
         .withColumn(offset, F.coalesce(F.sum(offset).over(before), F.lit(0)))
     )
     return (
-        lookup(written, offsets, ["shard", bucket])
+        lookup(written, stored(offsets, "shard-offsets"), ["shard", bucket])
         .withColumn("slot", (F.col(offset) + F.col(place)).cast("long"))
         .drop(bucket, place, offset)
     )

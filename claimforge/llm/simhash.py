@@ -22,6 +22,9 @@ FRONTIER = 1 << 18
 # Fingerprints of one block value that one task indexes; larger groups are cut into cells of pairs of parts.
 PART_SIZE = 50_000
 
+# Columns that name a cell: a block of bits, its value, and the two parts of the group that meet in it.
+CELL = ["block", "value", "low", "high"]
+
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -128,7 +131,7 @@ def near_links(cells: pd.DataFrame, distance: int) -> pd.DataFrame:
     Only a spanning forest is returned, at most one link per entry, not every pair.
     """
     prints = cells["print"].to_numpy(np.int64).view(np.uint64)
-    group = pd.factorize(pd.MultiIndex.from_frame(cells[["block", "value", "low", "high"]]))[0] if len(cells) else np.zeros(0, int)
+    group = pd.factorize(pd.MultiIndex.from_frame(cells[CELL]))[0] if len(cells) else np.zeros(0, int)
     order = np.lexsort((gray_rank(prints), group))
     prints, group = prints[order], group[order]
     if not len(prints):
@@ -143,13 +146,32 @@ def near_links(cells: pd.DataFrame, distance: int) -> pd.DataFrame:
     return pd.DataFrame({"a": signed[linked], "b": signed[root[linked]]})
 
 
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroup rows sorted by cell so that no cell is torn apart.
+
+    Small cells come many at once.  At most about ``PART_SIZE`` rows and one cell are held.
+    """
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PART_SIZE:
+            rows = pd.concat(held, ignore_index=True)
+            last = (rows[CELL] == rows[CELL].iloc[-1]).all(axis=1).to_numpy().argmax()
+            if last:
+                yield rows[:last]
+            held = [rows[last:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct fingerprints (long column ``print``) at most ``distance`` bits apart.
 
     Two such fingerprints agree in at least one of ``distance + 1`` blocks of bits,
     so they meet in that block's group.  A group larger than ``PART_SIZE`` is cut
     into parts by hash, and every pair of parts becomes a cell of its own, so no
-    task holds a whole large group and no pair is missed.
+    task holds a whole large group and no pair is missed.  A task indexes its cells
+    one after another, so its memory doesn't grow with the number of fingerprints.
     """
     blocks = distance + 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -171,13 +193,12 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         entries.withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("print", "block", "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .repartition("block", "value", "low", "high")
+        .repartition(*CELL).sortWithinPartitions(*CELL)
     )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(batches)
-        if held:
-            yield near_links(pd.concat(held), distance)
+        for whole in whole_cells(batches):
+            yield near_links(whole, distance)
 
     return cells.mapInPandas(find, "a long, b long")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import time
+from collections import Counter
 
 from claimforge.llm.page_templates import extract_main_text, parse_blocks
 
@@ -98,3 +100,68 @@ def test_deep_places_differ_and_unclosed_elements_are_cheap():
     started = time.monotonic()
     blocks, elements = parse_blocks("<section>text</div>" * 100_000)
     assert len(blocks) == sum(elements.values()) == 100_000 and time.monotonic() - started < 20
+
+
+def slow_main_text(pages):
+    """The deduction with plain occurrence vectors, for one host whose stories all differ."""
+    sequences = []
+    for page in pages:
+        blocks, elements = parse_blocks(page)
+        marks, opened = [(path, None) for path in elements], 0
+        order = []
+        for b in blocks:
+            order += [*marks[opened : b.after], ((b.path, b.text), b)]
+            opened = b.after
+        sequences.append(order + marks[opened:])
+    vectors = {}
+    for i, (page, order) in enumerate(zip(pages, sequences)):
+        elements = parse_blocks(page)[1]
+        for token in {t for t, _ in order}:
+            vectors.setdefault(token, [0] * len(pages))[i] = elements[token] if isinstance(token, str) else 1
+    classes = {}
+    for token, vector in vectors.items():
+        if sum(map(bool, vector)) >= max(3, len(pages) / 2):
+            classes.setdefault(tuple(vector), set()).add(token)
+    classes = {v: c for v, c in classes.items() if len(c) >= 3}
+    frame = classes[max(classes, key=lambda v: (sum(map(bool, v)), len(classes[v])))]
+    frame = sorted(frame, key=lambda token: sum([t for t, _ in order].index(token) for order in sequences))
+    fixed = set().union(*classes.values())
+
+    def slots(order):
+        runs = {}  # longest run of frame tokens in their order that ends at each place
+        for i, (token, _) in enumerate(order):
+            if token in frame:
+                runs[i] = max((r for j, r in runs.items() if frame.index(order[j][0]) < frame.index(token)), key=len, default=[]) + [i]
+        cuts, slot = max(runs.values(), key=len), None
+        for i, (token, block) in enumerate(order):
+            yield slot, token, block
+            slot = token if i in cuts else slot
+
+    seen_in = Counter(place for order in sequences for place in {(s, t) for s, t, b in slots(order) if b and t in fixed})
+    most = {t: max(n for (_, u), n in seen_in.items() if u == t) for _, t in seen_in}
+    return [
+        "\n".join(b.text for s, t, b in slots(order) if b and not b.furniture and not seen_in[s, t] >= most.get(t, 1e9) * 0.2)
+        for order in sequences
+    ]
+
+
+def test_nested_classes_match_plain_occurrence_vectors(spark):
+    rng = random.Random(4)
+    hosts = []
+    for _ in range(4):
+        pages = []
+        for i in range(12):
+            story = "".join(f"<p>Sentence {i} {k} {rng.random()}</p>" for k in range(rng.randint(1, 5)))
+            offer = "<section><b>Members</b><div>Join us</div><div>Read all stories</div></section>" if rng.random() < 0.7 else ""
+            echo = "<div>Contact the editors</div>" if i == 3 else ""
+            pages.append(
+                f"<html><body><div>All topics</div><h1>Title {i}</h1>{echo}{story}{offer}<h2>About</h2>"
+                "<div>Contact the editors</div><div>Imprint</div></body></html>"
+            )
+        hosts.append(pages)
+    found = texts(spark, [(f"http://h{h}.example/{i}", p) for h, pages in enumerate(hosts) for i, p in enumerate(pages)])
+    assert found == [t for pages in hosts for t in slow_main_text(pages)]
+    for i, text in enumerate(found):
+        lines = text.split("\n")
+        assert lines[0] == f"Title {i % 12}" and all(t.startswith("Sentence") for t in lines[1 + (i % 12 == 3) :])
+        assert ("Contact the editors" in lines) == (i % 12 == 3)  # the page's own text, though the template has it elsewhere

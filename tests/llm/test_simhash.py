@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from claimforge.llm import simhash
@@ -74,6 +75,17 @@ def test_index_search_finds_every_close_pair():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(close))))
 
 
+def test_cells_stay_whole_and_few_rows_are_held(monkeypatch):
+    monkeypatch.setattr(simhash, "PART_SIZE", 10)
+    sizes = [3, 1, 25, 2, 9, 1, 1, 12]
+    values = np.repeat(np.arange(len(sizes)), sizes)
+    rows = pd.DataFrame({"print": np.arange(len(values)), "block": 0, "value": values, "low": 0, "high": 0})
+    pieces = list(simhash.whole_cells(rows[i : i + 4] for i in range(0, len(rows), 4)))
+    assert pd.concat(pieces)["print"].tolist() == rows["print"].tolist()
+    assert sum(p["value"].nunique() for p in pieces) == len(sizes) and max(map(len, pieces)) <= 25 + 10
+    assert list(simhash.whole_cells(iter([]))) == []
+
+
 def test_long_chains_and_stars_are_one_component(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long"))
