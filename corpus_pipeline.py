@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimforge.llm.decontamination import remove_contaminated
-from claimforge.llm.frames import stored
+from claimforge.llm.frames import free_name, stored
 from claimforge.llm.mixing import mix
 from claimforge.llm.quality_model import fit_quality_model, score_quality
 from claimforge.llm.queries import quality_training_rows, table
@@ -16,7 +17,9 @@ from claimforge.llm.simhash import keep_one_per_group
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts, fitted on the labelled documents of the folder."""
     model = fit_quality_model(quality_training_rows(spark, sf_dir, table(spark, sf_dir, "documents")))
-    return score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    row = free_name(docs, "row")
+    whole = docs.withColumn(row, F.struct(*[f"`{c}`" for c in docs.columns]))  # keeps columns that are named like a result
+    return score_quality(whole, model).filter("predicted = 1").select(f"{row}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
