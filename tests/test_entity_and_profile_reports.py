@@ -1,4 +1,4 @@
-"""Repeated company names, catalog rules on wide rows and changed cells of stored records, on small made-up rows."""
+"""Repeated company names, catalog rules on wide rows, changed cells of records and model requests, on small made-up rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import json
 
 from claimforge.operators.reports import duplicate_entity_names
 from claimforge.operators.reshape import validate_wide
+from claimforge.operators.responses import build_requests
 from claimforge.operators.stores import diff_records
 from claimforge.sources.tables import SCHEMAS
 from tests import builders as b
@@ -49,3 +50,21 @@ def test_only_changed_cells_of_stored_records_are_listed(spark):
     assert found == {
         (1, "headquarters_address", "Bergen", "Oslo"), (1, "annual_revenue", "5", None), (1, "incorporation_year", None, "1999"),
     }
+
+
+def test_requests_have_stable_keys_and_name_what_they_ask(spark):
+    plan = spark.createDataFrame([(2, "groq", 5, "not_integer")], "entity_id long, provider string, field_id long, issues string")
+    claims = spark.createDataFrame(
+        [(2, 1, p, 0, "5", "Basics", "Atomic", "Incorporation Year", v, p) for p, v in (("groq", "about 20"), ("gemini", "1999"))],
+        "entity_id long, source_rank int, provider string, row_pos int, raw_id string, category string, a_c string, "
+        "parameter string, value string, source string",
+    )
+    first, again = (build_requests(b.entities(spark, [1, 2]), plan, claims, b.small_catalog(spark)).collect() for _ in range(2))
+    assert sorted((r.kind, r.entity_id, r.provider) for r in first) == sorted(
+        [("generate", e, p) for e in (1, 2) for p in ("groq", "baseten", "gemini")] + [("repair", 2, "groq"), ("reconcile", 2, "groq")]
+    )
+    assert len({r.request_key for r in first}) == len(first) and {r.request_key for r in first} == {r.request_key for r in again}
+    prompts = {r.kind: r.prompt for r in first if r.entity_id == 2}
+    assert all("Company 2" in p for p in prompts.values())
+    assert "Incorporation Year" in prompts["repair"] and "not_integer" in prompts["repair"]
+    assert "about 20" in prompts["reconcile"] and "1999" in prompts["reconcile"]
