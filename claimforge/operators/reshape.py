@@ -32,12 +32,17 @@ def pivot_golden_wide(golden: DataFrame, catalog: Catalog) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("field_id", strip("value")))).alias("values"),
         F.first("company_name", ignorenulls=True).alias("company_name"),
     )
-    wide = per_entity.selectExpr("entity_id AS company_id", "company_name", *_wide_columns_sql(catalog))
-    if "name" in catalog.export_names:
-        wide = wide.withColumn(
-            "name", F.when(F.col("name") == "", strip(F.coalesce("company_name", F.lit("")))).otherwise(F.col("name"))
-        )
-    return wide.drop("company_name")
+    return _wide_records(per_entity.withColumnRenamed("entity_id", "company_id"), catalog).drop("company_name")
+
+
+def _wide_records(values: DataFrame, catalog: Catalog) -> DataFrame:
+    """``company_id``, ``company_name`` and the catalog's columns, from one map of field to value per company."""
+    wide = values.selectExpr("company_id", "company_name", *_wide_columns_sql(catalog))
+    if "name" not in catalog.export_names:
+        return wide
+    return wide.withColumn(
+        "name", F.when(F.col("name") == "", strip(F.coalesce("company_name", F.lit("")))).otherwise(F.col("name"))
+    )
 
 
 def unpivot_profiles(profiles: DataFrame, catalog: Catalog, source: str = "workbook") -> DataFrame:
@@ -70,28 +75,33 @@ def clean_value(value: Column, is_url: Column, is_email: Column, is_year: Column
     return F.when(is_missing(value), F.lit("")).otherwise(cleaned)
 
 
+def latest_exported_values(golden_exports: DataFrame, catalog: Catalog) -> DataFrame:
+    """The value of the last line (by ``line_no``) of each company and catalog field.
+
+    Lines with a blank company or an ID that is not a catalog field are dropped.
+    Repeats are collapsed with a partial aggregate, so a company with very many
+    repeated blocks costs no more than one block per map task.
+    """
+    lines = golden_exports.select(
+        strip("company_name").alias("company_name"),
+        ascii_int("id").alias("field_id"),
+        "line_no",
+        F.col("research_output").alias("value"),
+    ).filter((F.col("company_name") != "") & catalog.known(F.col("field_id")))
+    return lines.groupBy("company_name", "field_id").agg(F.max_by("value", "line_no").alias("value"))
+
+
 def flat_profiles(golden_exports: DataFrame, catalog: Catalog, email_placeholder: str = "") -> DataFrame:
     """Exported long golden lines to one cleaned wide row per company name.
 
-    Lines with a blank company or an ID that is not a catalog field are dropped;
-    the last line (by ``line_no``) of each company and field wins.  Repeats are
-    collapsed per (company, field) with a partial aggregate before records are
-    assembled, so a company with very many repeated blocks costs no more than
-    one block per map task.  Cleaning happens in long form, keyed by the
-    field's column name.
+    Cleaning happens in long form, keyed by the field's column name.
     """
     names = catalog.export_names
     by_name = {f.export_name: f.field_id for f in catalog.fields}
     url_ids = [by_name[c] for c in names if c.endswith("_url")]
     email_ids = [by_name[c] for c in names if "email" in c and not c.endswith("_url")]
     year_ids = [by_name[c] for c in names if c == "incorporation_year"]
-    lines = golden_exports.select(
-        strip("company_name").alias("company_name"),
-        ascii_int("id").alias("field_id"),
-        "line_no",
-        F.col("research_output").alias("value"),
-    ).filter((F.col("company_name") != "") & catalog.known(F.col("field_id")))
-    latest = lines.groupBy("company_name", "field_id").agg(F.max_by("value", "line_no").alias("value"))
+    latest = latest_exported_values(golden_exports, catalog)
     fid = F.col("field_id")
     cleaned = clean_value(
         F.col("value"), fid.isin(*url_ids) if url_ids else F.lit(False), fid.isin(*email_ids) if email_ids else F.lit(False),
@@ -214,3 +224,16 @@ def assign_company_ids(golden_exports: DataFrame, record_store: DataFrame) -> Da
         "company_name", (F.col("_m") + F.col("seq")).alias("company_id"), F.lit(False).alias("reused"), "first_line_no"
     )
     return reused.unionByName(new)
+
+
+def exported_records(golden_exports: DataFrame, record_store: DataFrame, catalog: Catalog) -> DataFrame:
+    """One wide record per exported company, under the id that the record store has or will have for it.
+
+    Cells are stripped but otherwise as exported, missing tokens included; a field
+    without a line is ``""``.  A company whose lines all have unknown IDs still gets a
+    record, with its name alone.
+    """
+    values = latest_exported_values(golden_exports, catalog).groupBy("company_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("field_id", strip("value")))).alias("values")
+    )
+    return _wide_records(assign_company_ids(golden_exports, record_store).join(values, "company_name", "left"), catalog)

@@ -116,10 +116,14 @@ def upsert_payload_store(store: DataFrame, payloads: DataFrame, now: dt.datetime
     return upsert(store, batch.drop("doc_id"), ["company_name", "provider"], "id", PAYLOAD_STORE_COLUMNS, now)
 
 
+def ready_record(columns: list[str]) -> Column:
+    """The JSON object that a store keeps of a wide record."""
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), JSON_OPTIONS).alias("ready_record")
+
+
 def record_batch(golden: DataFrame, wide: DataFrame, current_docs: DataFrame, entities: DataFrame) -> DataFrame:
     """Wide records with lineage, keyed by ``company_id`` (the entity id, never the name)."""
-    wide_cols = [c for c in wide.columns]
-    ready = wide.select("company_id", F.to_json(F.struct(*[F.col(f"`{c}`") for c in wide_cols]), JSON_OPTIONS).alias("ready_record"))
+    ready = wide.select("company_id", ready_record(wide.columns))
     rows = golden.groupBy("entity_id").agg(
         F.array_sort(
             F.collect_list(F.struct("field_id", "category", "a_c", "parameter", "value", "source"))
@@ -149,6 +153,17 @@ def record_batch(golden: DataFrame, wide: DataFrame, current_docs: DataFrame, en
     return lineage.join(ready, "company_id")
 
 
+def migrated_batch(records: DataFrame) -> DataFrame:
+    """Store-shaped rows of wide records from elsewhere, of which neither the time of research nor the claims are known."""
+    return records.select(
+        "company_id",
+        F.col("company_name").alias("source_company_name"),
+        F.lit(None).cast("timestamp").alias("generated_at"),
+        ready_record([c for c in records.columns if c != "company_name"]),
+        F.lit(None).cast("string").alias("raw_payload"),
+    )
+
+
 def upsert_record_store(store: DataFrame, batch: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     stored = store if "raw_payload" in store.columns else store.withColumn("raw_payload", F.lit(None).cast("string"))
     return upsert(stored, batch, ["company_id"], None, RECORD_STORE_COLUMNS, now)

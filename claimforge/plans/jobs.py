@@ -7,6 +7,9 @@ and returns it; the caller decides whether to collect, count or write.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from claimforge.operators import responses as responses_ops
 from claimforge.functions.frames import attach_scalar
 from claimforge.functions.text import ascii_int, strip
 from claimforge.plans.context import Inputs
+from claimforge.session import checkpoint_dir
 from claimforge.sources.tables import read_table, stored_columns
 from claimforge.streaming import jobs as streaming_jobs
 
@@ -435,6 +439,44 @@ def sync_research_store(spark: SparkSession, folder: str, target: str | None = N
     )
 
 
+def migrate_golden_exports(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    now: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Bring the companies of exported golden lines into the record store and return the store as it is read back.
+
+    A company that the store knows by name keeps its id and creation time, and its
+    record is replaced as a whole; all other stored records stay as they are.
+    Migrating again changes only ``updated_at``.  ``cells`` holds a migrated record's
+    values in field order and is null for the others.  The new store is published
+    as one version of ``target``, by default a new folder under the session's checkpoint folder.
+    """
+    inp = Inputs(spark, folder)
+    run = f"{checkpoint_dir(spark)}/migration-{uuid.uuid4().hex}"
+    target = target or f"{run}/store"
+    store = stores.read_published(spark, target, "record_store") or inp.table("record_store")
+    records = reshape.exported_records(inp.table("golden_exports"), store, inp.catalog)
+    stores.migrated_batch(records).write.parquet(f"{run}/batch")
+    batch = spark.read.parquet(f"{run}/batch")
+    stores.publish(spark, target, {"record_store": stores.upsert_record_store(store, batch, now)})
+
+    names = F.array(*[F.lit(n) for n in inp.catalog.export_names])
+    record = F.from_json("ready_record", "map<string,string>")
+    migrated = F.coalesce("migrated", F.lit(False))
+    return (
+        stores.read_published(spark, target, "record_store")
+        .join(batch.select("company_id", F.lit(True).alias("migrated")), "company_id", "left")
+        .withColumn("record", F.when(migrated, record))
+        .select(
+            "company_id", "source_company_name", migrated.alias("migrated"),
+            F.when(migrated, F.transform(names, lambda n: F.element_at("record", n))).alias("cells"),
+            "created_at", "updated_at",
+        )
+    )
+
+
 # -- provider replies -----------------------------------------------------------------------------
 
 

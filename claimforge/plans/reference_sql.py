@@ -417,6 +417,27 @@ SELECT c.company_name,
 FROM companies c LEFT JOIN stored s ON s.company_name = c.company_name
 """
 
+MIGRATE_GOLDEN_EXPORTS = f"""
+WITH ids AS ({ASSIGN_COMPANY_IDS}), lines AS (
+    SELECT {_strip('company_name')} AS company_name, TRY_CAST({_strip('id')} AS BIGINT) AS field_id, research_output,
+           row_number() OVER (PARTITION BY {_strip('company_name')}, TRY_CAST({_strip('id')} AS BIGINT) ORDER BY line_no DESC) AS rn
+    FROM golden_exports WHERE regexp_full_match({_strip('id')}, '[0-9]+')
+), cells AS (
+    SELECT i.company_id, i.company_name, k.sr_no, k.export_name, coalesce({_strip('l.research_output')}, '') AS cell
+    FROM ids i CROSS JOIN field_catalog k
+    LEFT JOIN lines l ON l.company_name = i.company_name AND l.field_id = k.sr_no AND l.rn = 1
+), records AS (
+    SELECT company_id, company_name,
+           list(CASE WHEN export_name = 'name' AND cell = '' THEN company_name ELSE cell END ORDER BY sr_no) AS cells
+    FROM cells GROUP BY ALL
+)
+SELECT coalesce(r.company_id, s.company_id) AS company_id, coalesce(r.company_name, s.source_company_name) AS source_company_name,
+       r.company_id IS NOT NULL AS migrated, r.cells,
+       CASE WHEN s.company_id IS NULL THEN TIMESTAMP '2027-01-01' ELSE s.created_at END AS created_at,
+       CASE WHEN r.company_id IS NULL THEN s.updated_at ELSE TIMESTAMP '2027-01-01' END AS updated_at
+FROM record_store s FULL JOIN records r ON r.company_id = s.company_id
+"""
+
 AUDIT_RECORD_FILL = """
 WITH cells AS (
     UNPIVOT (SELECT * FROM profiles) ON COLUMNS(* EXCLUDE company_id) INTO NAME column_name VALUE v
@@ -863,6 +884,7 @@ QUERIES = {
     "unpivot_profiles": UNPIVOT_PROFILES,
     "batch_progress": BATCH_PROGRESS,
     "assign_company_ids": ASSIGN_COMPANY_IDS,
+    "migrate_golden_exports": MIGRATE_GOLDEN_EXPORTS,
     "audit_record_fill": AUDIT_RECORD_FILL,
     "audit_types": AUDIT_TYPES,
     "audit_url_liveness": AUDIT_URL_LIVENESS,
