@@ -9,6 +9,7 @@ provider or host.  Callers supply the client; the library holds no keys.
 from __future__ import annotations
 
 import concurrent.futures
+import functools
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -119,6 +120,18 @@ def profile_urls(profiles: DataFrame) -> DataFrame:
     )
 
 
+@functools.cache
+def web_opener() -> urllib.request.OpenerDirector:
+    """One opener for all fetches of a process: loading the trusted certificates takes far longer than a request."""
+    opener = urllib.request.OpenerDirector()
+    for handler in (
+        urllib.request.ProxyHandler(), urllib.request.HTTPHandler(), urllib.request.HTTPSHandler(), urllib.request.UnknownHandler(),
+        urllib.request.HTTPRedirectHandler(), urllib.request.HTTPErrorProcessor(), urllib.request.HTTPDefaultErrorHandler(),
+    ):
+        opener.add_handler(handler)
+    return opener
+
+
 def http_fetch(url: str, timeout: float = 2.0, max_bytes: int = 4096) -> dict:
     """Fetch the first bytes of an HTTP or HTTPS URL; errors are reported, never raised.
 
@@ -127,14 +140,8 @@ def http_fetch(url: str, timeout: float = 2.0, max_bytes: int = 4096) -> dict:
     import time
 
     start = time.monotonic()
-    opener = urllib.request.OpenerDirector()
-    for handler in (
-        urllib.request.ProxyHandler(), urllib.request.HTTPHandler(), urllib.request.HTTPSHandler(), urllib.request.UnknownHandler(),
-        urllib.request.HTTPRedirectHandler(), urllib.request.HTTPErrorProcessor(), urllib.request.HTTPDefaultErrorHandler(),
-    ):
-        opener.add_handler(handler)
     try:
-        with opener.open(url, timeout=timeout) as resp:
+        with web_opener().open(url, timeout=timeout) as resp:
             body = resp.read(max_bytes).decode("utf-8", errors="replace")
             return {
                 "status_code": resp.status, "final_url": resp.geturl(), "content_type": resp.headers.get("Content-Type"),

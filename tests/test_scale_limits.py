@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import urllib.request
+
 from pyspark.sql import functions as F
 
 from claimforge.functions.frames import consecutive_numbers
@@ -50,6 +52,19 @@ def test_only_web_addresses_are_fetched(tmp_path):
     assert (got["error"], got["body_head"]) == ("network", None)
 
 
+def test_certificates_are_loaded_once_for_all_fetches(monkeypatch):
+    loads = []
+
+    class CountedHandler(urllib.request.HTTPSHandler):
+        def __init__(self):
+            loads.append(1)
+            super().__init__()
+
+    monkeypatch.setattr(urllib.request, "HTTPSHandler", CountedHandler)
+    assert {http_fetch(f"https://company-{i}.invalid/")["error"] for i in range(5)} <= {"network", "timeout"}
+    assert len(loads) <= 1
+
+
 def test_second_publication_updates_and_versions_hold_single_tables(spark, tiny_dir, tmp_path):
     target = str(tmp_path / "stores")
     first = {r.table_name: r for r in jobs.sync_research_store(spark, tiny_dir, target).collect()}
