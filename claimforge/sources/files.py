@@ -117,6 +117,17 @@ PAYLOAD_FILE_SCHEMA = T.StructType(
 )
 
 
+# Spark reads about 32 small files per task, whose start then takes as long as the reading; so many of
+# these tasks become one, while every core still has several.
+READS_PER_TASK, TASKS_PER_CORE = 8, 3
+
+
+def in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """The rows of many small files, read by fewer tasks; the number of tasks still grows with the files."""
+    fewer = files.rdd.getNumPartitions() // READS_PER_TASK
+    return files.coalesce(max(fewer, TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism))
+
+
 def read_payload_files(spark: SparkSession, folder: str, entities: DataFrame | None = None) -> DataFrame:
     """Payload documents from one folder of JSON files (not recursive), in the payloads table shape.
 
@@ -125,7 +136,7 @@ def read_payload_files(spark: SparkSession, folder: str, entities: DataFrame | N
     gets the id of the one entity whose name has the same key; without them, or if
     none or several entities share the name, it gets none.
     """
-    docs = (
+    docs = in_fewer_tasks(
         spark.read.schema(PAYLOAD_FILE_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", False).json(folder)
         .select("*", F.col("_metadata.file_path").alias("source_file"))

@@ -12,6 +12,7 @@ from claimforge.operators import rules, stores
 from claimforge.operators.enrich import http_fetch
 from claimforge.operators.responses import with_table_rows
 from claimforge.plans import jobs
+from claimforge.sources import files
 
 
 def test_numbers_are_consecutive_when_all_columns_are_read(spark, tmp_path):
@@ -74,3 +75,13 @@ def test_second_publication_updates_and_versions_hold_single_tables(spark, tiny_
     assert {r.company_id: r.created_at for r in stores.read_published(spark, target, "record_store").collect()} == created
     stores.publish(spark, target, {"payload_store": spark.range(3)})
     assert stores.read_published(spark, target, "record_store").count() == len(created)
+
+
+def test_many_small_documents_are_read_by_few_tasks(spark, tmp_path):
+    tasks = files.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    count = 32 * (tasks + 2)  # Spark puts 32 small files into a task
+    for i in range(count):
+        (tmp_path / f"{i}.json").write_text(f'{{"doc_id": {i}, "company_name": "Acme", "rows": [{{"ID": "1"}}]}}')
+    documents = files.read_payload_files(spark, str(tmp_path))
+    assert documents.rdd.getNumPartitions() == tasks
+    assert sorted(r.doc_id for r in documents.select("doc_id").collect()) == list(range(count))
